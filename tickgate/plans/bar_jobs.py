@@ -318,3 +318,17 @@ def accepted_bars_upsert(spark: SparkSession, root: str, target_path: str | None
     upsert_accepted(spark, path, source)
     return spark.read.parquet(path).select("symbol", "bar_time", "id", *PRICES, "origin")
 
+
+
+# Averages rounded half away from zero on the shortest decimal text of the mean; NaN and NULL pass through.
+HISTORY_SYMBOL_AVERAGES_SQL = f"""WITH {LATEST_VERSION_CTE},
+m AS (SELECT symbol, count(*) AS bars,
+             avg(CAST(open AS DOUBLE)) AS o, avg(CAST(high AS DOUBLE)) AS h,
+             avg(CAST(low AS DOUBLE)) AS l, avg(CAST(close AS DOUBLE)) AS c
+      FROM latest GROUP BY 1)
+SELECT symbol, bars,
+       CASE WHEN isnan(o) OR isinf(o) THEN o ELSE CAST(round(CAST(CAST(o AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS avg_open,
+       CASE WHEN isnan(h) OR isinf(h) THEN h ELSE CAST(round(CAST(CAST(h AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS avg_high,
+       CASE WHEN isnan(l) OR isinf(l) THEN l ELSE CAST(round(CAST(CAST(l AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS avg_low,
+       CASE WHEN isnan(c) OR isinf(c) THEN c ELSE CAST(round(CAST(CAST(c AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS avg_close
+FROM m"""

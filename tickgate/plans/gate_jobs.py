@@ -245,3 +245,12 @@ def resumed_backfill(spark: SparkSession, root: str) -> DataFrame:
     done = done_batches(tables.stream_checkpoints(spark, root))
     return accepted_frame(spark, root).join(done, "landing_batch", "left_anti").select(*ACCEPTED_COLUMNS)
 
+
+
+STREAM_PARTITION_LAG_SQL = """WITH parts AS (
+  SELECT topic_part FROM bar_messages UNION SELECT topic_part FROM stream_checkpoints),
+av AS (SELECT topic_part, max(msg_offset) + 1 AS available FROM bar_messages GROUP BY 1),
+cm AS (SELECT topic_part, max(end_offset) AS committed FROM stream_checkpoints WHERE committed GROUP BY 1)
+SELECT p.topic_part, coalesce(av.available, 0) AS available, coalesce(cm.committed, 0) AS committed,
+       greatest(coalesce(av.available, 0) - coalesce(cm.committed, 0), 0) AS lag
+FROM parts p LEFT JOIN av USING (topic_part) LEFT JOIN cm USING (topic_part)"""

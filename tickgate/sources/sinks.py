@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame
 
 
 def write_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("landing_batch",)) -> None:
-    """Replace exactly the partitions present in ``df``; other batches stay as they are."""
+    """Replace exactly the partitions present in ``df``; other batches stay as they are.
+
+    Rows are not shuffled to one task per batch (a hot batch would make one
+    huge task); each task writes its own files, sorted so it keeps one open
+    file at a time.
+    """
     (
-        df.repartition(*partition_cols)
+        df.sortWithinPartitions(*partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
