@@ -290,13 +290,25 @@ def _chunk_scan(close: np.ndarray, is_null: np.ndarray, alpha: float) -> tuple[n
 
 
 def _scan_day(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Scan one (symbol, day) chunk from a zero state; also report the chunk's first non-NULL close."""
+    """Scan one (symbol, day) chunk from a zero state; also report the chunk's first non-NULL close.
+
+    NaN leaving a pandas function would arrive in Spark as NULL, so NaN
+    results travel as a flag next to a finite placeholder.
+    """
     pdf = pdf.sort_values("t")
     close = pdf["close"].astype("float64").to_numpy()
     is_null = pdf["close_null"].to_numpy(dtype=bool)
     local, cnt = _chunk_scan(close, is_null, EWMA_ALPHA)
-    first = close[~is_null][0] if (~is_null).any() else 0.0
-    return pdf.assign(local=local, cnt=cnt.astype("int64"), first_close=first, has_first=bool((~is_null).any()))
+    has_first = bool((~is_null).any())
+    first = close[~is_null][0] if has_first else 0.0
+    return pdf.assign(
+        local=np.nan_to_num(local, nan=0.0),
+        local_nan=np.isnan(local),
+        cnt=cnt.astype("int64"),
+        first_close=0.0 if math.isnan(first) else first,
+        first_nan=bool(math.isnan(first)),
+        has_first=has_first,
+    )
 
 
 def _chain_days(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -305,19 +317,22 @@ def _chain_days(pdf: pd.DataFrame) -> pd.DataFrame:
     beta = 1.0 - EWMA_ALPHA
     state = None
     seeds, has_seed, prior = [], [], []
-    for local_end, cnt_end, first, has_first in zip(pdf["local_end"], pdf["cnt_end"], pdf["first_close"], pdf["has_first"]):
+    rows = zip(pdf["local_end"], pdf["cnt_end"], pdf["first_close"], pdf["has_first"])
+    for local_end, cnt_end, first, has_first in rows:
         has_prior = state is not None
         seed = state if has_prior else (first if has_first else None)
-        seeds.append(0.0 if seed is None else seed)
+        seeds.append(seed)
         has_seed.append(seed is not None)
         prior.append(has_prior)
         if seed is not None:
             state = local_end + math.pow(beta, cnt_end) * seed
+    seed_values = np.array([0.0 if v is None else v for v in seeds], dtype="float64")
     return pd.DataFrame(
         {
             "symbol": pdf["symbol"].to_numpy(),
             "day": pdf["day"].to_numpy(),
-            "seed": seeds,
+            "seed": np.nan_to_num(seed_values, nan=0.0),
+            "seed_nan": np.isnan(seed_values),
             "has_seed": has_seed,
             "has_prior": prior,
         }
@@ -345,7 +360,11 @@ def ewma_close(versions: DataFrame) -> DataFrame:
     scanned = bars.groupBy("symbol", "day").applyInPandas(
         _scan_day,
         "symbol string, bar_time timestamp_ntz, day date, t long, close double, close_null boolean, "
-        "local double, cnt long, first_close double, has_first boolean",
+        "local double, local_nan boolean, cnt long, first_close double, first_nan boolean, has_first boolean",
+    )
+    nan = F.lit(float("nan"))
+    scanned = scanned.withColumn("local", F.when(F.col("local_nan"), nan).otherwise(F.col("local"))).withColumn(
+        "first_close", F.when(F.col("first_nan"), nan).otherwise(F.col("first_close"))
     )
     summary = scanned.groupBy("symbol", "day").agg(
         F.max_by("local", "t").alias("local_end"),
@@ -354,8 +373,9 @@ def ewma_close(versions: DataFrame) -> DataFrame:
         F.first("has_first").alias("has_first"),
     )
     chained = summary.groupBy("symbol").applyInPandas(
-        _chain_days, "symbol string, day date, seed double, has_seed boolean, has_prior boolean"
+        _chain_days, "symbol string, day date, seed double, seed_nan boolean, has_seed boolean, has_prior boolean"
     )
+    chained = chained.withColumn("seed", F.when(F.col("seed_nan"), nan).otherwise(F.col("seed")))
     beta = 1.0 - EWMA_ALPHA
     rows = scanned.join(chained, ["symbol", "day"])
     value = F.col("local") + F.pow(F.lit(beta), F.col("cnt")) * F.col("seed")
