@@ -151,10 +151,10 @@ def test_derived_bars_scenario(spark, sf0001):
     messages = derived_messages(spark, sf0001)
     allow = spark.createDataFrame([("TSLA",), ("MSFT",), ("GOOGL",)], "symbol string")
     records = msg.decoded_records(messages)
-    judged = gate.batch_judgement(records, allow)
+    kept = msg.drop_unkeyed(records)
+    judged = gate.batch_judgement(kept, allow, gate.received_counts(messages))
     outcomes = {r["landing_batch"]: r["outcome"] for r in judged.collect()}
     assert outcomes == {0: "loaded", 1: "loaded", 2: "blocked", 3: "blocked"}
-    kept = msg.drop_unkeyed(records)
     assert gate.gated_bars(kept, judged).count() == 598
     snapshot = {r["symbol"]: tuple(r[1:]) for r in gate.latest_snapshot(kept, judged).collect()}
     assert snapshot == {

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgate.functions.columns import non_empty_array, rounded_averages
@@ -33,39 +33,46 @@ LOADED, BLOCKED, SKIPPED = "loaded", "blocked", "skipped"
 BATCH = ("landing_batch",)
 
 
-def _kept() -> Column:
-    return F.col("symbol").isNotNull()
+def received_counts(records: DataFrame, group_cols: Sequence[str] = BATCH) -> DataFrame:
+    """Distinct stream records per batch, from the position columns alone (no decoding)."""
+    positions = records.select(*group_cols, "topic_part", "msg_offset").distinct()
+    return positions.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("received"))
 
 
-def batch_judgement(records: DataFrame, allow: DataFrame, group_cols: Sequence[str] = BATCH) -> DataFrame:
+def batch_judgement(
+    kept: DataFrame, allow: DataFrame, received: DataFrame, group_cols: Sequence[str] = BATCH
+) -> DataFrame:
     """Per landing batch: received, kept, failures per check, bad bars, outcome and failed checks.
 
-    ``records`` are decoded records with landed copies removed, unkeyed ones
-    included, so batches with nothing decodable still appear (as skipped).
+    ``kept`` are the kept bars (landed copies removed); ``received`` holds the
+    record count of every landing batch, so batches with nothing decodable
+    still appear (as skipped). Both inputs are batch-level after one
+    aggregation each; the join is between two small tables.
     """
     checks = bar_checks()
     any_bad = F.lit(False)
     for c in checks:
         any_bad = any_bad | F.coalesce(c.violation, F.lit(False))
     counts = count_checks(
-        with_allow_flag(records, allow),
+        with_allow_flag(kept, allow),
         checks,
         group_cols,
-        scope=_kept(),
-        extra=[F.count(F.lit(1)).alias("received"), F.count_if(_kept() & any_bad).alias("bad_bars")],
+        extra=[F.count_if(any_bad).alias("bad_bars")],
+    ).withColumnRenamed("total_rows", "kept")
+    count_cols = ["kept", "bad_bars"] + [failed_col(n) for n in BAR_CHECK_NAMES]
+    joined = received.join(counts, list(group_cols), "left").select(
+        *group_cols,
+        "received",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in count_cols],
     )
     failed_any = F.greatest(*[F.col(failed_col(n)) for n in BAR_CHECK_NAMES]) > 0
     outcome = (
         F.when(F.col("kept") == 0, F.lit(SKIPPED)).when(failed_any, F.lit(BLOCKED)).otherwise(F.lit(LOADED))
     )
     failed_names = non_empty_array(*[F.when(F.col(failed_col(n)) > 0, F.lit(n)) for n in BAR_CHECK_NAMES])
-    return (
-        counts.withColumnRenamed("total_rows", "kept")
-        .withColumn("outcome", outcome)
-        .withColumn(
-            "failed_checks",
-            F.when(F.col("outcome") == BLOCKED, failed_names).otherwise(F.array().cast("array<string>")),
-        )
+    return joined.withColumn("outcome", outcome).withColumn(
+        "failed_checks",
+        F.when(F.col("outcome") == BLOCKED, failed_names).otherwise(F.array().cast("array<string>")),
     )
 
 

@@ -43,13 +43,15 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = POSITION_COLUMNS)
     return messages.select(*keep, *decode_bar(F.col("value")))
 
 
-def distinct_records(df: DataFrame, key: Sequence[str] = ("topic_part", "msg_offset")) -> DataFrame:
+def distinct_records(df: DataFrame) -> DataFrame:
     """One row per stream record: rows landed twice are whole copies and count once.
 
-    Run after decoding, so the shuffle carries the narrow decoded row rather
-    than the raw message text.
+    Copies are equal in every column, so a plain ``distinct`` (a hash
+    aggregate with a partial step before the shuffle) removes them. Run after
+    decoding, so the shuffle carries the narrow decoded row rather than the
+    raw message text.
     """
-    return df.dropDuplicates(list(key))
+    return df.distinct()
 
 
 def drop_unkeyed(df: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def message_duplicate_report(messages: DataFrame) -> DataFrame:
     batch, which needs only a grouped minimum per value, not a window.
     """
     rows = messages.groupBy("landing_batch").agg(F.count(F.lit(1)).alias("rows"))
-    records = messages.dropDuplicates(["topic_part", "msg_offset"])
+    records = messages.distinct()
     per_batch = records.groupBy("landing_batch").agg(
         F.count(F.lit(1)).alias("records"), F.count("value").alias("with_value")
     )

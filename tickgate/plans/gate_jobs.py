@@ -35,8 +35,22 @@ def allowed_symbols(spark: SparkSession, root: str) -> DataFrame:
     return chk.require_nonempty(chk.allow_list(tables.tracked_symbols(spark, root)))
 
 
+def kept(spark: SparkSession, root: str, with_arrival: bool = False) -> DataFrame:
+    """Kept bars: decoded records with a symbol, one per (topic_part, msg_offset)."""
+    return msg.drop_unkeyed(records(spark, root, with_arrival))
+
+
+def received(spark: SparkSession, root: str) -> DataFrame:
+    """Records received per landing batch, counted from the position columns only."""
+    return gate.received_counts(tables.bar_messages(spark, root))
+
+
+def judge(spark: SparkSession, root: str, kept_bars: DataFrame) -> DataFrame:
+    return gate.batch_judgement(kept_bars, allowed_symbols(spark, root), received(spark, root))
+
+
 def judgement(spark: SparkSession, root: str) -> DataFrame:
-    return gate.batch_judgement(records(spark, root), allowed_symbols(spark, root))
+    return judge(spark, root, kept(spark, root))
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -95,40 +109,36 @@ def blocked_good_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_symbol_averages(spark: SparkSession, root: str) -> DataFrame:
-    kept = msg.drop_unkeyed(records(spark, root))
-    return gate.symbol_averages(kept, ["landing_batch"]).select(
+    return gate.symbol_averages(kept(spark, root), ["landing_batch"]).select(
         "landing_batch", "symbol", "rows", "avg_open", "avg_high", "avg_low", "avg_close"
     )
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Per-symbol averages of the highest loaded batch, computed over all landed batches at once."""
-    recs = records(spark, root)
-    judged = gate.batch_judgement(recs, allowed_symbols(spark, root))
-    return gate.latest_snapshot(msg.drop_unkeyed(recs), judged)
+    bars = kept(spark, root)
+    return gate.latest_snapshot(bars, judge(spark, root, bars))
 
 
 def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
-    recs = records(spark, root)
-    judged = gate.batch_judgement(recs, allowed_symbols(spark, root))
-    averages = gate.symbol_averages(msg.drop_unkeyed(recs), ["landing_batch"])
-    return gate.snapshot_versions(averages, judged)
+    bars = kept(spark, root)
+    averages = gate.symbol_averages(bars, ["landing_batch"])
+    return gate.snapshot_versions(averages, judge(spark, root, bars))
 
 
 def summary_checks(spark: SparkSession, root: str) -> DataFrame:
-    recs = records(spark, root)
-    judged = gate.batch_judgement(recs, allowed_symbols(spark, root))
-    averages = gate.symbol_averages(msg.drop_unkeyed(recs), ["landing_batch"])
-    return gate.summary_report(averages, judged).select(
+    bars = kept(spark, root)
+    averages = gate.symbol_averages(bars, ["landing_batch"])
+    return gate.summary_report(averages, judge(spark, root, bars)).select(
         "landing_batch", "check_order", "check", "total_rows", "failed_rows", "passed", "message"
     )
 
 
 def quality_history_frame(spark: SparkSession, root: str) -> DataFrame:
     """Ten history rows per judged batch, both suites, stamped with the run's clock."""
-    recs = records(spark, root)
-    judged = gate.batch_judgement(recs, allowed_symbols(spark, root))
-    averages = gate.symbol_averages(msg.drop_unkeyed(recs), ["landing_batch"])
+    bars = kept(spark, root)
+    judged = judge(spark, root, bars)
+    averages = gate.symbol_averages(bars, ["landing_batch"])
     return hist.quality_history(gate.suite_report(judged), gate.summary_report(averages, judged))
 
 
@@ -136,7 +146,7 @@ def quality_history_publish(spark: SparkSession, root: str, out_dir: str | None
     """Write the history partitioned by landing batch (a rerun replaces a batch's records) and read it back."""
     out = out_dir or new_run_dir(spark, "quality-history")
     sinks.write_batches(quality_history_frame(spark, root), out)
-    return spark.read.parquet(out).select(
+    return sinks.read_batches(spark, out).select(
         "landing_batch", "table_fqn", "case_fqn", "check", "status", "result", "timestamp_ms"
     )
 
@@ -165,38 +175,34 @@ def gated_backfill_load(spark: SparkSession, root: str, out_dir: str | None = No
     are persisted for the two writes and released afterwards.
     """
     out = out_dir or new_run_dir(spark, "backfill")
-    recs = records(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    bars = kept(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judge(spark, root, bars).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        judged = gate.batch_judgement(recs, allowed_symbols(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
         sinks.write_batches(gate.suite_report(judged), f"{out}/check_reports")
-        loaded = gate.gated_bars(msg.drop_unkeyed(recs), judged).select(*ACCEPTED_COLUMNS)
-        sinks.write_batches(loaded, f"{out}/accepted_bars")
+        sinks.write_batches(gate.gated_bars(bars, judged).select(*ACCEPTED_COLUMNS), f"{out}/accepted_bars")
     finally:
-        recs.unpersist()
-    return spark.read.parquet(f"{out}/accepted_bars").select(*ACCEPTED_COLUMNS)
+        judged.unpersist()
+        bars.unpersist()
+    return sinks.read_batches(spark, f"{out}/accepted_bars").select(*ACCEPTED_COLUMNS)
 
 
 def accepted_frame(spark: SparkSession, root: str, with_arrival: bool = False) -> DataFrame:
     """Bars of every loaded batch, without writing them."""
-    recs = records(spark, root, with_arrival)
-    judged = gate.batch_judgement(recs, allowed_symbols(spark, root))
-    return gate.gated_bars(msg.drop_unkeyed(recs), judged)
+    bars = kept(spark, root, with_arrival)
+    return gate.gated_bars(bars, judge(spark, root, bars))
 
 
 def blocked_batch_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the bars of blocked batches, with reasons, to their own table and read it back."""
     out = out_dir or new_run_dir(spark, "quarantine")
-    recs = records(spark, root)
-    allow = allowed_symbols(spark, root)
-    judged = gate.batch_judgement(recs, allow)
-    quarantined = gate.quarantined_bars(msg.drop_unkeyed(recs), judged, allow)
+    bars = kept(spark, root)
+    quarantined = gate.quarantined_bars(bars, judge(spark, root, bars), allowed_symbols(spark, root))
     sinks.write_batches(quarantined, out)
-    return spark.read.parquet(out).select(*ACCEPTED_COLUMNS, "batch_failed_checks", "own_violations")
+    return sinks.read_batches(spark, out).select(*ACCEPTED_COLUMNS, "batch_failed_checks", "own_violations")
 
 
 def unknown_symbols(spark: SparkSession, root: str) -> DataFrame:
-    kept = msg.drop_unkeyed(records(spark, root, with_arrival=True))
-    return mon.unknown_symbols(kept, allowed_symbols(spark, root))
+    return mon.unknown_symbols(kept(spark, root, with_arrival=True), allowed_symbols(spark, root))
 
 
 def symbol_violation_scorecard(spark: SparkSession, root: str) -> DataFrame:

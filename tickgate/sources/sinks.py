@@ -11,18 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("landing_batch",)) -> None:
     """Replace exactly the partitions present in ``df``; other batches stay as they are.
 
-    Rows are not shuffled to one task per batch (a hot batch would make one
-    huge task); each task writes its own files, sorted so it keeps one open
-    file at a time.
+    The REBALANCE hint groups rows by batch before the write: adaptive
+    execution packs small batches into few tasks and splits a hot batch over
+    several, so files are neither tiny nor one huge task per batch.
     """
     (
-        df.sortWithinPartitions(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -30,6 +31,11 @@ def write_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("la
     )
 
 
+def read_batches(spark: SparkSession, path: str, partition_col: str = "landing_batch") -> DataFrame:
+    """Read a batch-partitioned table back with its batch key as bigint (folder names carry no type)."""
+    return spark.read.parquet(path).withColumn(partition_col, F.col(partition_col).cast("long"))
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace the whole table, even when ``df`` is empty."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)

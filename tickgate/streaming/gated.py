@@ -107,12 +107,13 @@ class GatedBatchWriter:
             records.unpersist()
 
     def _process(self, records: DataFrame) -> None:
-        judged = gate.batch_judgement(records, self.allow).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = msg.drop_unkeyed(records)
+        received = records.groupBy("landing_batch").agg(F.count(F.lit(1)).alias("received"))
+        judged = gate.batch_judgement(kept, self.allow, received).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             outcomes = judged.select("landing_batch", "kept", "outcome").collect()
             if not outcomes:
                 return
-            kept = msg.drop_unkeyed(records)
             clock = F.lit(int(time.time() * 1000)).cast("long")
             loaded = any(r["outcome"] == gate.LOADED for r in outcomes)
             judged_any = any(r["kept"] > 0 for r in outcomes)

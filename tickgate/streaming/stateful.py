@@ -226,7 +226,7 @@ class SymbolCountSink:
 
 
 def running_symbol_counts(spark: SparkSession, path: str) -> DataFrame:
-    counts = spark.read.parquet(path)
+    counts = sinks.read_batches(spark, path)
     return counts.groupBy("symbol").agg(
         F.sum("bars").cast("long").alias("bars"), F.max("landing_batch").alias("last_batch")
     )
