@@ -264,79 +264,79 @@ def daily_symbol_coverage(versions: DataFrame, allow: DataFrame) -> DataFrame:
 # Exponentially weighted moving average, as a day-chunked linear scan.
 EWMA_SPAN = 12
 EWMA_ALPHA = 2.0 / (EWMA_SPAN + 1)
-_BLOCK = 64
 
 
-def _chunk_scan(close: np.ndarray, is_null: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
-    """Zero-start scan L_r = alpha*x_r + (1-alpha)*L_(r-1) over non-NULL closes, and counts of them.
+def _scan_days(batches):
+    """Zero-start EWMA scan of every (symbol, day) run in a partition sorted by symbol, day, time.
 
-    NULL closes leave L unchanged; NaN closes propagate. Vectorised over
-    blocks: inside a block the decay powers stay within double range, and
-    blocks are chained in order.
+    For each bar: local = alpha*close + (1-alpha)*local over the day's non-NULL
+    closes so far (NULL leaves it unchanged, NaN propagates), and cnt, the
+    number of those closes. A run never crosses a partition, because rows
+    are hash-partitioned by (symbol, day). NaN leaving pandas would arrive as
+    NULL, so NaN travels as a flag next to a finite placeholder.
     """
-    beta = 1.0 - alpha
-    valid = ~is_null
-    cnt = np.cumsum(valid)
-    out = np.empty(len(close))
-    carry, carry_cnt = 0.0, 0
-    for start in range(0, len(close), _BLOCK):
-        x = close[start : start + _BLOCK]
-        v = valid[start : start + _BLOCK]
-        c = (cnt[start : start + _BLOCK] - carry_cnt).astype(float)
-        terms = np.where(v, alpha * np.where(v, x, 0.0) * np.power(beta, -c), 0.0)
-        out[start : start + _BLOCK] = np.power(beta, c) * (np.cumsum(terms) + carry)
-        carry, carry_cnt = out[start + len(x) - 1], cnt[start + len(x) - 1]
-    return out, cnt
-
-
-def _scan_day(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Scan one (symbol, day) chunk from a zero state; also report the chunk's first non-NULL close.
-
-    NaN leaving a pandas function would arrive in Spark as NULL, so NaN
-    results travel as a flag next to a finite placeholder.
-    """
-    pdf = pdf.sort_values("t")
-    close = pdf["close"].astype("float64").to_numpy()
-    is_null = pdf["close_null"].to_numpy(dtype=bool)
-    local, cnt = _chunk_scan(close, is_null, EWMA_ALPHA)
-    has_first = bool((~is_null).any())
-    first = close[~is_null][0] if has_first else 0.0
-    return pdf.assign(
-        local=np.nan_to_num(local, nan=0.0),
-        local_nan=np.isnan(local),
-        cnt=cnt.astype("int64"),
-        first_close=0.0 if math.isnan(first) else first,
-        first_nan=bool(math.isnan(first)),
-        has_first=has_first,
-    )
+    beta = 1.0 - EWMA_ALPHA
+    key, local, cnt = None, 0.0, 0
+    for pdf in batches:
+        n = len(pdf)
+        sym, day = pdf["symbol"].to_numpy(), pdf["day"].to_numpy()
+        close = pdf["close"].to_numpy(dtype="float64")
+        null = pdf["close_null"].to_numpy(dtype=bool)
+        out_local = np.empty(n)
+        out_cnt = np.empty(n, dtype="int64")
+        for i in range(n):
+            k = (sym[i], day[i])
+            if k != key:
+                key, local, cnt = k, 0.0, 0
+            if not null[i]:
+                local = EWMA_ALPHA * close[i] + beta * local
+                cnt += 1
+            out_local[i], out_cnt[i] = local, cnt
+        yield pdf[["symbol", "day", "t", "bar_time", "close", "close_null"]].assign(
+            local=np.nan_to_num(out_local, nan=0.0), local_nan=np.isnan(out_local), cnt=out_cnt
+        )
 
 
-def _chain_days(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Carry the state across one symbol's days (one summary row per day)."""
-    pdf = pdf.sort_values("day")
+def _chain_days(batches):
+    """Starting state of every day from the previous days of its symbol (one summary row per day).
+
+    Input is partitioned by symbol and sorted by day. A day's start is the
+    previous day's end state; before any close it is the day's first close,
+    which makes the first value equal that close.
+    """
     beta = 1.0 - EWMA_ALPHA
-    state = None
-    seeds, has_seed, prior = [], [], []
-    rows = zip(pdf["local_end"], pdf["cnt_end"], pdf["first_close"], pdf["has_first"])
-    for local_end, cnt_end, first, has_first in rows:
-        has_prior = state is not None
-        seed = state if has_prior else (first if has_first else None)
-        seeds.append(seed)
-        has_seed.append(seed is not None)
-        prior.append(has_prior)
-        if seed is not None:
-            state = local_end + math.pow(beta, cnt_end) * seed
-    seed_values = np.array([0.0 if v is None else v for v in seeds], dtype="float64")
-    return pd.DataFrame(
-        {
-            "symbol": pdf["symbol"].to_numpy(),
-            "day": pdf["day"].to_numpy(),
-            "seed": np.nan_to_num(seed_values, nan=0.0),
-            "seed_nan": np.isnan(seed_values),
-            "has_seed": has_seed,
-            "has_prior": prior,
-        }
-    )
+    sym_prev, state = None, None
+    for pdf in batches:
+        n = len(pdf)
+        seed = np.zeros(n)
+        seed_nan = np.zeros(n, dtype=bool)
+        has_seed = np.zeros(n, dtype=bool)
+        has_prior = np.zeros(n, dtype=bool)
+        syms = pdf["symbol"].to_numpy()
+        local_end = pdf["local_end"].to_numpy(dtype="float64")
+        cnt_end = pdf["cnt_end"].to_numpy(dtype="int64")
+        first = pdf["first_close"].to_numpy(dtype="float64")
+        has_first = pdf["has_first"].to_numpy(dtype=bool)
+        for i in range(n):
+            if syms[i] != sym_prev:
+                sym_prev, state = syms[i], None
+            has_prior[i] = state is not None
+            start = state if state is not None else (first[i] if has_first[i] else None)
+            if start is not None:
+                has_seed[i] = True
+                seed_nan[i] = math.isnan(start)
+                seed[i] = 0.0 if seed_nan[i] else start
+                state = local_end[i] + math.pow(beta, cnt_end[i]) * start
+        yield pd.DataFrame(
+            {
+                "symbol": syms,
+                "day": pdf["day"].to_numpy(),
+                "seed": seed,
+                "seed_nan": seed_nan,
+                "has_seed": has_seed,
+                "has_prior": has_prior,
+            }
+        )
 
 
 def ewma_close(versions: DataFrame) -> DataFrame:
@@ -346,34 +346,48 @@ def ewma_close(versions: DataFrame) -> DataFrame:
     state in parallel, a symbol's days (one summary row each, bounded by the
     calendar) are chained to get each day's starting state, and every bar adds
     the decayed start: ewma = local + (1 - alpha)^k * start, k counting the
-    day's non-NULL closes so far. Before the first non-NULL close the start is
-    that close itself, which makes the first value equal the close.
+    day's non-NULL closes so far. Both scans run once per partition over rows
+    sorted inside it, not once per group.
     """
     bars = versions.select(
         "symbol",
-        "bar_time",
         F.to_date("bar_time").alias("day"),
         epoch_micros_ntz("bar_time").alias("t"),
+        "bar_time",
         F.col("close").cast("double").alias("close"),
         F.col("close").isNull().alias("close_null"),
     )
-    scanned = bars.groupBy("symbol", "day").applyInPandas(
-        _scan_day,
-        "symbol string, bar_time timestamp_ntz, day date, t long, close double, close_null boolean, "
-        "local double, local_nan boolean, cnt long, first_close double, first_nan boolean, has_first boolean",
+    scanned = (
+        bars.repartition("symbol", "day")
+        .sortWithinPartitions("symbol", "day", "t")
+        .mapInPandas(
+            _scan_days,
+            "symbol string, day date, t long, bar_time timestamp_ntz, close double, close_null boolean, "
+            "local double, local_nan boolean, cnt long",
+        )
     )
     nan = F.lit(float("nan"))
-    scanned = scanned.withColumn("local", F.when(F.col("local_nan"), nan).otherwise(F.col("local"))).withColumn(
-        "first_close", F.when(F.col("first_nan"), nan).otherwise(F.col("first_close"))
-    )
+    scanned = scanned.withColumn("local", F.when(F.col("local_nan"), nan).otherwise(F.col("local")))
+    first = F.when(~F.col("close_null"), F.struct("t", "close"))
     summary = scanned.groupBy("symbol", "day").agg(
         F.max_by("local", "t").alias("local_end"),
         F.max("cnt").alias("cnt_end"),
-        F.first("first_close").alias("first_close"),
-        F.first("has_first").alias("has_first"),
+        F.min(first).alias("first"),
     )
-    chained = summary.groupBy("symbol").applyInPandas(
-        _chain_days, "symbol string, day date, seed double, seed_nan boolean, has_seed boolean, has_prior boolean"
+    summary = summary.select(
+        "symbol",
+        "day",
+        "local_end",
+        "cnt_end",
+        F.coalesce(F.col("first.close"), F.lit(0.0)).alias("first_close"),
+        F.col("first").isNotNull().alias("has_first"),
+    )
+    chained = (
+        summary.repartition("symbol")
+        .sortWithinPartitions("symbol", "day")
+        .mapInPandas(
+            _chain_days, "symbol string, day date, seed double, seed_nan boolean, has_seed boolean, has_prior boolean"
+        )
     )
     chained = chained.withColumn("seed", F.when(F.col("seed_nan"), nan).otherwise(F.col("seed")))
     beta = 1.0 - EWMA_ALPHA

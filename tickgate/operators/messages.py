@@ -17,30 +17,43 @@ from tickgate.schemas import BAR_DDL, BAR_FIELDS, POSITION_COLUMNS, PRICES
 _INF = float("inf")
 
 
-def _price(parsed: Column, value: Column, name: str) -> Column:
+def _price(p: Column, text: Column, name: str) -> Column:
     """A decoded price that came from a JSON number.
 
     ``from_json`` turns the quoted texts "NaN" and "Infinity" into floats; a
     quoted price must be NULL, so a non-finite result is kept only when the
     raw field is not JSON text. The extra parse runs on non-finite rows only.
     """
-    p = parsed[name]
-    raw_type = F.schema_of_variant(F.from_json(value, f"`{name}` variant")[name])
+    raw_type = F.schema_of_variant(F.from_json(text, f"`{name}` variant")[name])
     return F.when(F.isnan(p) | (F.abs(p) == F.lit(_INF)), F.when(raw_type != F.lit("STRING"), p)).otherwise(p)
 
 
 def decode_bar(value: Column) -> list[Column]:
-    """The seven bar fields decoded from one message value (text or bytes)."""
+    """The seven bar fields decoded from one message value (text or bytes), as column expressions.
+
+    For whole tables use :func:`decode_messages`, which parses each value once.
+    """
     text = value.cast("string")
     parsed = F.from_json(text, BAR_DDL)
     return [parsed[n].alias(n) for n in ("id", "symbol", "date")] + [
-        _price(parsed, text, p).cast("float").alias(p) for p in PRICES
+        _price(parsed[p], text, p).cast("float").alias(p) for p in PRICES
     ]
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
-    """One decoded bar per input row, with the ``keep`` columns carried along."""
-    return messages.select(*keep, *decode_bar(F.col("value")))
+    """One decoded bar per input row, with the ``keep`` columns carried along.
+
+    The value is parsed once into a struct and the fields are taken from it;
+    taking each field from its own ``from_json`` call would parse every value
+    once per field.
+    """
+    text = F.col("value").cast("string")
+    staged = messages.select(*keep, text.alias("_text"), F.from_json(text, BAR_DDL).alias("_bar"))
+    return staged.select(
+        *keep,
+        *[F.col(f"_bar.{n}").alias(n) for n in ("id", "symbol", "date")],
+        *[_price(F.col(f"_bar.{p}"), F.col("_text"), p).cast("float").alias(p) for p in PRICES],
+    )
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

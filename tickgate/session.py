@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Lets adaptive execution keep a small output with many batch partitions
+    # spread over several writing tasks; large shuffles are unaffected, as
+    # their partitions are sized by the advisory size long before this floor.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
     "spark.ui.enabled": "false",
 }
 
