@@ -162,3 +162,14 @@ def test_derived_bars_scenario(spark, sf0001):
         "MSFT": (49.86, 49.91, 49.77, 49.83),
         "TSLA": (53.33, 53.38, 53.25, 53.3),
     }
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_single_pass_judgement_equals_shared_scan(spark, request, which):
+    root = request.getfixturevalue(which)
+    records = gate_jobs.records(spark, root)
+    allow = chk.allow_list(spark.read.parquet(f"{root}/tracked_symbols.parquet"))
+    one = gate.judge_records(records, allow)
+    two = gate.batch_judgement(msg.drop_unkeyed(records), allow, gate.received_counts(records))
+    cols = sorted(one.columns)
+    assert sorted(map(tuple, one.select(cols).collect())) == sorted(map(tuple, two.select(cols).collect()))

@@ -65,12 +65,38 @@ def batch_judgement(
         "received",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in count_cols],
     )
+    return _with_outcome(joined)
+
+
+def judge_records(records: DataFrame, allow: DataFrame, group_cols: Sequence[str] = BATCH) -> DataFrame:
+    """The same judgement as :func:`batch_judgement` in one aggregation over decoded records.
+
+    ``records`` include unkeyed ones; checks count only kept bars. Meant for
+    a micro-batch whose records are already cached, where one pass beats a
+    second aggregation and a join.
+    """
+    checks = bar_checks()
+    kept = F.col("symbol").isNotNull()
+    any_bad = F.lit(False)
+    for c in checks:
+        any_bad = any_bad | F.coalesce(c.violation, F.lit(False))
+    counts = count_checks(
+        with_allow_flag(records, allow),
+        checks,
+        group_cols,
+        scope=kept,
+        extra=[F.count(F.lit(1)).alias("received"), F.count_if(kept & any_bad).alias("bad_bars")],
+    )
+    return _with_outcome(counts.withColumnRenamed("total_rows", "kept"))
+
+
+def _with_outcome(counts: DataFrame) -> DataFrame:
     failed_any = F.greatest(*[F.col(failed_col(n)) for n in BAR_CHECK_NAMES]) > 0
     outcome = (
         F.when(F.col("kept") == 0, F.lit(SKIPPED)).when(failed_any, F.lit(BLOCKED)).otherwise(F.lit(LOADED))
     )
     failed_names = non_empty_array(*[F.when(F.col(failed_col(n)) > 0, F.lit(n)) for n in BAR_CHECK_NAMES])
-    return joined.withColumn("outcome", outcome).withColumn(
+    return counts.withColumn("outcome", outcome).withColumn(
         "failed_checks",
         F.when(F.col("outcome") == BLOCKED, failed_names).otherwise(F.array().cast("array<string>")),
     )

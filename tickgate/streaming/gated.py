@@ -108,8 +108,7 @@ class GatedBatchWriter:
 
     def _process(self, records: DataFrame) -> None:
         kept = msg.drop_unkeyed(records)
-        received = records.groupBy("landing_batch").agg(F.count(F.lit(1)).alias("received"))
-        judged = gate.batch_judgement(kept, self.allow, received).persist(StorageLevel.MEMORY_AND_DISK)
+        judged = gate.judge_records(records, self.allow).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             outcomes = judged.select("landing_batch", "kept", "outcome").collect()
             if not outcomes:
