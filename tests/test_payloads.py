@@ -90,3 +90,22 @@ def test_ingest_over_whole_table_counts_every_entry_once_per_fetch(spark, odd):
     assert got.count() == entries
     assert got.select("fetch_id", "date").distinct().count() == entries
     assert got.where(F.col("id").isNull()).count() == 0
+
+
+def test_content_ids_and_raw_files(spark, scratch_dir):
+    import os
+
+    from tickgate.functions.columns import content_id
+    from tickgate.sources import landing
+
+    path = os.path.join(scratch_dir, "responses")
+    os.makedirs(path)
+    with open(os.path.join(path, "tsla.json"), "w") as f:
+        json.dump(SAMPLE, f, indent=2)
+    files = landing.payload_files(spark, path)
+    docs = files.select(F.lit(1).cast("long").alias("fetch_id"), F.lit("TSLA").alias("requested_symbol"), F.lit(200).alias("http_status"), "body")
+    a = pl.bar_messages_from_payloads(pl.parse_payloads(docs), ids="content").select("date", "id").collect()
+    b = pl.bar_messages_from_payloads(pl.parse_payloads(docs), ids="content").select("date", "id").collect()
+    assert sorted(a) == sorted(b) and len(a) == 2
+    want = spark.createDataFrame([("TSLA", r["date"]) for r in a], "symbol string, date string").select("date", content_id().alias("id"))
+    assert sorted(a) == sorted(want.collect())

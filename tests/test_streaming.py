@@ -188,3 +188,14 @@ def test_dedup_and_late_rows_follow_the_watermark(spark, scratch_dir):
     stateful.run_to_end(sources.accepted_bars(spark, root).writeStream.foreachBatch(late_sink), os.path.join(scratch_dir, "ck2"))
     late = sorted((r["msg_offset"], r["watermark"]) for r in spark.read.parquet(os.path.join(scratch_dir, "late")).collect())
     assert late == sorted(want_late)
+
+
+def test_quarantine_sink_keeps_blocked_bars_aside(spark, allow, scratch_dir):
+    landing = Landing(os.path.join(scratch_dir, "landing"))
+    landing.land(0, [bar("TSLA", -1.0, 2.0, 0.5, 1.5), bar("MSFT", 1.0, 2.0, 0.5, 1.5)])
+    landing.land(1, [bar("MSFT", 1.0, 2.0, 0.5, 1.5)])
+    paths = gated.GatedPaths(os.path.join(scratch_dir, "out"))
+    gated.run_gated_stream(spark, sources.landed_messages(spark, landing.root), allow, paths, ("accepted", "quarantine"))
+    q = {r["symbol"]: (list(r["batch_failed_checks"]), list(r["own_violations"])) for r in spark.read.parquet(paths.quarantine).collect()}
+    assert q == {"TSLA": (["prices_positive"], ["prices_positive"]), "MSFT": (["prices_positive"], [])}
+    assert [r["landing_batch"] for r in spark.read.parquet(paths.accepted).collect()] == [1]

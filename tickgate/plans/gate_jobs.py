@@ -241,14 +241,9 @@ def approx_heavy_symbols(spark: SparkSession, root: str) -> DataFrame:
     return mon.approx_heavy_symbols(msg.drop_unkeyed(records(spark, root)))
 
 
-def done_batches(checkpoints: DataFrame) -> DataFrame:
-    """Landing batches the stopped run committed."""
-    return checkpoints.where(F.col("committed")).select("landing_batch").distinct()
-
-
 def resumed_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Accepted bars of every batch the stopped run had not committed, judged in batch mode."""
-    done = done_batches(tables.stream_checkpoints(spark, root))
+    done = tables.stream_checkpoints(spark, root).where(F.col("committed")).select("landing_batch").distinct()
     return accepted_frame(spark, root).join(done, "landing_batch", "left_anti").select(*ACCEPTED_COLUMNS)
 
 

@@ -11,7 +11,9 @@ rows in every sink instead of adding to them:
 - snapshot: replaced whole after a loaded batch, untouched otherwise;
 - check reports and quality history: per judged batch, blocked ones included;
 - monitor: one counts row per landing batch, skipped batches included;
-- commit log: one row per (landing batch, partition) once the batch is done.
+- commit log: one row per (landing batch, partition) once the batch is done;
+- quarantine (optional): the bars of blocked batches with the batch's failed
+  checks and each bar's own violations, never in the accepted table.
 
 Because judging is grouped by landing batch, the results do not depend on
 how landing batches are grouped into micro-batches.
@@ -65,6 +67,10 @@ class GatedPaths:
     def commits(self) -> str:
         return f"{self.root}/commits"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantined_bars"
+
     @property
     def catalogue(self) -> str:
         return f"{self.root}/check_catalogue"
@@ -75,6 +81,7 @@ class GatedPaths:
 
 
 ALL_SINKS = ("accepted", "snapshot", "reports", "history", "monitor", "commits")
+OPTIONAL_SINKS = ("quarantine",)
 
 
 def _run_all(tasks: list[Callable[[], None]]) -> None:
@@ -126,6 +133,10 @@ class GatedBatchWriter:
                 averages = gate.symbol_averages(kept, ["landing_batch"])
                 history = hist.quality_history(gate.suite_report(judged), gate.summary_report(averages, judged), clock)
                 first.append(lambda: sinks.write_batches(history, self.paths.history))
+            blocked = any(r["outcome"] == gate.BLOCKED for r in outcomes)
+            if blocked and "quarantine" in self.sinks:
+                quarantined = gate.quarantined_bars(kept, judged, self.allow)
+                first.append(lambda: sinks.write_batches(quarantined, self.paths.quarantine))
             if "monitor" in self.sinks:
                 monitor = gate.batch_counts(judged).join(gate.batch_gate(judged).drop("failed_checks"), "landing_batch")
                 first.append(lambda: sinks.write_batches(monitor, self.paths.monitor))
@@ -197,3 +208,32 @@ def pending_messages(messages: DataFrame, landed_batches: DataFrame, done: DataF
         return messages.where(F.lit(False))
     pruned = messages.where(F.col("landing_batch") >= F.lit(first))
     return pruned.join(done.select("landing_batch"), "landing_batch", "left_anti")
+
+
+def register_cases(spark: SparkSession, catalogue: DataFrame, paths: GatedPaths) -> None:
+    """Append the suite cases missing from ``catalogue`` to the stream's catalogue table, before any result."""
+    sinks.append(hist.catalogue_rows(hist.missing_cases(spark, catalogue)), paths.catalogue)
+
+
+def done_batches(checkpoints: DataFrame) -> DataFrame:
+    """Landing batches a stopped run committed, from its offsets log."""
+    return checkpoints.where(F.col("committed")).select("landing_batch").distinct()
+
+
+def resume_gated_stream(
+    spark: SparkSession,
+    messages: DataFrame,
+    landed_batches: DataFrame,
+    checkpoints: DataFrame,
+    allow: DataFrame,
+    paths: GatedPaths,
+    sinks: Iterable[str] = ("accepted", "snapshot", "commits"),
+) -> None:
+    """Restart after a stop: skip the batches the stopped run committed, rerun the rest in order.
+
+    ``checkpoints`` is the stopped run's offsets log (one row per planned
+    batch and partition, with whether it committed); ``landed_batches`` lists
+    the landing batches present in the landing folder.
+    """
+    pending = pending_messages(messages, landed_batches, done_batches(checkpoints))
+    run_gated_stream(spark, pending, allow, paths, sinks)

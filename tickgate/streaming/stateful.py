@@ -237,3 +237,53 @@ def run_to_end(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
+
+DEDUP_STREAM_SCHEMA = (
+    "symbol string, bar_time timestamp_ntz, id string, open float, high float, low float, close float, "
+    "landing_batch long"
+)
+
+
+def run_dedup(accepted: DataFrame, out: str, checkpoint: str) -> None:
+    """Deduplicate the accepted-bars stream into ``out``, one file per micro-batch under its landing batch."""
+    run_to_end(dedup_stream(accepted).writeStream.foreachBatch(WholeBatchSink(out)), checkpoint)
+
+
+def run_late_rows(accepted: DataFrame, out: str, watermark_log: str, checkpoint: str) -> None:
+    """Write the accepted rows below their batch's watermark to ``out``."""
+    run_to_end(accepted.writeStream.foreachBatch(LateRowSink(out, watermark_log)), checkpoint)
+
+
+def run_hourly(spark: SparkSession, deduped_path: str, out: str, checkpoint: str) -> DataFrame:
+    """Hourly OHLC over the deduplicated bars as a stream, one dedup micro-batch per trigger; returns the table."""
+    deduped = (
+        spark.readStream.schema(DEDUP_STREAM_SCHEMA)
+        .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", "3650d")
+        .parquet(deduped_path)
+    )
+    run_to_end(hourly_stream(deduped).writeStream.outputMode("update").foreachBatch(VersionedSink(out)), checkpoint)
+    return current_versions(spark, out, ["symbol", "hour_start"])
+
+
+def run_latest_bar(accepted: DataFrame, out: str, checkpoint: str) -> None:
+    """Keep the newest bar per symbol as streaming state; each micro-batch replaces the ``out`` table."""
+    writer = latest_bar_stream(accepted).writeStream.outputMode("complete").foreachBatch(SnapshotSink(out))
+    run_to_end(writer, checkpoint)
+
+
+def run_symbol_counts(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Running kept-bar counts per symbol over the message stream; returns the totals."""
+    run_to_end(messages.writeStream.foreachBatch(SymbolCountSink(out)), checkpoint)
+    return running_symbol_counts(messages.sparkSession, out)
+
+
+class SnapshotSink:
+    """``foreachBatch`` handler replacing a whole table with each micro-batch's complete output."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        sinks.write_snapshot(batch, self.path)
+
