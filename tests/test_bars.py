@@ -142,3 +142,38 @@ def test_trailing_window_spans_midnight_by_clock(spark):
     )
     got = [(r["n"], r["mean_close"]) for r in br.trailing_hour_mean_close(versions).orderBy("bar_time").collect()]
     assert got == [(1, 1.0), (2, 2.0), (1, 3.0)]
+
+
+def test_upsert_matches_plain_merge_and_is_idempotent(spark, sf0001, scratch_dir):
+    import pandas as pd
+
+    from tickgate.plans import gate_jobs
+
+    target = {(r["symbol"], r["bar_time"]): r["id"] for r in bar_jobs.latest_versions(spark, sf0001).collect()}
+    source = gate_jobs.accepted_frame(spark, sf0001, with_arrival=True).withColumn("bar_time", br.bar_time("date")).toPandas()
+    source = source[source["bar_time"].notna()].sort_values(["landing_batch", "arrived_at", "topic_part", "msg_offset"])
+    newest = {(s, pd.Timestamp(t).to_pydatetime()): i for s, t, i in zip(source["symbol"], source["bar_time"], source["id"])}
+    want = {k: (v, "kept") for k, v in target.items()}
+    want.update({k: (v, "new") for k, v in newest.items()})
+    path = f"{scratch_dir}/upsert"
+    got = {(r["symbol"], r["bar_time"]): (r["id"], r["origin"]) for r in bar_jobs.accepted_bars_upsert(spark, sf0001, path).collect()}
+    assert got == want
+    bar_jobs.upsert_accepted(spark, path, gate_jobs.accepted_frame(spark, sf0001, with_arrival=True))
+    again = {(r["symbol"], r["bar_time"]): (r["id"], r["origin"]) for r in spark.read.parquet(path).collect()}
+    assert again == want
+
+
+def test_price_spike_alerts(spark):
+    # Made-up closes: a 10% jump, a 6% drop, a small move, a zero close that breaks the pair, and a new day.
+    rows = [
+        ("X", "2026-01-05 09:30:00", 100.0),
+        ("X", "2026-01-05 09:35:00", 110.0),
+        ("X", "2026-01-05 09:40:00", 103.4),
+        ("X", "2026-01-05 09:45:00", 104.0),
+        ("X", "2026-01-05 09:50:00", 0.0),
+        ("X", "2026-01-05 09:55:00", 104.0),
+        ("X", "2026-01-06 09:30:00", 200.0),
+    ]
+    versions = spark.createDataFrame(rows, "symbol string, date string, close float").withColumn("bar_time", br.bar_time("date"))
+    got = [(str(r["bar_time"]), r["direction"]) for r in br.price_spike_alerts(versions).orderBy("bar_time").collect()]
+    assert got == [("2026-01-05 09:35:00", "up"), ("2026-01-05 09:40:00", "down")]

@@ -20,6 +20,7 @@ def decode_one(spark, value):
     return msg.decode_messages(df, keep=()).first().asDict()
 
 
+# Messages made up for the test, including deliberately broken and mistyped ones.
 @pytest.mark.parametrize(
     "value, expected",
     [

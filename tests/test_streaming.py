@@ -75,6 +75,7 @@ def test_gated_sequence_restart_and_replay(spark, allow, scratch_dir):
     landing.land(1, [bar("TSLA", -10.0, 182.0, 179.0, 181.0), bar("MSFT", 415.0, 417.5, 413.0, 416.0)])
     case2 = [bar(None, 180.5, 182.0, 179.0, 181.0), bar("MSFT", 415.0, 417.5, 413.0, 416.0)]
     landing.land(2, case2)
+    # A batch of made-up junk: a truncated message, plain text and a JSON array.
     landing.land(3, ['{"symbol": "TSLA", "open"', "ping", "[]"])
     landing.land(4, [])
     run(spark, landing.root, allow, paths)
