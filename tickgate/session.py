@@ -42,12 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    Only when the session names none (a local run) is a fresh local folder
-    created and registered, so that lineage cuts and stream checkpoints have
-    somewhere to go.
+    Only a local-mode session that names none gets a fresh local folder,
+    registered as its checkpoint directory; on a cluster the setting is
+    required, since executors cannot share a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage; executors cannot share a local one")
         root = tempfile.mkdtemp(prefix="tickgate-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

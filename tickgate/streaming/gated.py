@@ -96,9 +96,9 @@ def _run_all(tasks: list[Callable[[], None]]) -> None:
 class GatedBatchWriter:
     """``foreachBatch`` handler for the gated stream.
 
-    ``sinks`` names the tables to maintain (all by default). Independent
-    writes run as concurrent jobs; the snapshot follows the accepted bars,
-    and the commit log is written last, once everything else succeeded.
+    ``sinks`` names the tables to maintain (all by default). The writes are
+    independent and each is replay-safe, so they run as concurrent jobs; the
+    commit log is written last, once everything else succeeded.
     """
 
     def __init__(self, allow: DataFrame, paths: GatedPaths, sinks: Iterable[str] = ALL_SINKS):
@@ -140,11 +140,12 @@ class GatedBatchWriter:
             if "monitor" in self.sinks:
                 monitor = gate.batch_counts(judged).join(gate.batch_gate(judged).drop("failed_checks"), "landing_batch")
                 first.append(lambda: sinks.write_batches(monitor, self.paths.monitor))
-            _run_all(first)
             if loaded and "snapshot" in self.sinks:
                 latest = max(r["landing_batch"] for r in outcomes if r["outcome"] == gate.LOADED)
                 latest_bars = kept.where(F.col("landing_batch") == F.lit(latest))
-                sinks.write_snapshot(gate.symbol_averages(latest_bars).drop("rows"), self.paths.snapshot)
+                snapshot = gate.symbol_averages(latest_bars).drop("rows")
+                first.append(lambda: sinks.write_snapshot(snapshot, self.paths.snapshot))
+            _run_all(first)
             if "commits" in self.sinks:
                 commits = records.groupBy("landing_batch", "topic_part").agg(
                     (F.max("msg_offset") + 1).alias("end_offset")
