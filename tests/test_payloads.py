@@ -109,3 +109,15 @@ def test_content_ids_and_raw_files(spark, scratch_dir):
     assert sorted(a) == sorted(b) and len(a) == 2
     want = spark.createDataFrame([("TSLA", r["date"]) for r in a], "symbol string, date string").select("date", content_id().alias("id"))
     assert sorted(a) == sorted(want.collect())
+
+
+def test_ingest_writes_once_and_counts_rejects(spark, odd, scratch_dir):
+    out = f"{scratch_dir}/ingest"
+    first = sorted(payload_jobs.quote_payload_ingest(spark, odd, out).select("fetch_id", "date", "id").collect())
+    again = sorted(spark.read.parquet(f"{out}/messages").select("fetch_id", "date", "id").collect())
+    assert first == again
+    counts = spark.read.parquet(f"{out}/ingest_counts").first()
+    rejects = payload_jobs.payload_rejects(spark, odd).collect()
+    assert counts["fetches"] == len(rejects)
+    assert counts["fetches_without_bars"] == sum(1 for r in rejects if r["bars"] == 0)
+    assert counts["bad_price_entries"] == sum(r["bad_prices"] for r in rejects)
