@@ -200,3 +200,28 @@ def test_quarantine_sink_keeps_blocked_bars_aside(spark, allow, scratch_dir):
     q = {r["symbol"]: (list(r["batch_failed_checks"]), list(r["own_violations"])) for r in spark.read.parquet(paths.quarantine).collect()}
     assert q == {"TSLA": (["prices_positive"], ["prices_positive"]), "MSFT": (["prices_positive"], [])}
     assert [r["landing_batch"] for r in spark.read.parquet(paths.accepted).collect()] == [1]
+
+
+def test_results_do_not_depend_on_micro_batch_grouping(spark, allow, scratch_dir):
+    landing = Landing(os.path.join(scratch_dir, "landing"))
+    for b in range(6):
+        rows = [bar("TSLA", 10.0 + b, 11.0 + b, 9.0 + b, 10.5 + b), bar("MSFT", 20.0, 21.0, 19.0, 20.5)]
+        if b == 2:
+            rows.append(bar("AAPL", 1.0, 2.0, 0.5, 1.5))
+        if b == 4:
+            rows = ["ping"]
+        landing.land(b, rows)
+    outputs = []
+    for per_trigger in (1, None):
+        paths = gated.GatedPaths(os.path.join(scratch_dir, f"out-{per_trigger}"))
+        stream = sources.landed_messages(spark, landing.root, files_per_trigger=per_trigger)
+        gated.run_gated_stream(spark, stream, allow, paths, ("accepted", "snapshot", "monitor"))
+        outputs.append(
+            (
+                sorted(tuple(r) for r in spark.read.parquet(paths.accepted).drop("arrived_at").collect()),
+                sorted(tuple(r) for r in spark.read.parquet(paths.snapshot).collect()),
+                sorted(tuple(r) for r in spark.read.parquet(paths.monitor).collect()),
+            )
+        )
+    assert outputs[0] == outputs[1]
+    assert [r[0] for r in outputs[0][1]] == ["MSFT", "TSLA"]
