@@ -171,15 +171,22 @@ def gated_backfill_load(spark: SparkSession, root: str, out_dir: str | None = No
     """Judge every landed batch, write the check reports, and write the bars of passing batches.
 
     Both tables are partitioned by landing batch and written with dynamic
-    overwrite, so rerunning a batch replaces its rows. The decoded records
-    are persisted for the two writes and released afterwards.
+    overwrite, so rerunning a batch replaces its rows. The kept bars and the
+    judgement are persisted for the two writes, which run concurrently, and
+    released afterwards.
     """
     out = out_dir or new_run_dir(spark, "backfill")
     bars = kept(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     judged = judge(spark, root, bars).persist(StorageLevel.MEMORY_AND_DISK)
+    report = gate.suite_report(judged)
+    loaded = gate.gated_bars(bars, judged).select(*ACCEPTED_COLUMNS)
     try:
-        sinks.write_batches(gate.suite_report(judged), f"{out}/check_reports")
-        sinks.write_batches(gate.gated_bars(bars, judged).select(*ACCEPTED_COLUMNS), f"{out}/accepted_bars")
+        sinks.run_concurrently(
+            [
+                lambda: sinks.write_batches(report, f"{out}/check_reports"),
+                lambda: sinks.write_batches(loaded, f"{out}/accepted_bars"),
+            ]
+        )
     finally:
         judged.unpersist()
         bars.unpersist()

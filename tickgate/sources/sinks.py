@@ -9,12 +9,22 @@ a JDBC table or a Kafka topic.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def run_concurrently(writes: Sequence[Callable[[], None]]) -> None:
+    """Run independent writes as concurrent Spark jobs from driver threads; re-raise the first failure."""
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 def write_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("landing_batch",)) -> None:
     """Replace exactly the partitions present in ``df``; other batches stay as they are.
 

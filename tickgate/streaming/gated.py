@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -84,15 +83,6 @@ ALL_SINKS = ("accepted", "snapshot", "reports", "history", "monitor", "commits")
 OPTIONAL_SINKS = ("quarantine",)
 
 
-def _run_all(tasks: list[Callable[[], None]]) -> None:
-    """Run independent writes as concurrent Spark jobs from driver threads; re-raise the first failure."""
-    if not tasks:
-        return
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        for f in [pool.submit(t) for t in tasks]:
-            f.result()
-
-
 class GatedBatchWriter:
     """``foreachBatch`` handler for the gated stream.
 
@@ -145,7 +135,7 @@ class GatedBatchWriter:
                 latest_bars = kept.where(F.col("landing_batch") == F.lit(latest))
                 snapshot = gate.symbol_averages(latest_bars).drop("rows")
                 first.append(lambda: sinks.write_snapshot(snapshot, self.paths.snapshot))
-            _run_all(first)
+            sinks.run_concurrently(first)
             if "commits" in self.sinks:
                 commits = records.groupBy("landing_batch", "topic_part").agg(
                     (F.max("msg_offset") + 1).alias("end_offset")
