@@ -22,6 +22,11 @@ DEFAULT_CONF = {
     # spread over several writing tasks; large shuffles are unaffected, as
     # their partitions are sized by the advisory size long before this floor.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
+    # Streaming state (dedup keys, latest bar per symbol, hourly windows) in
+    # RocksDB, off the JVM heap, so large keyed state does not crowd executors.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
