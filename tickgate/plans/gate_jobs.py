@@ -134,18 +134,26 @@ def summary_checks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def quality_history_frame(spark: SparkSession, root: str) -> DataFrame:
+def quality_history_frame(spark: SparkSession, root: str, bars: DataFrame | None = None) -> DataFrame:
     """Ten history rows per judged batch, both suites, stamped with the run's clock."""
-    bars = kept(spark, root)
+    bars = kept(spark, root) if bars is None else bars
     judged = judge(spark, root, bars)
     averages = gate.symbol_averages(bars, ["landing_batch"])
     return hist.quality_history(gate.suite_report(judged), gate.summary_report(averages, judged))
 
 
 def quality_history_publish(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the history partitioned by landing batch (a rerun replaces a batch's records) and read it back."""
+    """Write the history partitioned by landing batch (a rerun replaces a batch's records) and read it back.
+
+    The kept bars feed both the checks and the averages; they are persisted
+    for the write so the messages are decoded once.
+    """
     out = out_dir or new_run_dir(spark, "quality-history")
-    sinks.write_batches(quality_history_frame(spark, root), out)
+    bars = kept(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_batches(quality_history_frame(spark, root, bars), out)
+    finally:
+        bars.unpersist()
     return sinks.read_batches(spark, out).select(
         "landing_batch", "table_fqn", "case_fqn", "check", "status", "result", "timestamp_ms"
     )
@@ -202,9 +210,12 @@ def accepted_frame(spark: SparkSession, root: str, with_arrival: bool = False) -
 def blocked_batch_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the bars of blocked batches, with reasons, to their own table and read it back."""
     out = out_dir or new_run_dir(spark, "quarantine")
-    bars = kept(spark, root)
-    quarantined = gate.quarantined_bars(bars, judge(spark, root, bars), allowed_symbols(spark, root))
-    sinks.write_batches(quarantined, out)
+    bars = kept(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantined = gate.quarantined_bars(bars, judge(spark, root, bars), allowed_symbols(spark, root))
+        sinks.write_batches(quarantined, out)
+    finally:
+        bars.unpersist()
     return sinks.read_batches(spark, out).select(*ACCEPTED_COLUMNS, "batch_failed_checks", "own_violations")
 
 
