@@ -225,3 +225,24 @@ def test_results_do_not_depend_on_micro_batch_grouping(spark, allow, scratch_dir
         )
     assert outputs[0] == outputs[1]
     assert [r[0] for r in outputs[0][1]] == ["MSFT", "TSLA"]
+
+
+def test_live_stream_without_landing_batches_uses_micro_batches(spark, allow, scratch_dir):
+    root = os.path.join(scratch_dir, "live")
+    os.makedirs(root)
+    clock = time.time() - 100
+    for i, value in enumerate([bar("TSLA", 1.0, 2.0, 0.5, 1.5), bar("AAPL", 1.0, 2.0, 0.5, 1.5), bar("MSFT", 3.0, 4.0, 2.5, 3.5)]):
+        path = os.path.join(root, f"part-{i}.parquet")
+        table = pa.table({"topic_part": pa.array([0], pa.int32()), "msg_offset": pa.array([i], pa.int64()),
+                          "arrived_at": pa.array([datetime.datetime(2024, 3, 9, tzinfo=datetime.timezone.utc)], pa.timestamp("us", tz="UTC")),
+                          "value": [value]})
+        pq.write_table(table, path)
+        os.utime(path, (clock + i, clock + i))
+    stream = spark.readStream.schema("topic_part int, msg_offset long, arrived_at timestamp, value string").option(
+        "maxFilesPerTrigger", 1
+    ).parquet(root)
+    paths = gated.GatedPaths(os.path.join(scratch_dir, "out"))
+    gated.run_gated_stream(spark, stream, allow, paths, ("accepted", "snapshot", "monitor"))
+    outcomes = {r["landing_batch"]: r["outcome"] for r in spark.read.parquet(paths.monitor).collect()}
+    assert outcomes == {0: "loaded", 1: "blocked", 2: "loaded"}
+    assert snapshot_symbols(spark, paths) == ["MSFT"]

@@ -97,6 +97,9 @@ class GatedBatchWriter:
         self.sinks = frozenset(sinks)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if "landing_batch" not in batch.columns:
+            # A live source (such as Kafka) has no landing folders: each micro-batch is its own landing batch.
+            batch = batch.withColumn("landing_batch", F.lit(batch_id).cast("long"))
         records = msg.decoded_records(batch, POSITION_COLUMNS + ("arrived_at",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._process(records)
