@@ -232,10 +232,24 @@ def running_symbol_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def run_to_end(stream_writer, checkpoint: str) -> None:
-    """Start a stream writer over everything available, wait until it has consumed it, and stop."""
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_to_end(stream_writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Start a stream writer over everything available, wait until it has consumed it, and stop.
+
+    ``state_partitions`` sets how many partitions a new stream's stateful
+    operators use (Spark fixes it at the first run from
+    ``spark.sql.shuffle.partitions`` and keeps it in the checkpoint); size it
+    to the cluster, as streaming does not coalesce partitions adaptively.
+    """
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions") if state_partitions and spark else None
+    if previous is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 DEDUP_STREAM_SCHEMA = (
@@ -244,9 +258,9 @@ DEDUP_STREAM_SCHEMA = (
 )
 
 
-def run_dedup(accepted: DataFrame, out: str, checkpoint: str) -> None:
+def run_dedup(accepted: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """Deduplicate the accepted-bars stream into ``out``, one file per micro-batch under its landing batch."""
-    run_to_end(dedup_stream(accepted).writeStream.foreachBatch(WholeBatchSink(out)), checkpoint)
+    run_to_end(dedup_stream(accepted).writeStream.foreachBatch(WholeBatchSink(out)), checkpoint, state_partitions)
 
 
 def run_late_rows(accepted: DataFrame, out: str, watermark_log: str, checkpoint: str) -> None:
@@ -254,7 +268,9 @@ def run_late_rows(accepted: DataFrame, out: str, watermark_log: str, checkpoint:
     run_to_end(accepted.writeStream.foreachBatch(LateRowSink(out, watermark_log)), checkpoint)
 
 
-def run_hourly(spark: SparkSession, deduped_path: str, out: str, checkpoint: str) -> DataFrame:
+def run_hourly(
+    spark: SparkSession, deduped_path: str, out: str, checkpoint: str, state_partitions: int | None = None
+) -> DataFrame:
     """Hourly OHLC over the deduplicated bars as a stream, one dedup micro-batch per trigger; returns the table."""
     deduped = (
         spark.readStream.schema(DEDUP_STREAM_SCHEMA)
@@ -262,14 +278,15 @@ def run_hourly(spark: SparkSession, deduped_path: str, out: str, checkpoint: str
         .option("maxFileAge", "3650d")
         .parquet(deduped_path)
     )
-    run_to_end(hourly_stream(deduped).writeStream.outputMode("update").foreachBatch(VersionedSink(out)), checkpoint)
+    writer = hourly_stream(deduped).writeStream.outputMode("update").foreachBatch(VersionedSink(out))
+    run_to_end(writer, checkpoint, state_partitions)
     return current_versions(spark, out, ["symbol", "hour_start"])
 
 
-def run_latest_bar(accepted: DataFrame, out: str, checkpoint: str) -> None:
+def run_latest_bar(accepted: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """Keep the newest bar per symbol as streaming state; each micro-batch replaces the ``out`` table."""
     writer = latest_bar_stream(accepted).writeStream.outputMode("complete").foreachBatch(SnapshotSink(out))
-    run_to_end(writer, checkpoint)
+    run_to_end(writer, checkpoint, state_partitions)
 
 
 def run_symbol_counts(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
