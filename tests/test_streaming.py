@@ -246,3 +246,20 @@ def test_live_stream_without_landing_batches_uses_micro_batches(spark, allow, sc
     outcomes = {r["landing_batch"]: r["outcome"] for r in spark.read.parquet(paths.monitor).collect()}
     assert outcomes == {0: "loaded", 1: "blocked", 2: "loaded"}
     assert snapshot_symbols(spark, paths) == ["MSFT"]
+
+
+@pytest.mark.parametrize("max_listed", [10, 1])
+def test_resume_from_landing_visits_only_pending_batches(spark, allow, scratch_dir, max_listed):
+    landing = Landing(os.path.join(scratch_dir, "landing"))
+    for b in range(6):
+        landing.land(b, [bar("TSLA", 1.0 + b, 2.0 + b, 0.5, 1.5)])
+    # A made-up offsets log of a stopped run: batches 0, 1 and 3 committed, 4 planned but not committed.
+    checkpoints = spark.createDataFrame(
+        [(0, 0, 1, True), (1, 0, 2, True), (3, 0, 4, True), (4, 0, 5, False)],
+        "landing_batch long, topic_part int, end_offset long, committed boolean",
+    )
+    paths = gated.GatedPaths(os.path.join(scratch_dir, "out"))
+    gated.resume_from_landing(spark, landing.root, checkpoints, allow, paths, max_listed=max_listed)
+    assert sorted(r["landing_batch"] for r in spark.read.parquet(paths.accepted).collect()) == [2, 4, 5]
+    triggers = [f for f in os.listdir(os.path.join(paths.checkpoint, "commits")) if f.isdigit()]
+    assert len(triggers) == (3 if max_listed >= 3 else 6)

@@ -33,7 +33,8 @@ from tickgate.operators import gate
 from tickgate.operators import history as hist
 from tickgate.operators import messages as msg
 from tickgate.schemas import ACCEPTED_COLUMNS, POSITION_COLUMNS
-from tickgate.sources import sinks
+from tickgate.sources import landing, sinks
+from tickgate.sources.sinks import read_batches
 
 STORED_ACCEPTED = ACCEPTED_COLUMNS + ("arrived_at",)
 
@@ -231,3 +232,37 @@ def resume_gated_stream(
     """
     pending = pending_messages(messages, landed_batches, done_batches(checkpoints))
     run_gated_stream(spark, pending, allow, paths, sinks)
+
+
+# Up to this many pending batches are named in the stream's path; beyond it
+# the whole folder is streamed with pruning, which gives the same result.
+MAX_LISTED_PENDING = 1000
+
+
+def resume_from_landing(
+    spark: SparkSession,
+    landing_path: str,
+    checkpoints: DataFrame,
+    allow: DataFrame,
+    paths: GatedPaths,
+    sinks: Iterable[str] = ("accepted", "snapshot", "commits"),
+    max_listed: int = MAX_LISTED_PENDING,
+) -> None:
+    """Restart after a stop over a landing folder, visiting only the batches still pending.
+
+    The pending batches (landed, not committed) are named in the stream's
+    path, so committed batches get no trigger at all. When more than
+    ``max_listed`` are pending, the folder is streamed whole and committed
+    batches are pruned and removed as in :func:`resume_gated_stream`.
+    """
+    landed = read_batches(spark, landing_path).select("landing_batch").distinct()
+    done = done_batches(checkpoints)
+    pending = landed.join(done, "landing_batch", "left_anti").orderBy("landing_batch")
+    first = [int(r["landing_batch"]) for r in pending.limit(max_listed + 1).collect()]
+    if not first:
+        return
+    if len(first) <= max_listed:
+        stream = landing.landed_messages(spark, landing.batch_folders(landing_path, first), base_path=landing_path)
+    else:
+        stream = pending_messages(landing.landed_messages(spark, landing_path), landed, done)
+    run_gated_stream(spark, stream, allow, paths, sinks)
