@@ -180,8 +180,10 @@ def test_dedup_and_late_rows_follow_the_watermark(spark, scratch_dir):
     want_first, want_late = brute_dedup(batches)
 
     out = os.path.join(scratch_dir, "deduped")
-    writer = stateful.dedup_stream(sources.accepted_bars(spark, root)).writeStream.foreachBatch(stateful.WholeBatchSink(out))
-    stateful.run_to_end(writer, os.path.join(scratch_dir, "ck1"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stateful.run_dedup(sources.accepted_bars(spark, root), out, os.path.join(scratch_dir, "ck1"), state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(os.listdir(os.path.join(scratch_dir, "ck1", "state", "0"))) == ["0", "1", "2", "_metadata"]
     got = {(r["symbol"], r["bar_time"]): (r["landing_batch"], r["id"]) for r in spark.read.parquet(out).collect()}
     assert got == want_first
 
