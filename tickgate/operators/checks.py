@@ -38,6 +38,7 @@ def bar_checks() -> list[Check]:
 
     ``valid_symbols`` needs the ``_allowed`` marker added by :func:`with_allow_flag`.
     """
+    # Check names and failure messages exactly as the quality suite reports them.
     return [
         _null("symbol"),
         _null("date"),
@@ -59,6 +60,7 @@ def bar_checks() -> list[Check]:
 
 def summary_checks_list() -> list[Check]:
     """The three checks of the per-symbol averages table, in suite order."""
+    # Names as the averages-table suite registers them; messages follow the bar checks' wording.
     return [
         _null("symbol"),
         Check("avg_close_positive", F.col("avg_close") <= 0, "{n} rows with non-positive avg_close"),
