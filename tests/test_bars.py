@@ -28,6 +28,7 @@ STATED = {
     "duplicate_load_report": (bar_jobs.duplicate_load_report, bar_jobs.DUPLICATE_LOAD_REPORT_SQL),
     "content_record_ids": (bar_jobs.content_record_ids, bar_jobs.CONTENT_RECORD_IDS_SQL),
     "allow_list": (bar_jobs.gate_jobs.allow_list, bar_jobs.ALLOW_LIST_SQL),
+    "stale_symbols": (bar_jobs.stale_symbols, bar_jobs.STALE_SYMBOLS_SQL),
 }
 
 

@@ -261,6 +261,26 @@ def daily_symbol_coverage(versions: DataFrame, allow: DataFrame) -> DataFrame:
     return out.withColumn("covered", F.col("bars") > 0)
 
 
+def stale_symbols(versions: DataFrame, allow: DataFrame, threshold_days: int = 3) -> DataFrame:
+    """Allowed symbols whose accepted bars stop short of the history's newest day.
+
+    One row per allowed symbol: its last bar time (NULL if it has none), the
+    calendar days between its last day and the newest day of the whole
+    history, and stale when that gap is at least ``threshold_days`` or the
+    symbol has no bar at all.
+    """
+    last = versions.groupBy("symbol").agg(F.max("bar_time").alias("last_bar_time"))
+    newest = versions.agg(F.max(F.to_date("bar_time")).alias("d")).first()["d"]
+    joined = allow.join(last, "symbol", "left")
+    behind = F.datediff(F.lit(newest), F.to_date("last_bar_time")) if newest is not None else F.lit(None).cast("int")
+    return joined.select(
+        "symbol",
+        "last_bar_time",
+        behind.alias("days_behind"),
+        (F.col("last_bar_time").isNull() | (behind >= F.lit(threshold_days))).alias("stale"),
+    )
+
+
 # Exponentially weighted moving average, as a day-chunked linear scan.
 EWMA_SPAN = 12
 EWMA_ALPHA = 2.0 / (EWMA_SPAN + 1)

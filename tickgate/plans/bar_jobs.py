@@ -195,6 +195,19 @@ SELECT d.day, a.symbol, coalesce(c.bars, 0) AS bars, coalesce(c.bars, 0) > 0 AS
 FROM days d CROSS JOIN allow a LEFT JOIN counts c ON c.day = d.day AND c.symbol = a.symbol"""
 
 
+def stale_symbols(spark: SparkSession, root: str) -> DataFrame:
+    return br.stale_symbols(latest_versions(spark, root), gate_jobs.allowed_symbols(spark, root))
+
+
+STALE_SYMBOLS_SQL = f"""WITH {LATEST_VERSION_CTE},
+allow AS (SELECT DISTINCT trim(symbol) AS symbol FROM tracked_symbols WHERE active AND length(trim(symbol)) > 0),
+last AS (SELECT symbol, max(bar_time) AS last_bar_time FROM latest GROUP BY 1),
+newest AS (SELECT max(CAST(bar_time AS DATE)) AS d FROM latest)
+SELECT a.symbol, l.last_bar_time, CAST(datediff('day', CAST(l.last_bar_time AS DATE), n.d) AS INTEGER) AS days_behind,
+       l.last_bar_time IS NULL OR datediff('day', CAST(l.last_bar_time AS DATE), n.d) >= 3 AS stale
+FROM allow a LEFT JOIN last l ON l.symbol = a.symbol, newest n"""
+
+
 def approx_close_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return mon.approx_close_quantiles(latest_versions(spark, root))
 
