@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickgate.schemas import PRICES
 
+# Functions here run in Python workers; ship them by value so workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 

@@ -8,10 +8,13 @@ history, however hot the symbol.
 
 from __future__ import annotations
 
+import sys
+
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ from tickgate.functions.columns import bar_time, epoch_micros_ntz, rounded_avera
 from tickgate.operators.checks import ALLOWED_FLAG, with_allow_flag
 from tickgate.schemas import PRICES, SESSION_OPEN_MINUTE, SESSION_SLOTS, SLOT_MINUTES
 
+# Functions here run in Python workers; ship them by value so workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 VERSION_COLUMNS = ("symbol", "bar_time", "id") + PRICES + ("loaded_at",)
 HOUR_MICROS = 3600 * 1_000_000
 

@@ -13,10 +13,13 @@ Spark's late rows are then exactly the rows below the two-hour line.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,6 +30,9 @@ from tickgate.operators import messages as msg
 from tickgate.schemas import PRICES
 from tickgate.sources import sinks
 
+# Functions here run in Python workers; ship them by value so workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WATERMARK_DELAY = "2 hours 1 millisecond"
 WATERMARK_DELAY_MICROS = 2 * 3600 * 1_000_000
 ORDER_COLUMNS = ("landing_batch", "arrived_at", "topic_part", "msg_offset")
