@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgate.llm.storage import saved
@@ -66,3 +66,15 @@ def _above_share(counts: DataFrame, capacity: int) -> DataFrame:
     counts = saved(counts, "frequent-values")
     total = counts.where("value is null").first()["at_least"]
     return counts.where(F.col("value").isNotNull() & (F.col("at_least") * (capacity + 1) > total))
+
+
+def where_shared(table: DataFrame, value: str, owner: str) -> DataFrame:
+    """Rows of the values that more than one owner has.
+
+    Needs a column `ranked`, true for values known to be frequent: these count
+    as shared, and their rows are spread instead of being brought together.
+    """
+    spread = F.when(F.col("ranked"), F.pmod(F.col(owner), F.lit(1024))).otherwise(F.lit(0))
+    together = Window.partitionBy(value, "spread")
+    several = F.min(owner).over(together) != F.max(owner).over(together)
+    return table.withColumn("spread", spread).withColumn("several", F.col("ranked") | several).where("several").drop("spread", "several")
