@@ -36,6 +36,9 @@ def _byte_codes(is_word: np.ndarray) -> np.ndarray:
 NOT_SPACE = np.ones(256, dtype=bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 CODES = _byte_codes(NOT_SPACE)
+# For classifiers: words end at anything but digits, letters and non-ASCII characters.
+ALPHANUMERIC = np.array([code >= 128 or chr(code).isalnum() for code in range(256)])
+PLAIN_CODES = _byte_codes(ALPHANUMERIC)
 STEP = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
@@ -44,17 +47,19 @@ class Words(NamedTuple):
 
     hashes: np.ndarray
     bounds: np.ndarray
+    # First byte of each word, counted from the first text of the column.
+    starts: np.ndarray | None = None
 
 
-def read_words(texts: pa.Array) -> Words:
-    """Words of every text of a column; null texts have none."""
+def read_words(texts: pa.Array, codes: np.ndarray = CODES) -> Words:
+    """Words of every text of a column; null texts have none. Bytes whose code is 0 separate words."""
     texts = texts.fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1]
     if len(texts) == 0 or offsets[0] == offsets[-1]:
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets.astype(np.int64) - int(offsets[0])
-    inside = NOT_SPACE[data]
+    inside = codes[data] != 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
@@ -65,8 +70,8 @@ def read_words(texts: pa.Array) -> Words:
     lengths = np.diff(np.append(starts, len(data)))
     powers = np.cumprod(np.full(int(lengths.max()), STEP, dtype=np.uint64))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    sums = np.add.reduceat(CODES[data[starts[0] :]] * powers[place], starts - starts[0])
-    return Words(mix(sums), np.searchsorted(starts, offsets))
+    sums = np.add.reduceat(codes[data[starts[0] :]] * powers[place], starts - starts[0])
+    return Words(mix(sums), np.searchsorted(starts, offsets), starts)
 
 
 def in_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
