@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgate.llm import decontamination, exact_copies, language, mixing, near_copies, secrets
+from tickgate.llm import (
+    decontamination,
+    exact_copies,
+    language,
+    language_model,
+    mixing,
+    near_copies,
+    quality,
+    repeated_passages,
+    secrets,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +64,23 @@ def language_decisions(spark: SparkSession, root: str) -> DataFrame:
     found = language.identify(docs, "doc_id")
     on_pages = language.identify(pages, "page_id", fit_on=docs.withColumnRenamed("doc_id", "page_id"))
     return found.withColumn("page_id", no_id).unionByName(on_pages.withColumn("doc_id", no_id))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how likely its text is toxic, learned from the labelled part."""
+    return toxicity.score_toxicity(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how likely its text is of good quality, learned without labels."""
+    return quality.score_quality(table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its log10 probability under word counts and under the backoff automaton."""
+    return language_model.score_texts(table(spark, root, "documents"))
+
+
+def common_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per repeated passage of 50 words or more: the document, its place there and another document that has it."""
+    return repeated_passages.repeated_passages(table(spark, root, "documents"))
