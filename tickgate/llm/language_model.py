@@ -24,8 +24,8 @@ from tickgate.llm.storage import saved
 from tickgate.llm.words import Words, in_chunks, read_words
 
 # Words and arcs that workers hold at most; both are the most frequent ones of the whole corpus.
-STATES = 1 << 19
-ARCS = 1 << 20
+STATES = 1 << 18
+ARCS = 1 << 18
 DISCOUNT = 0.75
 END = np.uint64(0x5EED0F7E87E4D0FF)
 # Distinct values that a task counts before it hands them on.
