@@ -47,7 +47,7 @@ def rake(tokens: np.ndarray, categories: list[np.ndarray], targets: list[np.ndar
             held = np.bincount(of, weights * tokens, len(target))
             factor = np.divide(target / target.sum() * held.sum(), held, out=np.ones(len(target)), where=held > 0)
             weights *= factor[of]
-            furthest = max(furthest, float(np.abs(factor - 1).max()))
+            furthest = max(furthest, float(np.abs(factor - 1).max(initial=0)))
         if furthest < 1e-9:
             break
     return weights
