@@ -58,3 +58,11 @@ def test_pass_rates_and_streaks(spark, odd):
             assert (s["streak_start"], s["streak_end"]) == (judged[start], judged[start + best - 1])
         else:
             assert s["streak_start"] is None and s["streak_end"] is None
+
+
+def test_registering_again_adds_nothing(spark, scratch_dir):
+    catalogue = spark.createDataFrame([], "case_fqn string")
+    path = f"{scratch_dir}/catalogue"
+    assert hist.register_missing(spark, catalogue, path).count() == 10
+    assert hist.register_missing(spark, catalogue, path).count() == 0
+    assert spark.read.parquet(path).count() == 10

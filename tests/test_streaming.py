@@ -60,7 +60,7 @@ def allow(spark):
 
 
 def run(spark, landing_root, allow, paths):
-    gated.run_gated_stream(spark, sources.landed_messages(spark, landing_root), allow, paths)
+    gated.run_gated_stream(spark, sources.landed_messages(spark, landing_root), allow, paths, landing=landing_root)
 
 
 def snapshot_symbols(spark, paths):
@@ -250,8 +250,7 @@ def test_live_stream_without_landing_batches_uses_micro_batches(spark, allow, sc
     assert snapshot_symbols(spark, paths) == ["MSFT"]
 
 
-@pytest.mark.parametrize("max_listed", [10, 1])
-def test_resume_from_landing_visits_only_pending_batches(spark, allow, scratch_dir, max_listed):
+def test_resume_from_landing_judges_only_pending_batches(spark, allow, scratch_dir):
     landing = Landing(os.path.join(scratch_dir, "landing"))
     for b in range(6):
         landing.land(b, [bar("TSLA", 1.0 + b, 2.0 + b, 0.5, 1.5)])
@@ -261,7 +260,22 @@ def test_resume_from_landing_visits_only_pending_batches(spark, allow, scratch_d
         "landing_batch long, topic_part int, end_offset long, committed boolean",
     )
     paths = gated.GatedPaths(os.path.join(scratch_dir, "out"))
-    gated.resume_from_landing(spark, landing.root, checkpoints, allow, paths, max_listed=max_listed)
+    gated.resume_from_landing(spark, landing.root, checkpoints, allow, paths)
     assert sorted(r["landing_batch"] for r in spark.read.parquet(paths.accepted).collect()) == [2, 4, 5]
-    triggers = [f for f in os.listdir(os.path.join(paths.checkpoint, "commits")) if f.isdigit()]
-    assert len(triggers) == (3 if max_listed >= 3 else 6)
+
+
+def test_batches_of_several_files_are_judged_whole(spark, allow, scratch_dir):
+    landing = Landing(os.path.join(scratch_dir, "landing"))
+    paths = gated.GatedPaths(os.path.join(scratch_dir, "out"))
+    for part in range(10):
+        landing.land(0, [bar("TSLA", 5.0, 6.0 + part, 4.0, 5.0)], name=f"part-{part}.parquet")
+    # One bar of the second batch has a symbol that is not allowed.
+    landing.land(1, [bar("MSFT", 5.0, 6.0, 4.0, 5.0)], name="part-0.parquet")
+    landing.land(1, [bar("NOPE", 5.0, 6.0, 4.0, 5.0)], name="part-1.parquet")
+    landing.land(2, [bar("GOOGL", 5.0, 6.0, 4.0, 5.0)])
+    run(spark, landing.root, allow, paths)
+    monitor = {r["landing_batch"]: (r["received"], r["outcome"]) for r in spark.read.parquet(paths.monitor).collect()}
+    assert monitor == {0: (10, "loaded"), 1: (2, "blocked"), 2: (1, "loaded")}
+    accepted = spark.read.parquet(paths.accepted).groupBy("landing_batch").count().collect()
+    assert {tuple(r) for r in accepted} == {(0, 10), (2, 1)}
+    assert snapshot_symbols(spark, paths) == ["GOOGL"]

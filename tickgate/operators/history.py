@@ -7,6 +7,7 @@ case, for blocked batches too, so a table's quality can be queried over time.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +63,22 @@ def catalogue_rows(new_cases: DataFrame, clock_ms: Column | None = None) -> Data
     return new_cases.select(*CATALOGUE_COLUMNS, ms.cast("long").alias("created_ms"))
 
 
+def register_missing(spark: SparkSession, catalogue: DataFrame, path: str) -> DataFrame:
+    """Append the suite cases that neither ``catalogue`` nor the table at ``path`` has, and return them.
+
+    Running it again over the same table appends and returns nothing.
+    """
+    try:
+        known = catalogue.select("case_fqn").unionAll(spark.read.parquet(path).select("case_fqn"))
+    except AnalysisException:  # nothing registered there yet
+        known = catalogue
+    # Ten cases at most, held as plain rows so that the append cannot change them.
+    rows = catalogue_rows(missing_cases(spark, known))
+    fresh = spark.createDataFrame(rows.collect(), rows.schema)
+    fresh.write.mode("append").parquet(path)
+    return fresh
+
+
 def result_records(report: DataFrame, table_fqn: str, clock_ms: Column | None = None) -> DataFrame:
     """History rows for a check report: case, status, result message and time."""
     ms = clock_ms if clock_ms is not None else F.unix_millis(F.current_timestamp())

@@ -168,11 +168,9 @@ def check_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_catalogue_register(spark: SparkSession, root: str, sink_path: str | None = None) -> DataFrame:
-    """Append the suite cases missing from the catalogue to ``sink_path`` and return them."""
-    catalogue = tables.check_catalogue(spark, root)
-    new_rows = hist.catalogue_rows(hist.missing_cases(spark, catalogue)).persist()
-    sinks.append(new_rows, sink_path or new_run_dir(spark, "catalogue"))
-    return new_rows.select(*hist.CATALOGUE_COLUMNS)
+    """Append the suite cases missing from the catalogue to the table at ``sink_path`` and return them."""
+    path = sink_path or f"{new_run_dir(spark, 'catalogue')}/check_catalogue"
+    return hist.register_missing(spark, tables.check_catalogue(spark, root), path).select(*hist.CATALOGUE_COLUMNS)
 
 
 def gated_backfill_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -90,17 +91,45 @@ class GatedBatchWriter:
     ``sinks`` names the tables to maintain (all by default). The writes are
     independent and each is replay-safe, so they run as concurrent jobs; the
     commit log is written last, once everything else succeeded.
+
+    ``landing`` names the folder that the stream reads. A landing batch may
+    lie there in several files that reach the stream in different
+    micro-batches, so each batch that a micro-batch touches is judged on its
+    whole folder. A batch whose files have not changed since is not judged again.
     """
 
-    def __init__(self, allow: DataFrame, paths: GatedPaths, sinks: Iterable[str] = ALL_SINKS):
+    def __init__(self, allow: DataFrame, paths: GatedPaths, sinks: Iterable[str] = ALL_SINKS, landing: str | None = None):
         self.allow = allow
         self.paths = paths
         self.sinks = frozenset(sinks)
+        self.landing = landing
+        self.judged_files: dict[int, frozenset[str]] = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if "landing_batch" not in batch.columns:
             # A live source (such as Kafka) has no landing folders: each micro-batch is its own landing batch.
             batch = batch.withColumn("landing_batch", F.lit(batch_id).cast("long"))
+        elif self.landing:
+            files = self._changed_batches(batch)
+            if not files:
+                return
+            batch = landing.whole_batches(batch.sparkSession, self.landing, list(files))
+            self._judge(batch)
+            self.judged_files |= files
+            return
+        self._judge(batch)
+
+    def _changed_batches(self, batch: DataFrame) -> dict[int, frozenset[str]]:
+        """Landing batches of the micro-batch with their files, without those judged on the same files already."""
+        found = {}
+        for row in batch.select("landing_batch").distinct().collect():
+            number = row["landing_batch"]
+            files = frozenset(landing.whole_batches(batch.sparkSession, self.landing, [number]).inputFiles())
+            if self.judged_files.get(number) != files:
+                found[number] = files
+        return found
+
+    def _judge(self, batch: DataFrame) -> None:
         records = msg.decoded_records(batch, POSITION_COLUMNS + ("arrived_at",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._process(records)
@@ -127,6 +156,12 @@ class GatedBatchWriter:
                 averages = gate.symbol_averages(kept, ["landing_batch"])
                 history = hist.quality_history(gate.suite_report(judged), gate.summary_report(averages, judged), clock)
                 first.append(lambda: sinks.write_batches(history, self.paths.history))
+            if self.landing and "accepted" in self.sinks:
+                # A batch judged before all its files had landed may have been loaded then.
+                nothing = kept.select(*STORED_ACCEPTED).drop("landing_batch").limit(0)
+                for number in (r["landing_batch"] for r in outcomes if r["outcome"] != gate.LOADED):
+                    if number in self.judged_files:
+                        first.append(partial(sinks.write_snapshot, nothing, f"{self.paths.accepted}/landing_batch={number}"))
             blocked = any(r["outcome"] == gate.BLOCKED for r in outcomes)
             if blocked and "quarantine" in self.sinks:
                 quarantined = gate.quarantined_bars(kept, judged, self.allow)
@@ -164,22 +199,32 @@ def run_gated_stream(
     allow: DataFrame,
     paths: GatedPaths,
     sinks: Iterable[str] = ALL_SINKS,
+    landing: str | None = None,
+    trigger: dict | None = None,
 ) -> None:
-    """Run the gated stream over everything available, then stop (checkpointed, restartable).
-
-    The allow-list is bounded configuration; it is cached once for all
-    micro-batches.
+    """Run the gated stream (checkpointed, restartable) until it ends.
+
+    By default it reads everything available and stops; with a ``trigger``
+    such as ``{"processingTime": "10 seconds"}`` it runs until it is stopped.
+    ``landing`` is the folder that ``messages`` reads, if its batches may have
+    several files. The allow-list is bounded configuration; it is cached once
+    for all micro-batches. Shuffles are sized to the session's cores, as a
+    micro-batch is small and streaming does not coalesce partitions.
     """
     allow = allow.persist()
+    setting = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, str(max(1, min(int(previous), spark.sparkContext.defaultParallelism))))
     try:
         query = (
-            messages.writeStream.foreachBatch(GatedBatchWriter(allow, paths, sinks))
+            messages.writeStream.foreachBatch(GatedBatchWriter(allow, paths, sinks, landing))
             .option("checkpointLocation", paths.checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
         query.awaitTermination()
     finally:
+        spark.conf.set(setting, previous)
         allow.unpersist()
 
 
@@ -206,8 +251,8 @@ def pending_messages(messages: DataFrame, landed_batches: DataFrame, done: DataF
 
 
 def register_cases(spark: SparkSession, catalogue: DataFrame, paths: GatedPaths) -> None:
-    """Append the suite cases missing from ``catalogue`` to the stream's catalogue table, before any result."""
-    sinks.append(hist.catalogue_rows(hist.missing_cases(spark, catalogue)), paths.catalogue)
+    """Append the suite cases that neither ``catalogue`` nor the stream's own catalogue table has, before any result."""
+    hist.register_missing(spark, catalogue, paths.catalogue)
 
 
 def done_batches(checkpoints: DataFrame) -> DataFrame:
@@ -215,30 +260,6 @@ def done_batches(checkpoints: DataFrame) -> DataFrame:
     return checkpoints.where(F.col("committed")).select("landing_batch").distinct()
 
 
-def resume_gated_stream(
-    spark: SparkSession,
-    messages: DataFrame,
-    landed_batches: DataFrame,
-    checkpoints: DataFrame,
-    allow: DataFrame,
-    paths: GatedPaths,
-    sinks: Iterable[str] = ("accepted", "snapshot", "commits"),
-) -> None:
-    """Restart after a stop: skip the batches the stopped run committed, rerun the rest in order.
-
-    ``checkpoints`` is the stopped run's offsets log (one row per planned
-    batch and partition, with whether it committed); ``landed_batches`` lists
-    the landing batches present in the landing folder.
-    """
-    pending = pending_messages(messages, landed_batches, done_batches(checkpoints))
-    run_gated_stream(spark, pending, allow, paths, sinks)
-
-
-# Up to this many pending batches are named in the stream's path; beyond it
-# the whole folder is streamed with pruning, which gives the same result.
-MAX_LISTED_PENDING = 1000
-
-
 def resume_from_landing(
     spark: SparkSession,
     landing_path: str,
@@ -246,23 +267,8 @@ def resume_from_landing(
     allow: DataFrame,
     paths: GatedPaths,
     sinks: Iterable[str] = ("accepted", "snapshot", "commits"),
-    max_listed: int = MAX_LISTED_PENDING,
 ) -> None:
-    """Restart after a stop over a landing folder, visiting only the batches still pending.
-
-    The pending batches (landed, not committed) are named in the stream's
-    path, so committed batches get no trigger at all. When more than
-    ``max_listed`` are pending, the folder is streamed whole and committed
-    batches are pruned and removed as in :func:`resume_gated_stream`.
-    """
+    """Restart after a stop over a landing folder; batches that the stopped run committed are not judged again."""
     landed = read_batches(spark, landing_path).select("landing_batch").distinct()
-    done = done_batches(checkpoints)
-    pending = landed.join(done, "landing_batch", "left_anti").orderBy("landing_batch")
-    first = [int(r["landing_batch"]) for r in pending.limit(max_listed + 1).collect()]
-    if not first:
-        return
-    if len(first) <= max_listed:
-        stream = landing.landed_messages(spark, landing.batch_folders(landing_path, first), base_path=landing_path)
-    else:
-        stream = pending_messages(landing.landed_messages(spark, landing_path), landed, done)
-    run_gated_stream(spark, stream, allow, paths, sinks)
+    pending = pending_messages(landing.landed_messages(spark, landing_path), landed, done_batches(checkpoints))
+    run_gated_stream(spark, pending, allow, paths, sinks, landing_path)
