@@ -16,7 +16,7 @@ from tickgate.llm.storage import saved
 
 MARGINS = ("source", "lang", "topic")
 # Target share of a category: its own share of the tokens to this power, so small categories gain.
-POWERS = {"source": 0.7, "lang": 0.7, "topic": 0.85}
+POWERS = {"source": 0.85, "lang": 0.85, "topic": 0.9}
 # Sources and languages with a target of their own; all smaller ones share one.
 NAMED = {"source": 1000, "lang": 100}
 OTHER, UNKNOWN = "(other)", "(unknown)"
