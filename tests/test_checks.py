@@ -29,40 +29,45 @@ def failing(spark, allow, rows):
     return {k for k, v in report(spark, allow, rows).items() if not v[2]}
 
 
-GOOD = [
-    ("TSLA", DATE, 180.5, 182.0, 179.0, 181.0),
-    ("MSFT", DATE, 415.0, 417.5, 413.0, 416.0),
-    ("GOOGL", DATE, 140.0, 141.5, 139.0, 140.8),
+# An ordinary bar, a bar without any movement, and one that opens at its low and closes at its high.
+CLEAN = [
+    ("TSLA", DATE, 21.0, 21.75, 20.5, 21.25),
+    ("MSFT", "2024-03-11 09:30:00", 64.0, 64.0, 64.0, 64.0),
+    ("GOOGL", "2024-03-11 15:55:00", 7.5, 8.0, 7.5, 8.0),
 ]
 
 
-def test_good_data_passes_every_check(spark, allow):
-    rep = report(spark, allow, GOOD)
+def test_clean_bars_pass_in_suite_order(spark, allow):
+    rep = report(spark, allow, CLEAN)
     assert list(rep) == list(chk.BAR_CHECK_NAMES)
     assert all(v == (3, 0, True, "OK") for v in rep.values())
 
 
-def test_null_symbol_fails_only_symbol_check(spark, allow):
-    rep = report(spark, allow, [(None, DATE, 180.5, 182.0, 179.0, 181.0), GOOD[1]])
-    assert rep["symbol_not_null"] == (2, 1, False, "1 null values found in 'symbol'")
-    # A NULL symbol is not an unexpected symbol: NOT IN on NULL is unknown.
-    assert rep["valid_symbols"] == (2, 0, True, "OK")
-
-
-def test_negative_price(spark, allow):
-    rep = report(spark, allow, [("TSLA", DATE, -10.0, 182.0, 179.0, 181.0), GOOD[1]])
-    assert rep["prices_positive"] == (2, 1, False, "1 rows with non-positive prices found")
-    assert failing(spark, allow, [("TSLA", DATE, -10.0, 182.0, 179.0, 181.0)]) == {"prices_positive"}
-
-
-def test_high_less_than_low(spark, allow):
-    rep = report(spark, allow, [("TSLA", DATE, 180.5, 170.0, 179.0, 181.0)])
-    assert rep["high_gte_low"] == (1, 1, False, "1 rows where high < low (invalid price range)")
-
-
-def test_invalid_symbol(spark, allow):
-    rep = report(spark, allow, [("AAPL", DATE, 180.5, 182.0, 179.0, 181.0)])
-    assert rep["valid_symbols"] == (1, 1, False, "1 rows with unexpected stock symbols")
+def test_one_batch_counts_every_problem_on_its_own(spark, allow):
+    rows = [
+        *CLEAN,
+        (None, DATE, 3.0, 4.0, 2.0, 3.5),  # no symbol, which is not an unexpected one
+        (None, None, 3.0, 4.0, 2.0, None),  # no symbol, date or close
+        ("MSFT", DATE, 0.0, 4.0, -1.0, 3.5),  # two bad prices are one bad row
+        ("GOOGL", DATE, 3.0, 2.0, 2.5, 3.5),  # range upside down
+        ("tsla", DATE, 3.0, 4.0, 2.0, 3.5),  # letter case matters
+        ("ZZZ", DATE, None, 4.0, 2.0, 3.5),  # unexpected symbol without an open
+    ]
+    rep = report(spark, allow, rows)
+    assert {name: failed for name, (_, failed, _, _) in rep.items()} == {
+        "symbol_not_null": 2,
+        "date_not_null": 1,
+        "open_not_null": 1,
+        "close_not_null": 1,
+        "prices_positive": 1,
+        "high_gte_low": 1,
+        "valid_symbols": 2,
+    }
+    assert {total for total, _, _, _ in rep.values()} == {9}
+    assert rep["symbol_not_null"][3] == "2 null values found in 'symbol'"
+    assert rep["prices_positive"][3] == "1 rows with non-positive prices found"
+    assert rep["high_gte_low"][3] == "1 rows where high < low (invalid price range)"
+    assert rep["valid_symbols"][3] == "2 rows with unexpected stock symbols"
 
 
 BASE = ("TSLA", DATE, 10.0, 12.0, 9.0, 11.0)

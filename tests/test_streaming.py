@@ -70,10 +70,10 @@ def snapshot_symbols(spark, paths):
 def test_gated_sequence_restart_and_replay(spark, allow, scratch_dir):
     landing = Landing(os.path.join(scratch_dir, "landing"))
     paths = gated.GatedPaths(os.path.join(scratch_dir, "out"))
-    good = [bar("TSLA", 180.5, 182.0, 179.0, 181.0), bar("MSFT", 415.0, 417.5, 413.0, 416.0), bar("GOOGL", 140.0, 141.5, 139.0, 140.8)]
+    good = [bar(symbol, 20.0, 20.5, 19.0, 20.25) for symbol in ("GOOGL", "MSFT", "TSLA")]
     landing.land(0, good)
-    landing.land(1, [bar("TSLA", -10.0, 182.0, 179.0, 181.0), bar("MSFT", 415.0, 417.5, 413.0, 416.0)])
-    case2 = [bar(None, 180.5, 182.0, 179.0, 181.0), bar("MSFT", 415.0, 417.5, 413.0, 416.0)]
+    landing.land(1, [bar("GOOGL", 20.0, 20.5, 0.0, 20.25), bar("TSLA", 20.0, 20.5, 19.0, 20.25)])
+    case2 = [bar("MSFT", 30.0, 31.0, 29.5, 30.5), bar(None, 30.0, 31.0, 29.5, 30.5)]
     landing.land(2, case2)
     # A batch of made-up junk: a truncated message, plain text and a JSON array.
     landing.land(3, ['{"symbol": "TSLA", "open"', "ping", "[]"])

@@ -27,7 +27,7 @@ def bar_time(date: Column | str = "date") -> Column:
     d = F.col(date) if isinstance(date, str) else date
     head = F.substring(d, 1, 19)
     head = F.when(F.substring(head, 11, 1) == "T", F.overlay(head, F.lit(" "), 11, 1)).otherwise(head)
-    ok = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    ok = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$")
 
     def part(start: int, length: int) -> Column:
         return F.substring(head, start, length).cast("int")

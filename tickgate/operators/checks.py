@@ -100,7 +100,7 @@ def allow_list(tracked: DataFrame) -> DataFrame:
     """
     return (
         tracked.where(F.col("active"))
-        .select(F.trim(F.col("symbol")).alias("symbol"))
+        .select(F.regexp_replace("symbol", r"^\s+|\s+$", "").alias("symbol"))
         .where(F.length("symbol") > 0)
         .distinct()
     )
