@@ -13,13 +13,17 @@ TABLES = ("bar_messages", "stream_checkpoints", "quote_payloads", "tracked_symbo
 PRICES = ("open", "high", "low", "close")
 
 
+class Number(str):
+    """A JSON number as written."""
+
+
 def brute_decode(value):
     """Decode one message value in plain Python, following the bar decoding rules."""
     empty = dict.fromkeys(("id", "symbol", "date") + PRICES)
     if value is None:
         return empty
     try:
-        obj = json.loads(value)
+        obj = json.loads(value, parse_float=Number, parse_int=Number)
     except ValueError:
         return empty
     if not isinstance(obj, dict):
@@ -27,12 +31,11 @@ def brute_decode(value):
     out = {}
     for k in ("id", "symbol", "date"):
         v = obj.get(k)
-        out[k] = v if isinstance(v, str) else None if v is None else json.dumps(v)
+        out[k] = str(v) if isinstance(v, str) else None
     for k in PRICES:
         v = obj.get(k)
-        ok = isinstance(v, (int, float)) and not isinstance(v, bool)
         with np.errstate(over="ignore"):
-            out[k] = float(np.float32(v)) if ok else None
+            out[k] = float(np.float32(float(v))) if isinstance(v, (float, Number)) else None
     return out
 
 

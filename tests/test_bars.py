@@ -99,6 +99,33 @@ def test_ewma_null_and_nan_rules_across_days(spark):
         assert (g is None and w is None) or same_float(g, w, rel=1e-9)
 
 
+def _versions(spark, closes):
+    """Bar versions of one made-up symbol on one day, from (time, close) pairs."""
+    rows = [("X", f"2026-01-05 {time}:00", close, close, close, close) for time, close in closes]
+    table = spark.createDataFrame(rows, "symbol string, date string, open float, high float, low float, close float")
+    return table.withColumn("bar_time", br.bar_time("date"))
+
+
+def test_ewma_carries_infinity_and_keeps_nan_closes(spark):
+    versions = _versions(spark, [("09:30", 13.0), ("09:35", 26.0), ("09:40", math.inf), ("09:45", 1.0), ("09:50", math.nan)])
+    got = [(r["close"], r["ewma"]) for r in br.ewma_close(versions).orderBy("bar_time").collect()]
+    want = [(13.0, 13.0), (26.0, 15.0), (math.inf, math.inf), (1.0, math.inf), (math.nan, math.nan)]
+    assert all(same_float(g, w) for pair in zip(got, want, strict=True) for g, w in zip(*pair, strict=True))
+
+
+def test_drawdown_after_a_zero_peak_names_the_trough(spark):
+    versions = _versions(spark, [("09:30", 0.0), ("09:35", 8.0), ("09:40", 6.0), ("09:45", 7.0)])
+    row = br.intraday_drawdown(versions).first()
+    assert row["max_drawdown"] == 0.25 and row["trough_time"].minute == 40
+
+
+def test_missing_slots_are_filled_from_closes_between_slots(spark):
+    versions = _versions(spark, [("09:30", 5.0), ("09:37", 6.0), ("09:45", None)])
+    rows = br.forward_filled_bars(versions).orderBy("slot_time").collect()
+    assert len(rows) == 78
+    assert [(r["open"], r["filled"]) for r in rows[:5]] == [(5.0, False), (5.0, True), (6.0, True), (None, False), (6.0, True)]
+
+
 def test_drawdown_matches_plain_python(spark, odd):
     versions = bar_jobs.latest_versions(spark, odd)
     got = {(r["symbol"], r["day"]): (r["max_drawdown"], r["trough_time"]) for r in br.intraday_drawdown(versions).collect()}

@@ -6,7 +6,7 @@ import pytest
 
 from tickgate.plans import bar_jobs, gate_jobs
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow")
 
 
 def plan(df) -> str:
@@ -29,7 +29,8 @@ def test_gate_jobs_stay_in_the_jvm_and_prune_columns(spark, sf0001, job):
     for line in scans:
         assert "arrived_at" not in line, line
     for line in scans_of(text, "tracked_symbols"):
-        assert "PushedFilters: [IsNotNull(active), EqualTo(active,true)]" in line
+        pushed = line.split("PushedFilters: ")[1]
+        assert "IsNotNull(active)" in pushed and "EqualTo(active,true)" in pushed
         assert "company" not in line and "exchange" not in line
 
 
@@ -55,3 +56,13 @@ def test_received_counts_read_positions_only(spark, sf0001):
     text = plan(gate_jobs.received(spark, sf0001))
     for line in scans_of(text, "bar_messages"):
         assert "value" not in line.split("ReadSchema")[-1], line
+
+
+@pytest.mark.parametrize(
+    "job",
+    [gate_jobs.not_null_checks, gate_jobs.positive_price_check, gate_jobs.high_low_check, gate_jobs.summary_checks],
+)
+def test_checks_without_an_allow_list_read_the_messages_once(spark, sf0001, job):
+    text = plan(job(spark, sf0001))
+    assert len(scans_of(text, "bar_messages")) == 1 and "Join" not in text
+    assert not scans_of(text, "tracked_symbols")

@@ -9,11 +9,10 @@ history, however hot the symbol.
 from __future__ import annotations
 
 import sys
-
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -169,23 +168,33 @@ def missing_bar_slots(versions: DataFrame) -> DataFrame:
 
 
 def forward_filled_bars(versions: DataFrame) -> DataFrame:
-    """Complete session grid; a missing slot repeats the latest earlier non-NULL close of the day."""
-    grid = session_grid(versions)
-    bars = versions.select("symbol", F.col("bar_time").alias("slot_time"), *PRICES, F.lit(True).alias("_has"))
-    joined = grid.join(bars, ["symbol", "slot_time"], "left")
-    w = Window.partitionBy("symbol", "day").orderBy("slot_time").rowsBetween(Window.unboundedPreceding, -1)
-    prev_close = F.last("close", ignorenulls=True).over(w)
-    filled = F.col("_has").isNull()
-    return joined.select(
-        "symbol",
-        "slot_time",
-        *[F.when(filled, prev_close).otherwise(F.col(p)).alias(p) for p in PRICES],
-        filled.alias("filled"),
+    """Complete session grid; a missing slot repeats the latest earlier non-NULL close of the day.
+
+    Bars between the slots are not listed, but their closes fill later slots.
+    """
+    bars = versions.select("symbol", F.col("bar_time").alias("slot_time"), *PRICES, F.lit(False).alias("filled"))
+    gaps = missing_bar_slots(versions).select(
+        "symbol", "slot_time", *[F.lit(None).cast("float").alias(p) for p in PRICES], F.lit(True).alias("filled")
+    )
+    day = Window.partitionBy("symbol", F.to_date("slot_time")).orderBy("slot_time")
+    prev_close = F.last("close", ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        bars.unionAll(gaps)
+        .select(
+            "symbol",
+            "slot_time",
+            *[F.when(F.col("filled"), prev_close).otherwise(F.col(p)).alias(p) for p in PRICES],
+            "filled",
+        )
+        .where(at_slot(F.col("slot_time")))
     )
 
 
 def intraday_drawdown(versions: DataFrame) -> DataFrame:
-    """Largest fall from the day's running peak close, per symbol and day."""
+    """Largest fall from the day's running peak close, per symbol and day.
+
+    A bar whose peak so far is 0 has no drawdown.
+    """
     bars = versions.where(F.col("close").isNotNull() & ~F.isnan("close")).select(
         "symbol", "bar_time", F.col("close").cast("double").alias("close"), F.to_date("bar_time").alias("day")
     )
@@ -195,7 +204,7 @@ def intraday_drawdown(versions: DataFrame) -> DataFrame:
     )
     agg = dd.groupBy("symbol", "day").agg(
         F.max("dd").alias("max_dd"),
-        F.min_by("bar_time", F.struct(-F.col("dd"), F.col("bar_time"))).alias("at"),
+        F.min_by("bar_time", F.when(F.col("dd").isNotNull(), F.struct(-F.col("dd"), F.col("bar_time")))).alias("at"),
     )
     mdd = F.coalesce(F.col("max_dd"), F.lit(0.0))
     return agg.select(
@@ -246,18 +255,13 @@ def price_spike_alerts(versions: DataFrame, threshold: float = 0.05) -> DataFram
 def daily_symbol_coverage(versions: DataFrame, allow: DataFrame) -> DataFrame:
     """Per calendar day with accepted bars and per allowed symbol: bars that day and whether any.
 
-    Each allowed symbol gets the run of calendar days between the first and
-    last day of the history, kept only where the history has bars; the bar
-    counts are then joined on (day, symbol).
+    The distinct days, a list bounded by the calendar, are laid out for each
+    allowed symbol; the bar counts are then joined on (day, symbol).
     """
-    days = versions.select(F.to_date("bar_time").alias("day")).distinct()
-    bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return days.select("day", F.lit(None).cast("string").alias("symbol"), F.lit(0).cast("long").alias("bars"), F.lit(False).alias("covered")).limit(0)
-    grid = allow.select("symbol", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("day"))
-    grid = grid.join(days, "day", "left_semi")
+    days = versions.agg(F.collect_set(F.to_date("bar_time")).alias("days"))
+    grid = allow.join(F.broadcast(days)).select("symbol", F.explode("days").alias("day"))
     counts = (
-        versions.join(F.broadcast(allow), "symbol", "left_semi")
+        versions.join(allow, "symbol", "left_semi")
         .groupBy(F.to_date("bar_time").alias("day"), "symbol")
         .agg(F.count(F.lit(1)).alias("bars"))
     )
@@ -292,76 +296,65 @@ EWMA_SPAN = 12
 EWMA_ALPHA = 2.0 / (EWMA_SPAN + 1)
 
 
-def _scan_days(batches):
+def _decay(closes):
+    """Weight left of a state after a number of further closes; never 0, so that an infinite state stays infinite."""
+    return np.maximum((1.0 - EWMA_ALPHA) ** np.asarray(closes, dtype=np.float64), np.finfo(np.float64).tiny)
+
+
+def _scan_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Zero-start EWMA scan of every (symbol, day) run in a partition sorted by symbol, day, time.
 
     For each bar: local = alpha*close + (1-alpha)*local over the day's non-NULL
-    closes so far (NULL leaves it unchanged, NaN propagates), and cnt, the
-    number of those closes. A run never crosses a partition, because rows
-    are hash-partitioned by (symbol, day). NaN leaving pandas would arrive as
-    NULL, so NaN travels as a flag next to a finite placeholder.
+    closes so far, and cnt, the number of those closes. A run never crosses a
+    partition, because rows are hash-partitioned by (symbol, day); one that
+    crosses into the next batch carries its state along. All runs of a batch
+    are summed together, over spans of closes that double in each step.
     """
-    beta = 1.0 - EWMA_ALPHA
-    key, local, cnt = None, 0.0, 0
-    for pdf in batches:
-        n = len(pdf)
-        sym, day = pdf["symbol"].to_numpy(), pdf["day"].to_numpy()
-        close = pdf["close"].to_numpy(dtype="float64")
-        null = pdf["close_null"].to_numpy(dtype=bool)
-        out_local = np.empty(n)
-        out_cnt = np.empty(n, dtype="int64")
-        for i in range(n):
-            k = (sym[i], day[i])
-            if k != key:
-                key, local, cnt = k, 0.0, 0
-            if not null[i]:
-                local = EWMA_ALPHA * close[i] + beta * local
-                cnt += 1
-            out_local[i], out_cnt[i] = local, cnt
-        yield pdf[["symbol", "day", "t", "bar_time", "close", "close_null"]].assign(
-            local=np.nan_to_num(out_local, nan=0.0), local_nan=np.isnan(out_local), cnt=out_cnt
+    key, carried, before = None, 0.0, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        symbol, day = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("symbol", "day"))
+        known = batch.column("close").is_valid().to_numpy(zero_copy_only=False)
+        close = batch.column("close").fill_null(0.0).to_numpy()[known]
+        starts = np.append(key != (symbol[0], day[0]), (symbol[1:] != symbol[:-1]) | (day[1:] != day[:-1]))
+        run = np.cumsum(starts)
+        seen = np.cumsum(known)
+        rank = seen - np.append(0, (seen - known)[starts])[run]
+        with np.errstate(invalid="ignore", over="ignore"):
+            local, place, span = EWMA_ALPHA * close, rank[known], 1
+            while span < place.max(initial=0):
+                local[span:] += np.where(place[span:] > span, _decay(span) * local[:-span], 0.0)
+                span *= 2
+            local = np.where(rank > 0, np.append(local, 0.0)[seen - 1], 0.0)
+            local = np.where(run == 0, local + _decay(rank) * carried, local)
+        cnt = np.where(run == 0, rank + before, rank)
+        key, carried, before = (symbol[-1], day[-1]), local[-1], cnt[-1]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(local), pa.array(cnt.astype(np.int64))], [*batch.schema.names, "local", "cnt"]
         )
 
 
-def _chain_days(batches):
+def _chain_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Starting state of every day from the previous days of its symbol (one summary row per day).
 
     Input is partitioned by symbol and sorted by day. A day's start is the
     previous day's end state; before any close it is the day's first close,
     which makes the first value equal that close.
     """
-    beta = 1.0 - EWMA_ALPHA
-    sym_prev, state = None, None
-    for pdf in batches:
-        n = len(pdf)
-        seed = np.zeros(n)
-        seed_nan = np.zeros(n, dtype=bool)
-        has_seed = np.zeros(n, dtype=bool)
-        has_prior = np.zeros(n, dtype=bool)
-        syms = pdf["symbol"].to_numpy()
-        local_end = pdf["local_end"].to_numpy(dtype="float64")
-        cnt_end = pdf["cnt_end"].to_numpy(dtype="int64")
-        first = pdf["first_close"].to_numpy(dtype="float64")
-        has_first = pdf["has_first"].to_numpy(dtype=bool)
-        for i in range(n):
-            if syms[i] != sym_prev:
-                sym_prev, state = syms[i], None
-            has_prior[i] = state is not None
-            start = state if state is not None else (first[i] if has_first[i] else None)
-            if start is not None:
-                has_seed[i] = True
-                seed_nan[i] = math.isnan(start)
-                seed[i] = 0.0 if seed_nan[i] else start
-                state = local_end[i] + math.pow(beta, cnt_end[i]) * start
-        yield pd.DataFrame(
-            {
-                "symbol": syms,
-                "day": pdf["day"].to_numpy(),
-                "seed": seed,
-                "seed_nan": seed_nan,
-                "has_seed": has_seed,
-                "has_prior": has_prior,
-            }
+    last, state = None, None
+    for batch in batches:
+        seeds, prior = [], []
+        for row in batch.to_pylist():
+            if row["symbol"] != last:
+                last, state = row["symbol"], None
+            prior.append(state is not None)
+            seeds.append(row["first_close"] if state is None else state)
+            if seeds[-1] is not None:
+                state = row["local_end"] + float(_decay(row["cnt_end"])) * seeds[-1]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("symbol"), batch.column("day"), pa.array(seeds, pa.float64()), pa.array(prior, pa.bool_())],
+            ["symbol", "day", "seed", "has_prior"],
         )
 
 
@@ -373,7 +366,8 @@ def ewma_close(versions: DataFrame) -> DataFrame:
     calendar) are chained to get each day's starting state, and every bar adds
     the decayed start: ewma = local + (1 - alpha)^k * start, k counting the
     day's non-NULL closes so far. Both scans run once per partition over rows
-    sorted inside it, not once per group.
+    sorted inside it, not once per group. A NULL close leaves the average as it
+    is; NaN and infinite closes go through it as doubles do.
     """
     bars = versions.select(
         "symbol",
@@ -381,50 +375,30 @@ def ewma_close(versions: DataFrame) -> DataFrame:
         epoch_micros_ntz("bar_time").alias("t"),
         "bar_time",
         F.col("close").cast("double").alias("close"),
-        F.col("close").isNull().alias("close_null"),
     )
     scanned = (
         bars.repartition("symbol", "day")
         .sortWithinPartitions("symbol", "day", "t")
-        .mapInPandas(
+        .mapInArrow(
             _scan_days,
-            "symbol string, day date, t long, bar_time timestamp_ntz, close double, close_null boolean, "
-            "local double, local_nan boolean, cnt long",
+            "symbol string, day date, t long, bar_time timestamp_ntz, close double, local double, cnt long",
         )
     )
-    nan = F.lit(float("nan"))
-    scanned = scanned.withColumn("local", F.when(F.col("local_nan"), nan).otherwise(F.col("local")))
-    first = F.when(~F.col("close_null"), F.struct("t", "close"))
     summary = scanned.groupBy("symbol", "day").agg(
         F.max_by("local", "t").alias("local_end"),
         F.max("cnt").alias("cnt_end"),
-        F.min(first).alias("first"),
-    )
-    summary = summary.select(
-        "symbol",
-        "day",
-        "local_end",
-        "cnt_end",
-        F.coalesce(F.col("first.close"), F.lit(0.0)).alias("first_close"),
-        F.col("first").isNotNull().alias("has_first"),
+        F.min_by("close", F.when(F.col("close").isNotNull(), F.col("t"))).alias("first_close"),
     )
     chained = (
         summary.repartition("symbol")
         .sortWithinPartitions("symbol", "day")
-        .mapInPandas(
-            _chain_days, "symbol string, day date, seed double, seed_nan boolean, has_seed boolean, has_prior boolean"
-        )
+        .mapInArrow(_chain_days, "symbol string, day date, seed double, has_prior boolean")
     )
-    chained = chained.withColumn("seed", F.when(F.col("seed_nan"), nan).otherwise(F.col("seed")))
-    beta = 1.0 - EWMA_ALPHA
-    rows = scanned.join(chained, ["symbol", "day"])
-    value = F.col("local") + F.pow(F.lit(beta), F.col("cnt")) * F.col("seed")
-    ewma = F.when(~F.col("has_seed"), F.lit(None)).when(
-        ~F.col("has_prior") & (F.col("cnt") == 0), F.lit(None)
-    ).otherwise(value)
-    return rows.select(
+    weight = F.greatest(F.pow(F.lit(1.0 - EWMA_ALPHA), F.col("cnt")), F.lit(sys.float_info.min))
+    started = F.col("has_prior") | (F.col("cnt") > 0)
+    return scanned.join(chained, ["symbol", "day"]).select(
         "symbol",
         "bar_time",
-        F.when(~F.col("close_null"), F.col("close")).cast("float").alias("close"),
-        ewma.cast("double").alias("ewma"),
+        F.col("close").cast("float").alias("close"),
+        F.when(started, F.col("local") + weight * F.col("seed")).alias("ewma"),
     )

@@ -116,11 +116,10 @@ def require_nonempty(allow: DataFrame) -> DataFrame:
 def with_allow_flag(bars: DataFrame, allow: DataFrame) -> DataFrame:
     """Mark bars whose symbol, exactly as sent, is on the allow-list.
 
-    The allow-list is bounded configuration, so it is broadcast and the bars
-    are not shuffled.
+    Spark broadcasts the allow-list while it is small, so the bars are not shuffled.
     """
     marker = allow.select("symbol", F.lit(True).alias(ALLOWED_FLAG))
-    return bars.join(F.broadcast(marker), "symbol", "left")
+    return bars.join(marker, "symbol", "left")
 
 
 def with_violation_flags(bars: DataFrame, allow: DataFrame) -> DataFrame:

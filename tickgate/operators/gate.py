@@ -213,8 +213,6 @@ def snapshot_versions(averages: DataFrame, judgement: DataFrame) -> DataFrame:
     )
 
 
-def summary_report(averages: DataFrame, judgement: DataFrame) -> DataFrame:
-    """The three averages-table checks for every judged batch, over that batch's averages."""
-    judged = judgement.where(F.col("kept") > 0).select("landing_batch")
-    per_batch = averages.join(judged, "landing_batch", "left_semi")
-    return summary_report_of(per_batch, ["landing_batch"])
+def summary_report(averages: DataFrame) -> DataFrame:
+    """The three averages-table checks for every batch with kept bars, over that batch's averages."""
+    return summary_report_of(averages, ["landing_batch"])

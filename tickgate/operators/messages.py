@@ -14,9 +14,42 @@ from pyspark.sql import functions as F
 
 from tickgate.schemas import BAR_DDL, BAR_FIELDS, POSITION_COLUMNS, PRICES
 
+TEXTS = ("id", "symbol", "date")
 _INF = float("inf")
 
 
+def _json_type(text: Column, name: str) -> Column:
+    """Type name of a field as the message has it."""
+    return F.schema_of_variant(F.from_json(text, f"`{name}` variant")[name])
+
+
+def _one_object(text: Column) -> Column:
+    """Whether a parsed text ends with its JSON object.
+
+    ``from_json`` ignores what follows the object. An object without braces
+    inside is told by its shape; any other text must also parse as the first
+    of two elements of an array.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>")
+    return text.rlike(r"^\s*\{[^{}]*\}\s*$") | F.coalesce(F.size(elements) == 2, F.lit(False))
+
+
+def _text(value: Column, text: Column, name: str) -> Column:
+    """A decoded text field: JSON text as it is, a JSON number as written, any other type as NULL.
+
+    ``from_json`` gives numbers in its own notation and turns other types into
+    text. The extra parse runs only where the field may not be JSON text.
+    """
+    kind = _json_type(text, name)
+    written = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
+    return (
+        F.when(~text.rlike(rf'"{name}"\s*:\s*[^"\sn]'), value)
+        .when(kind == "STRING", value)
+        .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.try_element_at(same, F.lit(-1)), value))
+    )
+
+
 def _price(p: Column, text: Column, name: str) -> Column:
     """A decoded price that came from a JSON number.
 
@@ -24,8 +57,15 @@ def _price(p: Column, text: Column, name: str) -> Column:
     quoted price must be NULL, so a non-finite result is kept only when the
     raw field is not JSON text. The extra parse runs on non-finite rows only.
     """
-    raw_type = F.schema_of_variant(F.from_json(text, f"`{name}` variant")[name])
-    return F.when(F.isnan(p) | (F.abs(p) == F.lit(_INF)), F.when(raw_type != F.lit("STRING"), p)).otherwise(p)
+    quoted = _json_type(text, name) == F.lit("STRING")
+    return F.when(F.isnan(p) | (F.abs(p) == F.lit(_INF)), F.when(~quoted, p)).otherwise(p)
+
+
+def _fields(bar: Column, text: Column) -> list[Column]:
+    """The seven fields of a parsed message."""
+    return [_text(bar[name], text, name).alias(name) for name in TEXTS] + [
+        _price(bar[name], text, name).cast("float").alias(name) for name in PRICES
+    ]
 
 
 def decode_bar(value: Column) -> list[Column]:
@@ -34,10 +74,7 @@ def decode_bar(value: Column) -> list[Column]:
     For whole tables use :func:`decode_messages`, which parses each value once.
     """
     text = value.cast("string")
-    parsed = F.from_json(text, BAR_DDL)
-    return [parsed[n].alias(n) for n in ("id", "symbol", "date")] + [
-        _price(parsed[p], text, p).cast("float").alias(p) for p in PRICES
-    ]
+    return _fields(F.when(_one_object(text), F.from_json(text, BAR_DDL)), text)
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
@@ -48,12 +85,9 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = POSITION_COLUMNS)
     once per field.
     """
     text = F.col("value").cast("string")
-    staged = messages.select(*keep, text.alias("_text"), F.from_json(text, BAR_DDL).alias("_bar"))
-    return staged.select(
-        *keep,
-        *[F.col(f"_bar.{n}").alias(n) for n in ("id", "symbol", "date")],
-        *[_price(F.col(f"_bar.{p}"), F.col("_text"), p).cast("float").alias(p) for p in PRICES],
-    )
+    bar = F.when(_one_object(text), F.from_json(text, BAR_DDL))
+    staged = messages.select(*keep, text.alias("_text"), bar.alias("_bar"))
+    return staged.select(*keep, *_fields(F.col("_bar"), F.col("_text")))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

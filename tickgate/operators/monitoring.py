@@ -139,7 +139,7 @@ def unknown_symbols(kept: DataFrame, allow: DataFrame) -> DataFrame:
         .groupBy("_fold")
         .agg(F.min("symbol").alias("near_match"))
     )
-    return folded.join(F.broadcast(targets), "_fold", "left").drop("_fold")
+    return folded.join(targets, "_fold", "left").drop("_fold")
 
 
 def symbol_violation_scorecard(kept: DataFrame, allow: DataFrame) -> DataFrame:

@@ -143,18 +143,18 @@ def forward_filled_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 FORWARD_FILLED_BARS_SQL = f"""WITH {_SLOTS_CTE},
-j AS (SELECT g.symbol, g.day, g.slot_time, l.open, l.high, l.low, l.close, l.symbol IS NULL AS filled
-      FROM grid g LEFT JOIN latest l ON l.symbol = g.symbol AND l.bar_time = g.slot_time),
-f AS (SELECT *, last_value(close IGNORE NULLS) OVER (
-        PARTITION BY symbol, day ORDER BY slot_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
-      FROM j)
+j AS (SELECT g.symbol, g.slot_time, l.open, l.high, l.low, l.close, l.symbol IS NULL AS filled,
+             (SELECT max_by(e.close, e.bar_time) FROM latest e
+              WHERE e.symbol = g.symbol AND e.close IS NOT NULL
+                AND e.bar_time >= CAST(g.day AS TIMESTAMP) AND e.bar_time < g.slot_time) AS prev
+      FROM grid g LEFT JOIN latest l ON l.symbol = g.symbol AND l.bar_time = g.slot_time)
 SELECT symbol, slot_time,
        CASE WHEN filled THEN prev ELSE open END AS open,
        CASE WHEN filled THEN prev ELSE high END AS high,
        CASE WHEN filled THEN prev ELSE low END AS low,
        CASE WHEN filled THEN prev ELSE close END AS close,
        filled
-FROM f"""
+FROM j"""
 
 
 def ewma_close(spark: SparkSession, root: str) -> DataFrame:

@@ -71,25 +71,28 @@ def suite_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _report_for(spark: SparkSession, root: str, names: tuple[str, ...]) -> DataFrame:
-    report = suite_report(spark, root).where(F.col("check").isin(*names))
-    return report.select(*REPORT_OUT)
+def _report_for(bars: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Report rows of the named checks alone, per landing batch with kept bars."""
+    checks = [check for check in chk.bar_checks() if check.name in names]
+    counts = chk.count_checks(bars, checks, ["landing_batch"])
+    return chk.report_rows(counts, checks, ["landing_batch"]).select(*REPORT_OUT)
 
 
 def not_null_checks(spark: SparkSession, root: str) -> DataFrame:
-    return _report_for(spark, root, ("symbol_not_null", "date_not_null", "open_not_null", "close_not_null"))
+    return _report_for(kept(spark, root), ("symbol_not_null", "date_not_null", "open_not_null", "close_not_null"))
 
 
 def positive_price_check(spark: SparkSession, root: str) -> DataFrame:
-    return _report_for(spark, root, ("prices_positive",))
+    return _report_for(kept(spark, root), ("prices_positive",))
 
 
 def high_low_check(spark: SparkSession, root: str) -> DataFrame:
-    return _report_for(spark, root, ("high_gte_low",))
+    return _report_for(kept(spark, root), ("high_gte_low",))
 
 
 def allow_list_check(spark: SparkSession, root: str) -> DataFrame:
-    return _report_for(spark, root, ("valid_symbols",))
+    bars = chk.with_allow_flag(kept(spark, root), allowed_symbols(spark, root))
+    return _report_for(bars, ("valid_symbols",))
 
 
 def batch_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -127,9 +130,8 @@ def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_checks(spark: SparkSession, root: str) -> DataFrame:
-    bars = kept(spark, root)
-    averages = gate.symbol_averages(bars, ["landing_batch"])
-    return gate.summary_report(averages, judge(spark, root, bars)).select(
+    averages = gate.symbol_averages(kept(spark, root), ["landing_batch"])
+    return gate.summary_report(averages).select(
         "landing_batch", "check_order", "check", "total_rows", "failed_rows", "passed", "message"
     )
 
@@ -139,7 +141,7 @@ def quality_history_frame(spark: SparkSession, root: str, bars: DataFrame | None
     bars = kept(spark, root) if bars is None else bars
     judged = judge(spark, root, bars)
     averages = gate.symbol_averages(bars, ["landing_batch"])
-    return hist.quality_history(gate.suite_report(judged), gate.summary_report(averages, judged))
+    return hist.quality_history(gate.suite_report(judged), gate.summary_report(averages))
 
 
 def quality_history_publish(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

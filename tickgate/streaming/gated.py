@@ -154,7 +154,7 @@ class GatedBatchWriter:
                 first.append(lambda: sinks.write_batches(gate.suite_report(judged), self.paths.reports))
             if judged_any and "history" in self.sinks:
                 averages = gate.symbol_averages(kept, ["landing_batch"])
-                history = hist.quality_history(gate.suite_report(judged), gate.summary_report(averages, judged), clock)
+                history = hist.quality_history(gate.suite_report(judged), gate.summary_report(averages), clock)
                 first.append(lambda: sinks.write_batches(history, self.paths.history))
             if self.landing and "accepted" in self.sinks:
                 # A batch judged before all its files had landed may have been loaded then.

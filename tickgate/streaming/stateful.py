@@ -181,14 +181,15 @@ class WholeBatchSink:
     A downstream stream that reads one file per trigger then sees every
     upstream micro-batch whole, so its own watermark never runs ahead of the
     upstream one. The output of a dedup micro-batch is only the new distinct
-    bars, small next to its input.
+    bars, small next to its input; it is shuffled into the file, so the dedup
+    itself keeps all its tasks.
     """
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batches(batch.coalesce(1), self.path)
+        sinks.write_batches(batch.repartition(1), self.path)
 
 
 class VersionedSink:
