@@ -12,6 +12,8 @@ from tickgate.operators import messages as msg
 from tickgate.operators import payloads as pl
 from tickgate.plans import payload_jobs
 from tickgate.schemas import PAYLOAD_ROW_SCHEMA
+from tickgate.sources import tables
+from tickgate.streaming.payload_stream import payload_message_stream, write_messages
 
 # A made-up quote document in the service's layout; metadata keys and the fifth price key are invented.
 SAMPLE = {
@@ -121,3 +123,17 @@ def test_ingest_writes_once_and_counts_rejects(spark, odd, scratch_dir):
     assert counts["fetches"] == len(rejects)
     assert counts["fetches_without_bars"] == sum(1 for r in rejects if r["bars"] == 0)
     assert counts["bad_price_entries"] == sum(r["bad_prices"] for r in rejects)
+
+
+def test_stream_sends_documents_that_land_days_late(spark, sf0001, tmp_path):
+    payloads = tables.quote_payloads(spark, sf0001)
+    cut = payloads.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    landing = str(tmp_path / "landing")
+    for part in (payloads.where(F.col("fetched_at") > cut), payloads.where(F.col("fetched_at") <= cut)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(payloads.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    write_messages(payload_message_stream(stream), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    sent = spark.read.parquet(str(tmp_path / "out")).select("fetch_id", "date").collect()
+    distinct = payloads.dropDuplicates(["fetch_id"])
+    want = pl.bar_messages_from_payloads(pl.parse_payloads(distinct)).select("fetch_id", "date").collect()
+    assert want and sorted(sent) == sorted(want)
