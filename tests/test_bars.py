@@ -16,6 +16,8 @@ from tickgate.plans import bar_jobs
 STATED = {
     "bars_latest_version": (bar_jobs.bars_latest_version, bar_jobs.BARS_LATEST_VERSION_SQL),
     "history_symbol_averages": (bar_jobs.history_symbol_averages, bar_jobs.HISTORY_SYMBOL_AVERAGES_SQL),
+    "bar_version_history": (bar_jobs.bar_version_history, bar_jobs.BAR_VERSION_HISTORY_SQL),
+    "return_correlations": (bar_jobs.return_correlations, bar_jobs.RETURN_CORRELATIONS_SQL),
     "daily_ohlc": (bar_jobs.daily_ohlc, bar_jobs.DAILY_OHLC_SQL),
     "hourly_ohlc": (bar_jobs.hourly_ohlc, bar_jobs.HOURLY_OHLC_SQL),
     "latest_close": (bar_jobs.latest_close, bar_jobs.LATEST_CLOSE_SQL),
@@ -205,3 +207,32 @@ def test_price_spike_alerts(spark):
     versions = spark.createDataFrame(rows, "symbol string, date string, close float").withColumn("bar_time", br.bar_time("date"))
     got = [(str(r["bar_time"]), r["direction"]) for r in br.price_spike_alerts(versions).orderBy("bar_time").collect()]
     assert got == [("2026-01-05 09:35:00", "up"), ("2026-01-05 09:40:00", "down")]
+
+
+def test_versions_start_where_prices_change(spark):
+    day = "2026-02-03 10:00:00"
+    loads = [(1, 5.0), (2, 5.0), (3, None), (4, None), (5, 5.0), (5, 5.0)]
+    rows = [(f"id{at}", "ABC", day, 1.0, float("nan"), 1.0, close, at) for at, close in loads]
+    loaded = spark.createDataFrame(rows, "id string, symbol string, date string, open float, high float, low float, close float, at int")
+    history = br.version_history(loaded.withColumn("loaded_at", F.timestamp_seconds("at"))).orderBy("version")
+    spans = history.select("version", F.unix_seconds("known_from"), F.unix_seconds("known_to"), "close").collect()
+    assert [tuple(row) for row in spans] == [(1, 1, 3, 5.0), (2, 3, 5, None), (3, 5, None, 5.0)]
+
+
+def test_equal_returns_have_no_correlation(spark):
+    returns = spark.sql(
+        """SELECT symbol, date_add(DATE'2026-02-02', d) AS day, date_add(DATE'2026-02-01', d) AS prev_day, CAST(ret AS DOUBLE) AS ret
+        FROM VALUES ('A', 0, 0.1), ('A', 1, 0.2), ('B', 0, 0.3), ('B', 1, 0.1), ('C', 0, 0.5), ('C', 1, 0.5), ('D', 0, 0.5) t(symbol, d, ret)"""
+    )
+    found = {(r["symbol_a"], r["symbol_b"]): r["correlation"] for r in br.return_correlations(returns).collect()}
+    assert set(found) == {("A", "B"), ("A", "C"), ("B", "C")}
+    assert math.isclose(found["A", "B"], -1.0) and found["A", "C"] is None and found["B", "C"] is None
+
+
+def test_star_schema_holds_each_bar_once(spark, odd, scratch_dir):
+    facts = bar_jobs.star_schema_load(spark, odd, scratch_dir)
+    rows = facts.select("symbol", F.concat_ws(" ", F.col("day").cast("string"), "time_of_day").alias("at"), "close")
+    versions = bar_jobs.latest_versions(spark, odd)
+    assert rows_of(rows) == rows_of(versions.select("symbol", F.date_format("bar_time", "yyyy-MM-dd HH:mm:ss").alias("at"), "close"))
+    analytics = spark.read.parquet(f"{scratch_dir}/fact_stock_analytics")
+    assert rows_of(analytics) == rows_of(bar_jobs.history_symbol_averages(spark, odd))

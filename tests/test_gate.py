@@ -173,3 +173,23 @@ def test_single_pass_judgement_equals_shared_scan(spark, request, which):
     two = gate.batch_judgement(msg.drop_unkeyed(records), allow, gate.received_counts(records))
     cols = sorted(one.columns)
     assert sorted(map(tuple, one.select(cols).collect())) == sorted(map(tuple, two.select(cols).collect()))
+
+
+def test_recovered_bars_are_appended_once(spark, sf0001, scratch_dir):
+    gate_jobs.gated_backfill_load(spark, sf0001, scratch_dir)
+    accepted = f"{scratch_dir}/accepted_bars"
+    before = spark.read.parquet(accepted).count()
+    recovered = gate_jobs.blocked_bar_recovery(spark, sf0001, accepted).count()
+    assert recovered > 0
+    assert spark.read.parquet(accepted).count() == before + recovered
+    assert gate_jobs.blocked_bar_recovery(spark, sf0001, accepted).count() == 0
+
+
+def test_snapshot_as_of_is_the_version_valid_then(spark, sf0001):
+    history = gate_jobs.snapshot_history(spark, sf0001).collect()
+    as_of = sorted({row["valid_from_batch"] for row in history})[1] + 1
+    valid = [r for r in history if r["valid_from_batch"] <= as_of and (r["valid_to_batch"] is None or as_of < r["valid_to_batch"])]
+    shown = gate_jobs.snapshot_as_of(spark, sf0001, as_of).collect()
+    assert sorted((r["symbol"], r["from_batch"], r["avg_close"]) for r in shown) == sorted(
+        (r["symbol"], r["valid_from_batch"], r["avg_close"]) for r in valid
+    )

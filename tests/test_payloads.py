@@ -137,3 +137,16 @@ def test_stream_sends_documents_that_land_days_late(spark, sf0001, tmp_path):
     distinct = payloads.dropDuplicates(["fetch_id"])
     want = pl.bar_messages_from_payloads(pl.parse_payloads(distinct)).select("fetch_id", "date").collect()
     assert want and sorted(sent) == sorted(want)
+
+
+def test_volume_and_close_of_a_bar_come_from_its_latest_fetch(spark):
+    # Made-up documents: two fetches overlap in one bar, and one volume is not a number.
+    def document(entries):
+        return json.dumps({"Meta Data": {"a": "x", "b": "ABC"}, "Time Series (5min)": entries})
+
+    first = document({"2026-02-03 10:00:00": {"4. close": "1.5", "5. volume": "10"}, "2026-02-03 10:05:00": {"5. volume": "7"}})
+    second = document({"2026-02-03 10:00:00": {"5. volume": "30"}, "2026-02-03 10:10:00": {"4. close": "2", "5. volume": "n/a"}})
+    parsed = pl.parse_payloads(payloads(spark, [first, second, None]).unionAll(payloads(spark, [first])))
+    assert [(r["symbol"], str(r["day"]), r["bars"], r["volume"]) for r in pl.daily_volume(parsed).collect()] == [("ABC", "2026-02-03", 2, 37)]
+    closes = {r["bar_time"].minute: r["quote_close"] for r in pl.latest_quote_closes(parsed).collect()}
+    assert closes == {0: None, 5: None, 10: 2.0}

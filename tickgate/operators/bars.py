@@ -402,3 +402,73 @@ def ewma_close(versions: DataFrame) -> DataFrame:
         F.col("close").cast("float").alias("close"),
         F.when(started, F.col("local") + weight * F.col("seed")).alias("ewma"),
     )
+
+
+def version_history(loaded: DataFrame) -> DataFrame:
+    """Every version of each bar's prices with the span of load times in which it was the newest.
+
+    Of rows loaded at the same instant the one with the greatest id counts. A
+    replay with unchanged prices starts no version; a return to earlier prices does.
+    """
+    timed = with_bar_time(loaded).where(F.col("bar_time").isNotNull())
+    loads = timed.groupBy("symbol", "bar_time", "loaded_at").agg(F.max(F.struct("id", *PRICES)).alias("v"))
+    w = Window.partitionBy("symbol", "bar_time").orderBy("loaded_at")
+    same = F.lag(F.lit(True), 1, False).over(w)
+    for price in PRICES:
+        same = same & F.col(f"v.{price}").eqNullSafe(F.lag(f"v.{price}").over(w))
+    return (
+        loads.withColumn("same", same)
+        .where(~F.col("same"))
+        .select(
+            "symbol",
+            "bar_time",
+            F.row_number().over(w).alias("version"),
+            F.col("loaded_at").alias("known_from"),
+            F.lead("loaded_at").over(w).alias("known_to"),
+            *[f"v.{price}" for price in PRICES],
+        )
+        .withColumn("version", F.col("version").cast("long"))
+    )
+
+
+def return_correlations(returns: DataFrame) -> DataFrame:
+    """Pearson correlation of the daily returns of every two symbols with at least two returns over equal periods.
+
+    Symbols meet on the period, so the work is split by day. The coefficient is
+    NULL if either symbol's paired returns are all equal.
+    """
+    finite = returns.where(F.col("ret").isNotNull() & ~F.isnan("ret") & (F.abs("ret") < F.lit(float("inf"))))
+    sides = [finite.select("day", "prev_day", F.col("symbol").alias(f"symbol_{s}"), F.col("ret").alias(s)) for s in "ab"]
+    spread = F.when((F.min("a") < F.max("a")) & (F.min("b") < F.max("b")), F.stddev_pop("a") * F.stddev_pop("b"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("correlation")))
+    return (
+        sides[0]
+        .join(sides[1], ["day", "prev_day"])
+        .where("symbol_a < symbol_b")
+        .groupBy("symbol_a", "symbol_b")
+        .agg(F.count(F.lit(1)).alias("n"), F.try_divide(F.covar_pop("a", "b"), spread).alias("correlation"))
+        .where("n >= 2")
+        .withColumn("correlation", F.when(F.col("correlation").isNotNull(), bounded))
+    )
+
+
+def reconciled_with_quotes(versions: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Bars found in the accepted history, in the quote documents or in both, with their closes.
+
+    ``quotes`` has symbol, bar_time and quote_close, one row per bar.
+    """
+    history = versions.select("symbol", "bar_time", F.col("close").alias("history_close"), F.lit(True).alias("in_history"))
+    both = quotes.withColumn("in_quotes", F.lit(True)).join(history, ["symbol", "bar_time"], "full_outer")
+    status = (
+        F.when(F.col("in_history").isNull(), F.lit("quotes_only"))
+        .when(F.col("in_quotes").isNull(), F.lit("history_only"))
+        .otherwise(F.lit("both"))
+    )
+    return both.select(
+        "symbol",
+        "bar_time",
+        status.alias("status"),
+        "quote_close",
+        "history_close",
+        (F.col("history_close").cast("double") - F.col("quote_close")).alias("close_diff"),
+    )

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickgate.functions.columns import non_empty_array, rounded_averages
+from tickgate.functions.columns import bar_time, non_empty_array, rounded_averages
 from tickgate.functions.sequence import next_in_order
 from tickgate.operators.checks import (
     BAR_CHECK_NAMES,
@@ -28,6 +28,7 @@ from tickgate.operators.checks import (
     with_allow_flag,
     with_violation_flags,
 )
+from tickgate.schemas import PRICES
 
 LOADED, BLOCKED, SKIPPED = "loaded", "blocked", "skipped"
 BATCH = ("landing_batch",)
@@ -216,3 +217,20 @@ def snapshot_versions(averages: DataFrame, judgement: DataFrame) -> DataFrame:
 def summary_report(averages: DataFrame) -> DataFrame:
     """The three averages-table checks for every batch with kept bars, over that batch's averages."""
     return summary_report_of(averages, ["landing_batch"])
+
+
+def recoverable_bars(quarantined: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Good bars of blocked batches that the accepted table lacks, one per symbol and bar time.
+
+    The record of the highest landing batch counts, then the latest to arrive.
+    """
+    good = quarantined.where(F.size("own_violations") == 0).withColumn("bar_time", bar_time("date"))
+    known = accepted.select("symbol", bar_time("date").alias("bar_time")).distinct()
+    order = ("landing_batch", "arrived_at", "topic_part", "msg_offset")
+    return (
+        good.where(F.col("bar_time").isNotNull())
+        .join(known, ["symbol", "bar_time"], "left_anti")
+        .groupBy("symbol", "bar_time")
+        .agg(F.max(F.struct(*order, "id", "date", *PRICES)).alias("bar"), F.count(F.lit(1)).alias("candidates"))
+        .select("symbol", "bar_time", "bar.*", "candidates")
+    )

@@ -7,6 +7,8 @@ tables registered as views under their names; the test suite compares them.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +16,15 @@ from tickgate.functions.columns import bar_time, content_id
 from tickgate.operators import bars as br
 from tickgate.operators import messages as msg
 from tickgate.operators import monitoring as mon
+from tickgate.operators import payloads as pl
+from tickgate.operators import star_schema as star
 from tickgate.plans import gate_jobs
 from tickgate.schemas import PRICES
 from tickgate.session import new_run_dir
 from tickgate.sources import sinks, tables
 
-# Shared DuckDB definition of the latest version of every accepted bar.
-LATEST_VERSION_CTE = """
-latest AS (
-  SELECT symbol, bar_time, id, open, high, low, close, loaded_at FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY symbol, bar_time ORDER BY loaded_at DESC, id DESC NULLS LAST) AS rn
-    FROM (
+# Accepted bars whose date parses, with their bar time, in DuckDB.
+TIMED_BARS_SQL = """SELECT * FROM (
       SELECT *, try_strptime(
           CASE WHEN substr(date, 11, 1) = 'T'
                THEN substr(date, 1, 10) || ' ' || substr(date, 12, 8)
@@ -35,7 +34,15 @@ latest AS (
       AND regexp_full_match(CASE WHEN substr(date, 11, 1) = 'T'
                THEN substr(date, 1, 10) || ' ' || substr(date, 12, 8)
                ELSE substr(date, 1, 19) END,
-          '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')) r
+          '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')"""
+
+# The latest version of every accepted bar.
+LATEST_VERSION_CTE = f"""
+latest AS (
+  SELECT symbol, bar_time, id, open, high, low, close, loaded_at FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY symbol, bar_time ORDER BY loaded_at DESC, id DESC NULLS LAST) AS rn
+    FROM ({TIMED_BARS_SQL})) r
   WHERE rn = 1)
 """
 
@@ -345,3 +352,53 @@ SELECT symbol, bars,
        CASE WHEN isnan(l) OR isinf(l) THEN l ELSE CAST(round(CAST(CAST(l AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS avg_low,
        CASE WHEN isnan(c) OR isinf(c) THEN c ELSE CAST(round(CAST(CAST(c AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS avg_close
 FROM m"""
+
+
+def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return br.version_history(tables.loaded_bars(spark, root))
+
+
+BAR_VERSION_HISTORY_SQL = f"""WITH loads AS (
+  SELECT * FROM ({TIMED_BARS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY symbol, bar_time, loaded_at ORDER BY id DESC NULLS LAST) = 1),
+compared AS (
+  SELECT *, row_number() OVER w = 1 OR (open, high, low, close) IS DISTINCT FROM
+         (lag(open) OVER w, lag(high) OVER w, lag(low) OVER w, lag(close) OVER w) AS starts
+  FROM loads WINDOW w AS (PARTITION BY symbol, bar_time ORDER BY loaded_at))
+SELECT symbol, bar_time, row_number() OVER w AS version, loaded_at AS known_from, lead(loaded_at) OVER w AS known_to,
+       open, high, low, close
+FROM compared WHERE starts WINDOW w AS (PARTITION BY symbol, bar_time ORDER BY loaded_at)"""
+
+
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return br.return_correlations(daily_close_returns(spark, root))
+
+
+RETURN_CORRELATIONS_SQL = f"""WITH r AS (SELECT * FROM ({DAILY_CLOSE_RETURNS_SQL}) WHERE isfinite(ret))
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n,
+       CASE WHEN min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret) THEN corr(a.ret, b.ret) END AS correlation
+FROM r a JOIN r b ON a.day = b.day AND a.prev_day = b.prev_day AND a.symbol < b.symbol
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+
+def quote_history_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    quotes = pl.latest_quote_closes(pl.parse_payloads(tables.quote_payloads(spark, root)))
+    return br.reconciled_with_quotes(latest_versions(spark, root), quotes)
+
+
+def star_schema_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the price and average facts with their dimensions, one folder each, and return the price facts joined to them."""
+    out = out_dir or new_run_dir(spark, "star-schema")
+    versions = latest_versions(spark, root)
+    sinks.write_snapshot(star.price_facts(versions), f"{out}/fact_stock_prices")
+    facts = spark.read.parquet(f"{out}/fact_stock_prices")
+    derived = {
+        "dim_stock": star.stock_dimension(facts, tables.tracked_symbols(spark, root)),
+        "dim_date": star.date_dimension(facts),
+        "dim_time": star.time_dimension(facts),
+        "fact_stock_analytics": br.history_averages(facts),
+    }
+    sinks.run_concurrently([partial(sinks.write_snapshot, table, f"{out}/{name}") for name, table in derived.items()])
+    for name, key in (("dim_stock", "symbol"), ("dim_date", "date_id"), ("dim_time", "time_id")):
+        facts = facts.join(spark.read.parquet(f"{out}/{name}"), key)
+    return facts.select("symbol", "date_id", "time_id", "company", "day", "time_of_day", *PRICES)

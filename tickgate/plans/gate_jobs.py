@@ -17,7 +17,7 @@ from tickgate.operators import gate
 from tickgate.operators import history as hist
 from tickgate.operators import messages as msg
 from tickgate.operators import monitoring as mon
-from tickgate.schemas import ACCEPTED_COLUMNS, BAR_FIELDS, POSITION_COLUMNS
+from tickgate.schemas import ACCEPTED_COLUMNS, BAR_FIELDS, POSITION_COLUMNS, PRICES
 from tickgate.session import new_run_dir
 from tickgate.sources import sinks, tables
 
@@ -129,6 +129,19 @@ def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     return gate.snapshot_versions(averages, judge(spark, root, bars))
 
 
+def snapshot_as_of(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+    """The per-symbol averages as they stood after a landing batch, by default the last that the earlier run committed."""
+    if as_of is None:
+        done = tables.stream_checkpoints(spark, root).where(F.col("committed"))
+        as_of = done.agg(F.max("landing_batch")).first()[0]
+    bars = kept(spark, root).where(F.col("landing_batch") <= F.lit(as_of).cast("long"))
+    latest = gate.latest_loaded_batch(judge(spark, root, bars))
+    shown = gate.symbol_averages(bars.join(F.broadcast(latest), "landing_batch", "left_semi"), ["landing_batch"])
+    return shown.select(
+        "symbol", F.col("landing_batch").alias("from_batch"), "avg_open", "avg_high", "avg_low", "avg_close"
+    )
+
+
 def summary_checks(spark: SparkSession, root: str) -> DataFrame:
     averages = gate.symbol_averages(kept(spark, root), ["landing_batch"])
     return gate.summary_report(averages).select(
@@ -219,6 +232,29 @@ def blocked_batch_quarantine(spark: SparkSession, root: str, out_dir: str | None
     return sinks.read_batches(spark, out).select(*ACCEPTED_COLUMNS, "batch_failed_checks", "own_violations")
 
 
+def blocked_bar_recovery(spark: SparkSession, root: str, accepted_path: str | None = None) -> DataFrame:
+    """Append the good bars of blocked batches that no loaded batch delivered to the accepted-bars table, and return them.
+
+    Without ``accepted_path`` the accepted bars are loaded into a new table
+    first. The recovered bars are written on their own before they are
+    appended, so the append does not read the table that it changes.
+    """
+    out = new_run_dir(spark, "recovery")
+    if accepted_path is None:
+        gated_backfill_load(spark, root, out)
+        accepted_path = f"{out}/accepted_bars"
+    bars = kept(spark, root, with_arrival=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantined = gate.quarantined_bars(bars, judge(spark, root, bars), allowed_symbols(spark, root))
+        lost = gate.recoverable_bars(quarantined, sinks.read_batches(spark, accepted_path))
+        lost.write.parquet(f"{out}/recovered")
+    finally:
+        bars.unpersist()
+    recovered = spark.read.parquet(f"{out}/recovered")
+    sinks.append_batches(recovered.select(*ACCEPTED_COLUMNS), accepted_path)
+    return recovered.select("symbol", "bar_time", "landing_batch", "id", *PRICES, "candidates")
+
+
 def unknown_symbols(spark: SparkSession, root: str) -> DataFrame:
     return mon.unknown_symbols(kept(spark, root, with_arrival=True), allowed_symbols(spark, root))
 

@@ -45,3 +45,7 @@ def quote_payload_ingest(spark: SparkSession, root: str, out_dir: str | None = N
     messages.write.mode("overwrite").parquet(f"{out}/messages")
     spark.createDataFrame([counts.get]).write.mode("overwrite").parquet(f"{out}/ingest_counts")
     return spark.read.parquet(f"{out}/messages").select(*MESSAGE_COLUMNS)
+
+
+def daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    return pl.daily_volume(pl.parse_payloads(tables.quote_payloads(spark, root)))

@@ -47,6 +47,7 @@ PAYLOAD_ROW_SCHEMA = T.StructType(
 META_KEY = "Meta Data"
 SERIES_KEY = "Time Series (5min)"
 PAYLOAD_PRICE_KEYS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4. close"}
+PAYLOAD_VOLUME_KEY = "5. volume"
 PAYLOAD_DDL = f"`{META_KEY}` map<string,string>, `{SERIES_KEY}` map<string,map<string,string>>"
 
 # Accepted bars as a parquet table: decoded fields plus stream position.

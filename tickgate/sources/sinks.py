@@ -51,6 +51,11 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
+def append_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("landing_batch",)) -> None:
+    """Add rows to a batch-partitioned table; what its partitions hold stays."""
+    df.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+
 def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
