@@ -236,3 +236,10 @@ def test_star_schema_holds_each_bar_once(spark, odd, scratch_dir):
     assert rows_of(rows) == rows_of(versions.select("symbol", F.date_format("bar_time", "yyyy-MM-dd HH:mm:ss").alias("at"), "close"))
     analytics = spark.read.parquet(f"{scratch_dir}/fact_stock_analytics")
     assert rows_of(analytics) == rows_of(bar_jobs.history_symbol_averages(spark, odd))
+
+
+def test_reconciliation_names_the_side_that_lacks_a_bar(spark):
+    history = spark.sql("SELECT symbol, make_timestamp_ntz(2026, 2, 3, 10, m, 0) AS bar_time, CAST(c AS FLOAT) AS close FROM VALUES ('A', 0, 1.5), ('A', 5, 2.0) t(symbol, m, c)")
+    quotes = spark.sql("SELECT symbol, make_timestamp_ntz(2026, 2, 3, 10, m, 0) AS bar_time, CAST(c AS DOUBLE) AS quote_close FROM VALUES ('A', 0, 1.25), ('a', 5, NULL) t(symbol, m, c)")
+    rows = {(r["symbol"], r["bar_time"].minute): (r["status"], r["close_diff"]) for r in br.reconciled_with_quotes(history, quotes).collect()}
+    assert rows == {("A", 0): ("both", 0.25), ("A", 5): ("history_only", None), ("a", 5): ("quotes_only", None)}
