@@ -1,18 +1,20 @@
 """Log-probabilities of texts under a weighted backoff automaton of word n-grams.
 
-Every frequent word is a state. A state has an arc for each word that often
-follows it, with a discounted probability, and a failure arc to the root, whose
-weight hands what the discounts left over to the words without an arc. A text
-is read from left to right: each word takes its arc, or the failure arc and
+Every word is a state. A state has an arc for each word that follows it in the
+training texts, with a discounted probability, and a failure arc to the root,
+whose weight hands what the discounts left over to the words without an arc. A
+text is read from left to right: each word takes its arc, or the failure arc and
 then the root's arc, and leads to its own state. All words of a batch take
 their steps at once, as a word's state depends on no earlier step.
 
-Word counts cover all training texts. Workers hold the arcs and the frequent
-words, whose numbers are bounded; counts of all other words are joined.
+Workers hold the most frequent words and arcs, whose numbers are bounded. All
+other words and arcs stay in tables that are joined with what the texts need,
+so the bounds change how a score is found, never the score.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +25,15 @@ from pyspark.sql import functions as F
 from tickgate.llm.storage import saved
 from tickgate.llm.words import Words, in_chunks, read_words
 
-# Words and arcs that workers hold at most; both are the most frequent ones of the whole corpus.
+# Words and arcs that workers hold at most; the others are joined.
 STATES = 1 << 18
 ARCS = 1 << 18
 DISCOUNT = 0.75
 END = np.uint64(0x5EED0F7E87E4D0FF)
 # Distinct values that a task counts before it hands them on.
 HELD = 1_000_000
+# Bytes of text whose word pairs are counted at once.
+PAIR_BYTES = 16_000_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -83,48 +87,73 @@ def _numbers(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(known[where] == values, where, -1) if len(known) else np.full(len(values), -1)
 
 
-def _count_pairs(known: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _Counter()
-        for batch in in_chunks(batches):
-            values, bounds = _with_ends(read_words(batch.column("text")))
-            states = _numbers(known, values)
-            follows = (states[1:] >= 0) & (states[:-1] >= 0)
-            follows[bounds[1:-1] - 1] = False
-            yield from counter.add((states[:-1] << 32 | states[1:])[follows])
-        yield from counter.rest()
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One value for each word and the word before it; as words are hashes, two pairs hardly ever share it."""
+    return before ^ (words << 1)
 
-    return run
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_chunks(batches, limit=PAIR_BYTES):
+        values, bounds = _with_ends(read_words(batch.column("text")))
+        follows = np.ones(len(values), bool)
+        follows[bounds[:-1]] = False
+        targets = np.flatnonzero(follows)
+        _, first, seen = np.unique(_pair_keys(values[targets - 1], values[targets]), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(values[targets[first] - 1]), pa.array(values[targets[first]]), pa.array(seen)], ["source", "target", "seen"]
+        )
 
 
-def _most_frequent(counts: DataFrame, size: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most `size` values with their counts, sorted by value: all from some power of two on, seen `least` times or more."""
+def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """At most `size` rows with the highest counts: all that were seen as often as some power of two."""
     power = F.floor(F.log2("seen")).cast("int")
     by_power = {row[0]: row[1] for row in counts.groupBy(power).count().collect()}
     lowest, held = max(by_power, default=0) + 1, 0
     while lowest > 0 and held + by_power.get(lowest - 1, 0) <= size:
         lowest -= 1
         held += by_power.get(lowest, 0)
-    top = counts.where(F.col("seen") >= max(least, 1 << lowest)).select("value", "seen").toPandas().sort_values("value")
-    return top["value"].to_numpy(np.int64), top["seen"].to_numpy(np.int64)
+    return counts.where(F.col("seen") >= 1 << lowest)
+
+
+def _with_word(pairs: DataFrame, side: str, words: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Pairs with the columns of their word on one side; frequent words, which many pairs share, are broadcast."""
+    near, far = (F.broadcast(frequent.withColumnRenamed("value", side)), words.withColumnRenamed("value", side))
+    return pairs.join(near, side).unionByName(pairs.join(near, side, "left_anti").join(far, side))
 
 
 class Automaton:
-    """States with their root probability and failure weight, and the arcs between them, as sorted tables."""
+    """States with their root probability and failure weight, and the arcs between them, as sorted tables.
 
-    def __init__(self, words: np.ndarray, seen: np.ndarray, pairs: np.ndarray, together: np.ndarray, tokens: int, distinct: int):
+    `failure` gives the failure weights where `pairs` are not all arcs of these states.
+    """
+
+    def __init__(
+        self,
+        words: np.ndarray,
+        seen: np.ndarray,
+        pairs: np.ndarray,
+        together: np.ndarray,
+        tokens: int,
+        distinct: int,
+        failure: np.ndarray | None = None,
+    ):
         self.words = words
         self.root = np.log10((seen + 0.5) / (tokens + 0.5 * (distinct + 1)))
         self.arcs = pairs
         source, target = pairs >> 32, pairs & 0xFFFFFFFF
         chances = (together - DISCOUNT) / seen[source] if len(pairs) else np.zeros(0)
         self.weights = np.log10(chances)
-        taken = np.bincount(source, chances, len(words))
-        covered = np.bincount(source, 10 ** self.root[target], len(words))
-        self.failure = np.log10(np.maximum(1 - taken, 1e-12) / np.maximum(1 - covered, 1e-12))
+        if failure is None:
+            taken = np.bincount(source, chances, len(words))
+            covered = np.bincount(source, 10 ** self.root[target], len(words))
+            failure = np.log10(np.maximum(1 - taken, 1e-12) / np.maximum(1 - covered, 1e-12))
+        self.failure = failure
 
     def read(self, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """State of each word (-1: none), its root probability and its probability; words without a state lack the root's share."""
+        """State of each word and the arc to it (-1: none held), its root probability and its probability.
+
+        Words without a state lack the root's share, and the words after them the failure weight.
+        """
         states = _numbers(self.words, values)
         known = states >= 0
         root = np.where(known, self.root[states], 0.0) if len(self.words) else np.zeros(len(values))
@@ -133,37 +162,76 @@ class Automaton:
         arcs = _numbers(self.arcs, np.where(known & (before >= 0), before << 32 | states, -1))
         failure = np.where(before >= 0, self.failure[before], 0.0) if len(self.words) else 0.0
         weights = self.weights[arcs] if len(self.arcs) else 0.0
-        return states, root, np.where(arcs >= 0, weights, failure + root)
+        return np.stack([states, arcs]), root, np.where(arcs >= 0, weights, failure + root)
+
+
+def _lists(values: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """The chosen values of each text."""
+    cuts = np.concatenate([[0], np.cumsum(chosen)])[bounds]
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values[chosen]))
 
 
 def _score(automaton: Automaton):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
             values, bounds = _with_ends(read_words(batch.column("text")))
-            states, root, chance = automaton.read(values, bounds)
-            rare = states < 0
-            cuts = np.concatenate([[0], np.cumsum(rare)])[bounds]
+            (states, arcs), root, chance = automaton.read(values, bounds)
+            open_pairs = arcs < 0
+            open_pairs[bounds[:-1]] = False
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("row"),
                     pa.array(np.diff(bounds)),
                     pa.array(np.add.reduceat(root, bounds[:-1])),
                     pa.array(np.add.reduceat(chance, bounds[:-1])),
-                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values[rare])),
+                    _lists(values, states < 0, bounds),
+                    _lists(_pair_keys(np.append(0, values[:-1]), values), open_pairs, bounds),
                 ],
-                ["doc_id", "n_tokens", "root", "chance", "rare"],
+                ["doc_id", "row", "n_tokens", "root", "chance", "rare", "pairs"],
             )
 
     return run
 
 
+def _word_table(counts: DataFrame, pairs: DataFrame, states: int, total: float) -> DataFrame:
+    """Every word with its count, root probability and failure weight, from all pairs it starts."""
+    root = (F.col("seen") + 0.5) / total
+    chances = counts.select("value", root.alias("chance"))
+    frequent = _most_frequent(counts, states).select("value", root.alias("chance"))
+    followed = (
+        _with_word(pairs.select("source", "target"), "target", chances, frequent)
+        .groupBy(F.col("source").alias("value"))
+        .agg(F.count("*").alias("kinds"), F.sum("chance").alias("covered"))
+    )
+    left_over = DISCOUNT * F.col("kinds") / F.col("seen")
+    failure = F.log10(left_over / F.greatest(1 - F.col("covered"), F.lit(1e-12)))
+    return counts.join(followed, "value", "left").select(
+        "value", "seen", F.log10(root).alias("root"), F.coalesce(failure, F.lit(0.0)).alias("failure")
+    )
+
+
+def _automaton(words: DataFrame, pairs: DataFrame, arcs: int, tokens: int, distinct: int) -> Automaton:
+    """The automaton of the given words and of the most frequent pairs among them."""
+    held = words.select("value", "seen", "failure").toPandas().sort_values("value")
+    known = held["value"].to_numpy(np.int64)
+    top = _most_frequent(pairs, arcs).toPandas()
+    source, target = (_numbers(known, top[side].to_numpy(np.int64)) for side in ("source", "target"))
+    inside = (source >= 0) & (target >= 0)
+    codes, together = (source << 32 | target)[inside], top["seen"].to_numpy(np.int64)[inside]
+    order = np.argsort(codes)
+    seen, failure = held["seen"].to_numpy(np.int64), held["failure"].to_numpy(float)
+    return Automaton(known, seen, codes[order], together[order], tokens, distinct, failure)
+
+
 def score_texts(docs: DataFrame, states: int = STATES, arcs: int = ARCS) -> DataFrame:
     """One row per document with its log10 probability.
 
     Returns doc_id, held_out, n_tokens (words and the end), n_known (tokens seen
     in training), train_tokens, base_score (each token by its smoothed count
     alone) and score (by the automaton). Null texts count as empty: they have
-    the end only.
+    the end only. Workers hold at most `states` words and `arcs` arcs; the scores
+    do not depend on either.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     training = texts.where(~held_out(F.col("doc_id"))).select("text")
@@ -171,29 +239,46 @@ def score_texts(docs: DataFrame, states: int = STATES, arcs: int = ARCS) -> Data
     counts = saved(counted.groupBy("value").agg(F.sum("seen").alias("seen")), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     tokens, distinct = totals["tokens"], totals["distinct"]
-    words, seen = _most_frequent(counts, states, 1)
-    paired = training.mapInArrow(_count_pairs(words), "value long, seen long")
-    pairs = saved(paired.groupBy("value").agg(F.sum("seen").alias("seen")).where("seen > 1"), "pair-counts")
-    automaton = Automaton(words, seen, *_most_frequent(pairs, arcs, 2), tokens, distinct)
-
-    read = texts.mapInArrow(_score(automaton), "doc_id long, n_tokens long, root double, chance double, rare array<long>")
-    read = saved(read.withColumn("row", F.monotonically_increasing_id()), "read-texts")
-    log_count = F.log10((F.coalesce("seen", F.lit(0)) + 0.5) / F.lit(tokens + 0.5 * (distinct + 1)))
+    total = tokens + 0.5 * (distinct + 1)
+    paired = training.mapInArrow(_count_pairs, "source long, target long, seen long")
+    pairs = saved(paired.groupBy("source", "target").agg(F.sum("seen").alias("seen")), "pair-counts")
+    words = saved(_word_table(counts, pairs, states, total), "words")
+    frequent = _most_frequent(words, states)
+    automaton = _automaton(frequent, pairs, arcs, tokens, distinct)
+
+    schema = "doc_id long, row long, n_tokens long, root double, chance double, rare array<long>, pairs array<long>"
+    read = saved(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_score(automaton), schema), "read-texts")
     rare = (
         read.select("row", F.explode("rare").alias("value"))
-        .groupBy("row", "value")
-        .agg(F.count("*").alias("times"))
-        .join(counts, "value", "left")
+        .join(words, "value", "left")
         .groupBy("row")
-        .agg(F.sum(F.col("times") * log_count).alias("rest"), F.sum(F.when(F.col("seen").isNull(), F.col("times"))).alias("unknown"))
+        .agg(
+            F.sum(F.coalesce("root", F.lit(math.log10(0.5 / total)))).alias("rest"),
+            F.sum(F.coalesce("failure", F.lit(0.0))).alias("failures"),
+            F.count_if(F.col("seen").isNull()).alias("unknown"),
+        )
+    )
+    # What an arc adds to the way over the root, which every pair without a held arc has taken so far.
+    sources, targets = (
+        [table.select("value", *columns) for table in (words, frequent)]
+        for columns in ((F.col("seen").alias("times"), "failure"), ("root",))
     )
+    gain = F.log10((F.col("seen") - DISCOUNT) / F.col("times")) - F.col("failure") - F.col("root")
+    key = F.col("source").bitwiseXOR(F.shiftleft("target", 1))  # as in _pair_keys
+    gains = _with_word(_with_word(pairs, "source", *sources), "target", *targets).select(key.alias("pair"), gain.alias("gain"))
+    gained = read.select("row", F.explode("pairs").alias("pair")).join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("gain"))
     rest = F.coalesce("rest", F.lit(0.0))
-    return read.drop("rare").join(rare, "row", "left").select(
-        "doc_id",
-        held_out(F.col("doc_id")).alias("held_out"),
-        "n_tokens",
-        (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("root") + rest).alias("base_score"),
-        (F.col("chance") + rest).alias("score"),
+    return (
+        read.drop("rare", "pairs")
+        .join(rare, "row", "left")
+        .join(gained, "row", "left")
+        .select(
+            "doc_id",
+            held_out(F.col("doc_id")).alias("held_out"),
+            "n_tokens",
+            (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
+            F.lit(tokens).cast("long").alias("train_tokens"),
+            (F.col("root") + rest).alias("base_score"),
+            (F.col("chance") + rest + F.coalesce("failures", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0))).alias("score"),
+        )
     )
