@@ -1,8 +1,9 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
 Documents are counted in cells of source, language and topic. The cells' token
-weights are raked until each marginal has its target share of all tokens, and
-documents are sampled with probabilities in proportion to their cell's weight.
+probabilities are raked until each marginal has its target share of the sample's
+tokens. No probability exceeds 1: a category too small for its target is kept
+whole, and the others of its marginal share what it lacks.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from tickgate.llm.storage import saved
 MARGINS = ("source", "lang", "topic")
 # Target share of a category: its own share of the tokens to this power, so small categories gain.
 POWERS = {"source": 0.85, "lang": 0.85, "topic": 0.9}
+# Share of all tokens that the sample has unless its size is given.
+KEPT = 0.8
 # Sources and languages with a target of their own; all smaller ones share one.
 NAMED = {"source": 1000, "lang": 100}
 OTHER, UNKNOWN = "(other)", "(unknown)"
@@ -33,22 +36,42 @@ def topic_of(text: Column, tokens: Column) -> Column:
     )
 
 
-def rake(tokens: np.ndarray, categories: list[np.ndarray], targets: list[np.ndarray], rounds: int = 500) -> np.ndarray:
+def _reachable(target: np.ndarray, available: np.ndarray, total: float) -> np.ndarray:
+    """Tokens wanted of each category: its share of the total, or all it has if that is less; the others share the rest."""
+    wanted, whole = np.zeros(len(target)), np.zeros(len(target), bool)
+    while True:
+        left = np.where(whole, 0.0, target)
+        rest = max(total - available[whole].sum(), 0.0)
+        wanted = np.where(whole, available, left / max(left.sum(), 1e-300) * rest)
+        short = ~whole & (wanted > available)
+        if not short.any():
+            return wanted
+        whole |= short
+
+
+def rake(
+    tokens: np.ndarray, categories: list[np.ndarray], targets: list[np.ndarray], rounds: int = 500, total: float | None = None
+) -> np.ndarray:
     """Weight of each cell at which every marginal's token shares equal their targets.
 
-    `categories` holds, for each marginal, the category number of each cell. Targets of
-    categories without tokens cannot be met and are shared out among the others.
+    `categories` holds, for each marginal, the category number of each cell. With a
+    `total`, the weights are probabilities of a sample of so many tokens: none exceeds 1.
+    Targets that the tokens of a category cannot meet are shared out among the others.
     """
+    most = np.inf if total is None else 1.0
+    size = tokens.sum() if total is None else total
+    wanted = []
+    for of, target in zip(categories, targets, strict=True):
+        held = np.bincount(of, tokens, len(target))
+        available = held if total is not None else np.where(held > 0, np.inf, 0.0)
+        wanted.append(_reachable(target, available, size))
     weights = np.ones(len(tokens))
-    targets = [np.where(np.bincount(of, tokens, len(target)) > 0, target, 0) for of, target in zip(categories, targets, strict=True)]
     for _ in range(rounds):
-        furthest = 0.0
-        for of, target in zip(categories, targets, strict=True):
-            held = np.bincount(of, weights * tokens, len(target))
-            factor = np.divide(target / target.sum() * held.sum(), held, out=np.ones(len(target)), where=held > 0)
-            weights *= factor[of]
-            furthest = max(furthest, float(np.abs(factor - 1).max(initial=0)))
-        if furthest < 1e-9:
+        before = weights
+        for of, want in zip(categories, wanted, strict=True):
+            held = np.bincount(of, weights * tokens, len(want))
+            weights = np.minimum(weights * np.divide(want, held, out=np.ones(len(want)), where=held > 0)[of], most)
+        if np.abs(weights - before).max(initial=0) < 1e-9:
             break
     return weights
 
@@ -60,13 +83,16 @@ def _flattened(cells: pd.DataFrame, margin: str) -> tuple[np.ndarray, np.ndarray
     return of, shares ** POWERS[margin]
 
 
-def mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 0) -> DataFrame:
+def mixture(
+    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 0, total: float | None = None
+) -> DataFrame:
     """One row per document with the probability of being sampled and the decision.
 
     Returns row_key (a hash of the document), doc_id, source, lang, topic,
     tokens, probability and sampled. `targets` gives shares by marginal and
-    category; a marginal left out has its own shares, flattened. The largest
-    probability is 1, so no document is wanted more than once. Null sources and
+    category; a marginal left out has its own shares, flattened. `total` is the
+    number of tokens the sample should have. Without it, the sample has KEPT of
+    all tokens, or more if no probability would reach 1. Null sources and
     languages form a category of their own; documents without tokens have
     probability 0. Rows repeated whole share one decision.
     """
@@ -98,8 +124,12 @@ def mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
         if targets and margin in targets:
             wanted = np.array([targets[margin].get(name, 0.0) for name in pd.unique(table[margin])])
             parts[place] = (parts[place][0], wanted)
-    weights = rake(table["tokens"].to_numpy(float), [of for of, _ in parts], [target for _, target in parts])
-    table["probability"] = weights / weights.max() if len(weights) else weights
+    held = table["tokens"].to_numpy(float)
+    size = KEPT * held.sum() if total is None else total
+    chances = rake(held, [of for of, _ in parts], [target for _, target in parts], total=size)
+    if total is None and chances.max(initial=0) > 0:
+        chances = chances / chances.max()
+    table["probability"] = chances
     spark = docs.sparkSession
     known = spark.createDataFrame(
         table.drop(columns="tokens").rename(columns=dict(zip(MARGINS, names, strict=True))),
