@@ -13,16 +13,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgate.llm.storage import saved
+from tickgate.llm.storage import broadcast_up_to, saved
 
 MARGINS = ("source", "lang", "topic")
 # Target share of a category: its own share of the tokens to this power, so small categories gain.
 POWERS = {"source": 0.85, "lang": 0.85, "topic": 0.9}
 # Share of all tokens that the sample has unless its size is given.
 KEPT = 0.8
-# Sources and languages with a target of their own; all smaller ones share one.
-NAMED = {"source": 1000, "lang": 100}
-OTHER, UNKNOWN = "(other)", "(unknown)"
+UNKNOWN = "(unknown)"
 
 
 def topic_of(text: Column, tokens: Column) -> Column:
@@ -108,16 +106,7 @@ def mixture(
         ).select("row_key", "doc_id", "source", "lang", topic_of(F.col("text"), F.col("tokens")).alias("topic"), "tokens"),
         "counted-documents",
     )
-    cells = counted
-    for margin, size in NAMED.items():
-        named = counted.groupBy(margin).agg(F.sum("tokens").alias("most")).orderBy(F.desc("most"), margin).limit(size)
-        cells = cells.join(F.broadcast(named.select(margin, F.lit(True).alias("named"))), margin, "left")
-        cells = cells.withColumn(f"{margin}_cell", F.when(F.col("named"), F.col(margin)).otherwise(OTHER)).drop("named")
-    cells = cells.withColumn("topic_cell", F.col("topic"))
-    names = [f"{margin}_cell" for margin in MARGINS]
-    # At most 1001 sources x 101 languages x 5 topics.
-    table = cells.groupBy(*names).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").toPandas()
-    table.columns = [*MARGINS, "tokens"]
+    table = counted.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").toPandas()
     table = table.sort_values(list(MARGINS), ignore_index=True)
     parts = [_flattened(table, margin) for margin in MARGINS]
     for place, margin in enumerate(MARGINS):
@@ -131,13 +120,10 @@ def mixture(
         chances = chances / chances.max()
     table["probability"] = chances
     spark = docs.sparkSession
-    known = spark.createDataFrame(
-        table.drop(columns="tokens").rename(columns=dict(zip(MARGINS, names, strict=True))),
-        ", ".join(f"{name} string" for name in names) + ", probability double",
-    )
+    known = spark.createDataFrame(table.drop(columns="tokens"), ", ".join(f"{name} string" for name in MARGINS) + ", probability double")
     chance = F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     return (
-        cells.join(F.broadcast(known), names, "left")
+        counted.join(broadcast_up_to(known, 1_000_000), list(MARGINS), "left")
         .withColumn("probability", F.when(F.col("tokens") > 0, F.col("probability")).otherwise(0.0))
         .select("row_key", "doc_id", *MARGINS, "tokens", "probability", (chance < F.col("probability")).alias("sampled"))
     )
