@@ -10,12 +10,14 @@ from tickgate.llm import (
     exact_copies,
     language,
     language_model,
+    licenses,
     mixing,
     near_copies,
     quality,
     repeated_passages,
     secrets,
     toxicity,
+    whitening,
 )
 
 
@@ -84,3 +86,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def common_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per repeated passage of 50 words or more: the document, its place there and another document that has it."""
     return repeated_passages.repeated_passages(table(spark, root, "documents"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the licenses that it names or carries, and where it names them."""
+    return licenses.scan_licenses(table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding and component: its place on the component, scaled to unit variance."""
+    return whitening.whiten(table(spark, root, "embeddings"))
