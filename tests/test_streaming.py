@@ -1,4 +1,4 @@
-"""Streams over small landing folders built here: the gated sequence, restart, replay, dedup and late rows."""
+"""Streams over small landing folders built here: verdicts, restarts, late files, dedup, late rows and counts."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tickgate.operators import bars as br
+from tickgate.sources import handover
 from tickgate.sources import landing as sources
 from tickgate.streaming import gated, stateful
 
@@ -30,28 +32,22 @@ def bar(symbol, o, h, lo, c, date=DATE, id_="x"):
 
 
 class Landing:
-    """A landing folder written batch by batch, each batch one file with a later file time."""
+    """A landing table written batch by batch, in any number of files."""
 
-    def __init__(self, root):
+    def __init__(self, spark, root):
+        self.spark = spark
         self.root = root
         self.offset = 0
-        self.clock = time.time() - 10_000
 
-    def land(self, batch, values, name="part-0.parquet"):
+    def land(self, batch, values, files=1, name="part"):
         folder = os.path.join(self.root, f"landing_batch={batch}")
         os.makedirs(folder, exist_ok=True)
         now = datetime.datetime(2024, 3, 9, 15, tzinfo=datetime.timezone.utc)
-        rows = {
-            "topic_part": [0] * len(values),
-            "msg_offset": list(range(self.offset, self.offset + len(values))),
-            "arrived_at": [now] * len(values),
-            "value": values,
-        }
+        rows = [{"topic_part": 0, "msg_offset": self.offset + i, "arrived_at": now, "value": value} for i, value in enumerate(values)]
         self.offset += len(values)
-        path = os.path.join(folder, name)
-        pq.write_table(pa.table(rows, schema=SCHEMA), path)
-        self.clock += 10
-        os.utime(path, (self.clock, self.clock))
+        for part in range(files):
+            pq.write_table(pa.Table.from_pylist(rows[part::files], schema=SCHEMA), os.path.join(folder, f"{name}-{part}.parquet"))
+        handover.complete(self.spark, self.root, [batch])
 
 
 @pytest.fixture()
@@ -59,153 +55,159 @@ def allow(spark):
     return spark.createDataFrame([("TSLA",), ("MSFT",), ("GOOGL",)], "symbol string")
 
 
-def run(spark, landing_root, allow, paths):
-    gated.run_gated_stream(spark, sources.landed_messages(spark, landing_root), allow, paths, landing=landing_root)
+@pytest.fixture()
+def landing(spark, scratch_dir):
+    return Landing(spark, os.path.join(scratch_dir, "landing"))
+
+
+@pytest.fixture()
+def paths(scratch_dir):
+    return gated.GatedPaths(os.path.join(scratch_dir, "out"))
+
+
+def loaded_batches(spark, paths):
+    return {tuple(r) for r in gated.accepted_bars(spark, paths).groupBy("landing_batch").count().collect()}
 
 
 def snapshot_symbols(spark, paths):
-    return sorted(r["symbol"] for r in spark.read.parquet(paths.snapshot).collect())
+    return sorted(r["symbol"] for r in gated.snapshot(spark, paths).collect())
+
+
+def outcomes(spark, paths):
+    return {r["landing_batch"]: r["outcome"] for r in gated.batch_monitor(spark, paths).collect()}
 
 
-def test_gated_sequence_restart_and_replay(spark, allow, scratch_dir):
-    landing = Landing(os.path.join(scratch_dir, "landing"))
-    paths = gated.GatedPaths(os.path.join(scratch_dir, "out"))
-    good = [bar(symbol, 20.0, 20.5, 19.0, 20.25) for symbol in ("GOOGL", "MSFT", "TSLA")]
-    landing.land(0, good)
+def test_gated_sequence_restart_and_replay(spark, allow, landing, paths):
+    landing.land(0, [bar(symbol, 20.0, 20.5, 19.0, 20.25) for symbol in ("GOOGL", "MSFT", "TSLA")])
     landing.land(1, [bar("GOOGL", 20.0, 20.5, 0.0, 20.25), bar("TSLA", 20.0, 20.5, 19.0, 20.25)])
     case2 = [bar("MSFT", 30.0, 31.0, 29.5, 30.5), bar(None, 30.0, 31.0, 29.5, 30.5)]
     landing.land(2, case2)
     # A batch of made-up junk: a truncated message, plain text and a JSON array.
     landing.land(3, ['{"symbol": "TSLA", "open"', "ping", "[]"])
     landing.land(4, [])
-    run(spark, landing.root, allow, paths)
-    accepted = spark.read.parquet(paths.accepted)
-    assert accepted.count() == 4
-    assert sorted(r["landing_batch"] for r in accepted.select("landing_batch").distinct().collect()) == [0, 2]
+    gated.run_gated_stream(spark, landing.root, allow, paths)
+    assert loaded_batches(spark, paths) == {(0, 3), (2, 1)}
     assert snapshot_symbols(spark, paths) == ["MSFT"]
-    monitor = {r["landing_batch"]: (r["received"], r["kept"], r["dropped"], r["loaded"], r["blocked"], r["outcome"]) for r in spark.read.parquet(paths.monitor).collect()}
+    columns = ("received", "kept", "dropped", "loaded", "blocked", "outcome")
+    monitor = {r["landing_batch"]: tuple(r[c] for c in columns) for r in gated.batch_monitor(spark, paths).collect()}
     assert monitor == {
         0: (3, 3, 0, 3, 0, "loaded"),
         1: (2, 2, 0, 0, 2, "blocked"),
         2: (2, 1, 1, 1, 0, "loaded"),
         3: (3, 0, 3, 0, 0, "skipped"),
     }
-    history = spark.read.parquet(paths.history)
+    history = gated.quality_history(spark, paths)
     assert sorted(r["landing_batch"] for r in history.select("landing_batch").distinct().collect()) == [0, 1, 2]
     assert history.count() == 30
 
     # Restart with nothing new: nothing is read again.
-    run(spark, landing.root, allow, paths)
-    assert spark.read.parquet(paths.accepted).count() == 4
+    gated.run_gated_stream(spark, landing.root, allow, paths)
+    assert loaded_batches(spark, paths) == {(0, 3), (2, 1)}
 
     # Deliver batch 2 again (as after a crash between write and commit): no duplicates anywhere.
     landing.offset = 5
-    landing.land(2, case2, name="part-1-replay.parquet")
+    landing.land(2, case2, name="replay")
     os.remove(os.path.join(landing.root, "landing_batch=2", "part-0.parquet"))
-    run(spark, landing.root, allow, paths)
-    assert spark.read.parquet(paths.accepted).count() == 4
+    handover.complete(spark, landing.root, [2])
+    gated.run_gated_stream(spark, landing.root, allow, paths, batches_per_trigger=None)
+    assert loaded_batches(spark, paths) == {(0, 3), (2, 1)}
     assert snapshot_symbols(spark, paths) == ["MSFT"]
-    assert spark.read.parquet(paths.history).count() == 30
+    assert gated.quality_history(spark, paths).count() == 30
+
+
+@pytest.mark.parametrize("files", [2, 10])
+def test_late_files_change_only_their_batch(spark, allow, landing, paths, files):
+    landing.land(0, [bar("TSLA", 5.0, 6.0 + part, 4.0, 5.0) for part in range(10)], files)
+    landing.land(1, [bar("MSFT", 5.0, 6.0, 4.0, 5.0)] * 10, files)
+    landing.land(2, [bar("GOOGL", 5.0, 6.0, 4.0, 5.0)] * 10, files)
+    gated.run_gated_stream(spark, landing.root, allow, paths, quarantine=True)
+    assert loaded_batches(spark, paths) == {(0, 10), (1, 10), (2, 10)}
+    assert gated.quarantined_bars(spark, paths).count() == 0
+
+    # After the end of the first run, a good file and one with a symbol that is not allowed.
+    landing.land(0, [bar("MSFT", 5.0, 6.0, 4.0, 5.0)], name="late")
+    landing.land(1, [bar("NOPE", 5.0, 6.0, 4.0, 5.0)], name="late")
+    gated.run_gated_stream(spark, landing.root, allow, paths, quarantine=True)
+    assert outcomes(spark, paths) == {0: "loaded", 1: "blocked", 2: "loaded"}
+    assert loaded_batches(spark, paths) == {(0, 11), (2, 10)}
+    assert {tuple(r) for r in gated.quarantined_bars(spark, paths).groupBy("landing_batch").count().collect()} == {(1, 11)}
+    assert snapshot_symbols(spark, paths) == ["GOOGL"]
 
+    # The newest batch turns bad: the averages of the one before it are current again.
+    landing.land(2, [bar("GOOGL", -5.0, 6.0, 4.0, 5.0)], name="late")
+    gated.run_gated_stream(spark, landing.root, allow, paths, quarantine=True)
+    assert loaded_batches(spark, paths) == {(0, 11)}
+    assert snapshot_symbols(spark, paths) == ["MSFT", "TSLA"]
 
-def test_resume_skips_done_batches(spark, allow, scratch_dir):
-    landing = Landing(os.path.join(scratch_dir, "landing"))
-    for b in range(5):
-        landing.land(b, [bar("TSLA", 1.0 + b, 2.0 + b, 0.5, 1.5)])
-    done = spark.createDataFrame([(0,), (1,), (3,)], "landing_batch long")
-    batches = spark.createDataFrame([(b,) for b in range(5)], "landing_batch long")
-    paths = gated.GatedPaths(os.path.join(scratch_dir, "out"))
-    pending = gated.pending_messages(sources.landed_messages(spark, landing.root), batches, done)
-    gated.run_gated_stream(spark, pending, allow, paths, ("accepted", "commits"))
-    got = sorted(r["landing_batch"] for r in spark.read.parquet(paths.accepted).collect())
-    assert got == [2, 4]
-    commits = sorted(r["landing_batch"] for r in spark.read.parquet(paths.commits).collect())
-    assert commits == [2, 4]
 
+def test_stream_takes_batches_that_land_while_it_runs(spark, allow, landing, paths):
+    def wait_for(batches):
+        give_up = time.time() + 120
+        while loaded_batches(spark, paths) != batches and time.time() < give_up:
+            time.sleep(0.5)
+        assert loaded_batches(spark, paths) == batches
 
-def brute_dedup(batches):
-    """The watermark rule in plain Python: per batch, greatest earlier bar time minus two hours."""
-    seen_max, first, late = None, {}, []
-    for b, rows in batches:
-        mark = None if seen_max is None else seen_max - datetime.timedelta(hours=2)
-        for r in sorted(rows, key=lambda r: (r["arrived_at"], r["msg_offset"])):
-            t = r["bar_time"]
-            if mark is not None and t < mark:
-                late.append((r["msg_offset"], mark))
-                continue
-            first.setdefault((r["symbol"], t), (b, r["id"]))
-        top = max(r["bar_time"] for r in rows)
-        seen_max = top if seen_max is None else max(seen_max, top)
-    return first, late
+    def start():
+        records = handover.completed_batches(spark, landing.root)
+        return gated.start_gated_stream(records, allow, paths, landing.root, trigger={"processingTime": "200 milliseconds"})
 
+    landing.land(0, [bar("TSLA", 1.0, 2.0, 0.5, 1.5)])
+    query = start()
+    wait_for({(0, 1)})
+    landing.land(1, [bar("MSFT", 1.0, 2.0, 0.5, 1.5)] * 2, files=2)
+    wait_for({(0, 1), (1, 2)})
+    query.stop()
+    landing.land(2, [bar("GOOGL", 1.0, 2.0, 0.5, 1.5)])
+    query = start()
+    wait_for({(0, 1), (1, 2), (2, 1)})
+    query.stop()
 
-def test_dedup_and_late_rows_follow_the_watermark(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "accepted")
-    os.makedirs(root)
-    base = datetime.datetime(2026, 1, 5, 9, 30)
-    plan = [
-        [("A", 0, "a0"), ("A", 0, "a0-copy"), ("B", 5, "b5")],
-        [("A", 240, "a240"), ("A", 0, "a0-late-resend")],
-        [("A", 120, "a120-at-mark"), ("A", 115, "a115-late"), ("B", 5, "b5-late")],
-        [("B", 300, "b300"), ("A", 240, "a240-again"), ("C", 200, "c200-late")],
-    ]
-    batches, offset, clock = [], 0, time.time() - 1000
-    for b, rows in enumerate(plan):
-        recs = []
-        for sym, minutes, id_ in rows:
-            t = base + datetime.timedelta(minutes=minutes)
-            recs.append({"symbol": sym, "bar_time": t, "id": id_, "msg_offset": offset, "arrived_at": offset})
-            offset += 1
-        batches.append((b, recs))
-        folder = os.path.join(root, f"landing_batch={b}")
-        os.makedirs(folder)
-        table = pa.table(
-            {
-                "topic_part": pa.array([0] * len(recs), pa.int32()),
-                "msg_offset": pa.array([r["msg_offset"] for r in recs], pa.int64()),
-                "arrived_at": pa.array(
-                    [datetime.datetime(2026, 1, 6, tzinfo=datetime.timezone.utc) + datetime.timedelta(seconds=r["arrived_at"]) for r in recs],
-                    pa.timestamp("us", tz="UTC"),
-                ),
-                "id": [r["id"] for r in recs],
-                "symbol": [r["symbol"] for r in recs],
-                "date": [r["bar_time"].strftime("%Y-%m-%d %H:%M:%S") for r in recs],
-                **{p: pa.array([1.0] * len(recs), pa.float32()) for p in ("open", "high", "low", "close")},
-            }
-        )
-        path = os.path.join(folder, "part-0.parquet")
-        pq.write_table(table, path)
-        clock += 10
-        os.utime(path, (clock, clock))
-    want_first, want_late = brute_dedup(batches)
-
-    out = os.path.join(scratch_dir, "deduped")
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    stateful.run_dedup(sources.accepted_bars(spark, root), out, os.path.join(scratch_dir, "ck1"), state_partitions=3)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    assert sorted(os.listdir(os.path.join(scratch_dir, "ck1", "state", "0"))) == ["0", "1", "2", "_metadata"]
-    got = {(r["symbol"], r["bar_time"]): (r["landing_batch"], r["id"]) for r in spark.read.parquet(out).collect()}
-    assert got == want_first
-
-    late_sink = stateful.LateRowSink(os.path.join(scratch_dir, "late"), os.path.join(scratch_dir, "marks"))
-    stateful.run_to_end(sources.accepted_bars(spark, root).writeStream.foreachBatch(late_sink), os.path.join(scratch_dir, "ck2"))
-    late = sorted((r["msg_offset"], r["watermark"]) for r in spark.read.parquet(os.path.join(scratch_dir, "late")).collect())
-    assert late == sorted(want_late)
-
-
-def test_quarantine_sink_keeps_blocked_bars_aside(spark, allow, scratch_dir):
-    landing = Landing(os.path.join(scratch_dir, "landing"))
+
+class RecordedDatabase:
+    """Stands in for a database and keeps what it is given."""
+
+    def __init__(self):
+        self.bars, self.averages = [], None
+
+    def append_missing(self, bars, table, batches):
+        self.bars += [(table, r["landing_batch"], r["symbol"]) for r in bars.collect()]
+
+    def replace(self, averages, table):
+        self.averages = (table, [r["symbol"] for r in averages.collect()])
+
+
+def test_accepted_bars_and_averages_go_to_a_database(spark, allow, landing, paths):
+    landing.land(0, [bar("TSLA", 1.0, 2.0, 0.5, 1.5)])
+    landing.land(1, [bar("NOPE", 1.0, 2.0, 0.5, 1.5)])
+    database = RecordedDatabase()
+    gated.run_gated_stream(spark, landing.root, allow, paths, database=database)
+    assert database.bars == [("stocks", 0, "TSLA")]
+    assert database.averages == ("stock_analytics", ["TSLA"])
+
+
+def test_resume_judges_only_pending_batches(spark, allow, landing, paths):
+    for b in range(6):
+        landing.land(b, [bar("TSLA", 1.0 + b, 2.0 + b, 0.5, 1.5)])
+    # A made-up offsets log of a stopped run: batches 0, 1 and 3 committed, 4 planned but not committed.
+    checkpoints = spark.createDataFrame(
+        [(0, 0, 1, True), (1, 0, 2, True), (3, 0, 4, True), (4, 0, 5, False)],
+        "landing_batch long, topic_part int, end_offset long, committed boolean",
+    )
+    gated.resume_gated_stream(spark, landing.root, checkpoints, allow, paths)
+    assert loaded_batches(spark, paths) == {(2, 1), (4, 1), (5, 1)}
+    assert outcomes(spark, paths) == {2: "loaded", 4: "loaded", 5: "loaded"}
+
+
+def test_quarantine_keeps_blocked_bars_aside(spark, allow, landing, paths):
     landing.land(0, [bar("TSLA", -1.0, 2.0, 0.5, 1.5), bar("MSFT", 1.0, 2.0, 0.5, 1.5)])
     landing.land(1, [bar("MSFT", 1.0, 2.0, 0.5, 1.5)])
-    paths = gated.GatedPaths(os.path.join(scratch_dir, "out"))
-    gated.run_gated_stream(spark, sources.landed_messages(spark, landing.root), allow, paths, ("accepted", "quarantine"))
-    q = {r["symbol"]: (list(r["batch_failed_checks"]), list(r["own_violations"])) for r in spark.read.parquet(paths.quarantine).collect()}
+    gated.run_gated_stream(spark, landing.root, allow, paths, quarantine=True)
+    q = {r["symbol"]: (list(r["batch_failed_checks"]), list(r["own_violations"])) for r in gated.quarantined_bars(spark, paths).collect()}
     assert q == {"TSLA": (["prices_positive"], ["prices_positive"]), "MSFT": (["prices_positive"], [])}
-    assert [r["landing_batch"] for r in spark.read.parquet(paths.accepted).collect()] == [1]
+    assert loaded_batches(spark, paths) == {(1, 1)}
 
 
-def test_results_do_not_depend_on_micro_batch_grouping(spark, allow, scratch_dir):
-    landing = Landing(os.path.join(scratch_dir, "landing"))
+def test_results_do_not_depend_on_micro_batch_grouping(spark, allow, landing, scratch_dir):
     for b in range(6):
         rows = [bar("TSLA", 10.0 + b, 11.0 + b, 9.0 + b, 10.5 + b), bar("MSFT", 20.0, 21.0, 19.0, 20.5)]
         if b == 2:
@@ -213,69 +215,132 @@ def test_results_do_not_depend_on_micro_batch_grouping(spark, allow, scratch_dir
         if b == 4:
             rows = ["ping"]
         landing.land(b, rows)
-    outputs = []
+    results = []
     for per_trigger in (1, None):
         paths = gated.GatedPaths(os.path.join(scratch_dir, f"out-{per_trigger}"))
-        stream = sources.landed_messages(spark, landing.root, files_per_trigger=per_trigger)
-        gated.run_gated_stream(spark, stream, allow, paths, ("accepted", "snapshot", "monitor"))
-        outputs.append(
-            (
-                sorted(tuple(r) for r in spark.read.parquet(paths.accepted).drop("arrived_at").collect()),
-                sorted(tuple(r) for r in spark.read.parquet(paths.snapshot).collect()),
-                sorted(tuple(r) for r in spark.read.parquet(paths.monitor).collect()),
-            )
-        )
-    assert outputs[0] == outputs[1]
-    assert [r[0] for r in outputs[0][1]] == ["MSFT", "TSLA"]
-
-
-def test_live_stream_without_landing_batches_uses_micro_batches(spark, allow, scratch_dir):
+        gated.run_gated_stream(spark, landing.root, allow, paths, per_trigger)
+        tables = (gated.accepted_bars(spark, paths), gated.snapshot(spark, paths), gated.batch_monitor(spark, paths))
+        results.append([sorted(tuple(r) for r in table.collect()) for table in tables])
+    assert results[0] == results[1]
+    assert [r[0] for r in results[0][1]] == ["MSFT", "TSLA"]
+
+
+def test_live_stream_without_its_checkpoint_replaces_nothing(spark, allow, scratch_dir):
     root = os.path.join(scratch_dir, "live")
     os.makedirs(root)
     clock = time.time() - 100
     for i, value in enumerate([bar("TSLA", 1.0, 2.0, 0.5, 1.5), bar("AAPL", 1.0, 2.0, 0.5, 1.5), bar("MSFT", 3.0, 4.0, 2.5, 3.5)]):
         path = os.path.join(root, f"part-{i}.parquet")
-        table = pa.table({"topic_part": pa.array([0], pa.int32()), "msg_offset": pa.array([i], pa.int64()),
-                          "arrived_at": pa.array([datetime.datetime(2024, 3, 9, tzinfo=datetime.timezone.utc)], pa.timestamp("us", tz="UTC")),
-                          "value": [value]})
-        pq.write_table(table, path)
+        row = {"topic_part": 0, "msg_offset": i, "arrived_at": datetime.datetime(2024, 3, 9, tzinfo=datetime.timezone.utc), "value": value}
+        pq.write_table(pa.Table.from_pylist([row], schema=SCHEMA), path)
         os.utime(path, (clock + i, clock + i))
     stream = spark.readStream.schema("topic_part int, msg_offset long, arrived_at timestamp, value string").option(
         "maxFilesPerTrigger", 1
     ).parquet(root)
-    paths = gated.GatedPaths(os.path.join(scratch_dir, "out"))
-    gated.run_gated_stream(spark, stream, allow, paths, ("accepted", "snapshot", "monitor"))
-    outcomes = {r["landing_batch"]: r["outcome"] for r in spark.read.parquet(paths.monitor).collect()}
-    assert outcomes == {0: "loaded", 1: "blocked", 2: "loaded"}
-    assert snapshot_symbols(spark, paths) == ["MSFT"]
 
+    class NewCheckpoint(gated.GatedPaths):
+        checkpoint = os.path.join(scratch_dir, "second-checkpoint")
 
-def test_resume_from_landing_judges_only_pending_batches(spark, allow, scratch_dir):
-    landing = Landing(os.path.join(scratch_dir, "landing"))
-    for b in range(6):
-        landing.land(b, [bar("TSLA", 1.0 + b, 2.0 + b, 0.5, 1.5)])
-    # A made-up offsets log of a stopped run: batches 0, 1 and 3 committed, 4 planned but not committed.
-    checkpoints = spark.createDataFrame(
-        [(0, 0, 1, True), (1, 0, 2, True), (3, 0, 4, True), (4, 0, 5, False)],
-        "landing_batch long, topic_part int, end_offset long, committed boolean",
+    first = gated.GatedPaths(os.path.join(scratch_dir, "out"))
+    gated.start_gated_stream(stream, allow, first).awaitTermination()
+    assert outcomes(spark, first) == {0: "loaded", 1: "blocked", 2: "loaded"}
+    assert snapshot_symbols(spark, first) == ["MSFT"]
+    gated.start_gated_stream(stream, allow, NewCheckpoint(first.root)).awaitTermination()
+    assert outcomes(spark, first) == {0: "loaded", 1: "blocked", 2: "loaded", 3: "loaded", 4: "blocked", 5: "loaded"}
+
+
+def brute_dedup(batches):
+    """The watermark rule in plain Python: per batch, greatest earlier bar time minus two hours."""
+    seen_max, first, late = None, {}, []
+    for b, rows in batches:
+        mark = None if seen_max is None else seen_max - datetime.timedelta(hours=2)
+        for r in sorted(rows, key=lambda r: (r["arrived_at"], r["msg_offset"])):
+            t = r["bar_time"]
+            if mark is not None and t < mark:
+                late.append((r["msg_offset"], mark))
+                continue
+            first.setdefault((r["symbol"], t), (b, r["id"]))
+        top = max(r["bar_time"] for r in rows)
+        seen_max = top if seen_max is None else max(seen_max, top)
+    return first, late
+
+
+def land_accepted(spark, root, batch, rows, files):
+    """Write accepted bars of a landing batch in several files and record it as complete."""
+    folder = os.path.join(root, f"landing_batch={batch}")
+    os.makedirs(folder, exist_ok=True)
+    schema = pa.schema(
+        [("topic_part", pa.int32()), ("msg_offset", pa.int64()), ("arrived_at", pa.timestamp("us", tz="UTC"))]
+        + [(name, pa.string()) for name in ("id", "symbol", "date")]
+        + [(name, pa.float32()) for name in ("open", "high", "low", "close")]
     )
-    paths = gated.GatedPaths(os.path.join(scratch_dir, "out"))
-    gated.resume_from_landing(spark, landing.root, checkpoints, allow, paths)
-    assert sorted(r["landing_batch"] for r in spark.read.parquet(paths.accepted).collect()) == [2, 4, 5]
-
-
-def test_batches_of_several_files_are_judged_whole(spark, allow, scratch_dir):
-    landing = Landing(os.path.join(scratch_dir, "landing"))
-    paths = gated.GatedPaths(os.path.join(scratch_dir, "out"))
-    for part in range(10):
-        landing.land(0, [bar("TSLA", 5.0, 6.0 + part, 4.0, 5.0)], name=f"part-{part}.parquet")
-    # One bar of the second batch has a symbol that is not allowed.
-    landing.land(1, [bar("MSFT", 5.0, 6.0, 4.0, 5.0)], name="part-0.parquet")
-    landing.land(1, [bar("NOPE", 5.0, 6.0, 4.0, 5.0)], name="part-1.parquet")
-    landing.land(2, [bar("GOOGL", 5.0, 6.0, 4.0, 5.0)])
-    run(spark, landing.root, allow, paths)
-    monitor = {r["landing_batch"]: (r["received"], r["outcome"]) for r in spark.read.parquet(paths.monitor).collect()}
-    assert monitor == {0: (10, "loaded"), 1: (2, "blocked"), 2: (1, "loaded")}
-    accepted = spark.read.parquet(paths.accepted).groupBy("landing_batch").count().collect()
-    assert {tuple(r) for r in accepted} == {(0, 10), (2, 1)}
-    assert snapshot_symbols(spark, paths) == ["GOOGL"]
+    start = datetime.datetime(2026, 1, 6, tzinfo=datetime.timezone.utc)
+    table = [
+        {
+            "topic_part": 0,
+            "msg_offset": r["msg_offset"],
+            "arrived_at": start + datetime.timedelta(seconds=r["arrived_at"]),
+            "id": r["id"],
+            "symbol": r["symbol"],
+            "date": r["bar_time"].strftime("%Y-%m-%d %H:%M:%S"),
+            **dict.fromkeys(("open", "high", "low", "close"), float(r["msg_offset"])),
+        }
+        for r in rows
+    ]
+    for part in range(files):
+        name = f"part-{rows[0]['msg_offset']}-{part}.parquet"
+        pq.write_table(pa.Table.from_pylist(table[part::files], schema=schema), os.path.join(folder, name))
+    handover.complete(spark, root, [batch])
+
+
+@pytest.mark.parametrize("files, per_trigger", [(1, 1), (2, None), (10, 2)])
+def test_dedup_late_rows_and_hours_follow_the_watermark(spark, scratch_dir, files, per_trigger):
+    root, out = os.path.join(scratch_dir, "accepted"), os.path.join(scratch_dir, "out")
+    base = datetime.datetime(2026, 1, 5, 9, 30)
+    plan = [
+        [("A", 0, "a0"), ("A", 0, "a0-copy"), ("B", 5, "b5")],
+        [("A", 240, "a240"), ("A", 0, "a0-late-resend")],
+        [("A", 120, "a120-at-mark"), ("A", 115, "a115-late"), ("B", 5, "b5-late")],
+        [("B", 300, "b300"), ("A", 240, "a240-again"), ("C", 200, "c200-late")],
+        # Further files of the second batch that land after all others.
+        [("C", 200, "c200-on-time"), ("A", 420, "a420")],
+    ]
+    batches, offset = {}, 0
+    for place, rows in enumerate(plan):
+        records = [
+            {"symbol": sym, "bar_time": base + datetime.timedelta(minutes=minutes), "id": id_, "msg_offset": offset + i, "arrived_at": offset + i}
+            for i, (sym, minutes, id_) in enumerate(rows)
+        ]
+        offset += len(rows)
+        number = 1 if place == 4 else place
+        batches[number] = batches.get(number, []) + records
+        land_accepted(spark, root, number, records, files)
+        if place < 3:
+            continue
+        stateful.run_bar_stream(spark, root, sources.ACCEPTED_SCHEMA, out, per_trigger)
+        want_first, want_late = brute_dedup(sorted(batches.items()))
+        first = stateful.deduplicated_bars(spark, out)
+        assert {(r["symbol"], r["bar_time"]): (r["landing_batch"], r["id"]) for r in first.collect()} == want_first
+        late = sorted((r["msg_offset"], r["watermark"]) for r in stateful.late_bars(spark, out).collect())
+        assert late == sorted(want_late)
+        hours = stateful.hourly_bars(spark, out)
+        want_hours = br.hourly_ohlc(first).select("symbol", "hour_start", "open", "high", "low", "close", "bars")
+        assert sorted(hours.select(want_hours.columns).collect()) == sorted(want_hours.collect())
+
+
+def test_counts_and_latest_bars_cover_all_files_of_a_batch(spark, landing, scratch_dir):
+    dates = [f"2024-03-09 10:{minute:02}:00" for minute in range(10)]
+    landing.land(0, [bar("TSLA", 1.0, 2.0, 0.5, 1.5, date) for date in dates], files=10)
+    landing.land(1, [bar("TSLA", 1.0, 2.0, 0.5, 1.5), bar("MSFT", 1.0, 2.0, 0.5, 1.5), "ping"], files=2)
+    counts = stateful.run_symbol_counts(spark, landing.root, os.path.join(scratch_dir, "counts"))
+    assert sorted(map(tuple, counts.collect())) == [("MSFT", 1, 1), ("TSLA", 11, 1)]
+    landing.land(0, [bar("MSFT", 1.0, 2.0, 0.5, 1.5)], name="late")
+    counts = stateful.run_symbol_counts(spark, landing.root, os.path.join(scratch_dir, "counts"))
+    assert sorted(map(tuple, counts.collect())) == [("MSFT", 2, 1), ("TSLA", 11, 1)]
+
+    accepted = os.path.join(scratch_dir, "accepted")
+    day = datetime.datetime(2026, 1, 5, 10)
+    rows = [{"symbol": "A", "bar_time": day + datetime.timedelta(minutes=5 * (i % 4)), "id": str(i), "msg_offset": i, "arrived_at": i} for i in range(8)]
+    land_accepted(spark, accepted, 0, rows, 4)
+    latest = stateful.run_latest_bars(spark, accepted, sources.ACCEPTED_SCHEMA, os.path.join(scratch_dir, "latest")).collect()
+    assert [(r["symbol"], r["id"]) for r in latest] == [("A", "7")]

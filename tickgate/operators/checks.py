@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def _null(c: str) -> Check:
     return Check(f"{c}_not_null", F.col(c).isNull(), "{n} null values found in '" + c + "'")
 
 
+@cache
 def bar_checks() -> list[Check]:
     """The seven bar checks, in suite order.
 
@@ -58,6 +60,7 @@ def bar_checks() -> list[Check]:
     ]
 
 
+@cache
 def summary_checks_list() -> list[Check]:
     """The three checks of the per-symbol averages table, in suite order."""
     # Names as the averages-table suite registers them; messages follow the bar checks' wording.

@@ -11,8 +11,9 @@ when adaptive execution sees it is small.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgate.functions.columns import bar_time, non_empty_array, rounded_averages
@@ -91,16 +92,18 @@ def judge_records(records: DataFrame, allow: DataFrame, group_cols: Sequence[str
     return _with_outcome(counts.withColumnRenamed("total_rows", "kept"))
 
 
-def _with_outcome(counts: DataFrame) -> DataFrame:
+@cache
+def _outcome_columns() -> dict[str, Column]:
+    """Outcome and failed checks from a batch's counts, built once, as a stream judges in every micro-batch."""
     failed_any = F.greatest(*[F.col(failed_col(n)) for n in BAR_CHECK_NAMES]) > 0
-    outcome = (
-        F.when(F.col("kept") == 0, F.lit(SKIPPED)).when(failed_any, F.lit(BLOCKED)).otherwise(F.lit(LOADED))
-    )
+    outcome = F.when(F.col("kept") == 0, F.lit(SKIPPED)).when(failed_any, F.lit(BLOCKED)).otherwise(F.lit(LOADED))
     failed_names = non_empty_array(*[F.when(F.col(failed_col(n)) > 0, F.lit(n)) for n in BAR_CHECK_NAMES])
-    return counts.withColumn("outcome", outcome).withColumn(
-        "failed_checks",
-        F.when(F.col("outcome") == BLOCKED, failed_names).otherwise(F.array().cast("array<string>")),
-    )
+    failed = F.when((F.col("kept") > 0) & failed_any, failed_names).otherwise(F.array().cast("array<string>"))
+    return {"outcome": outcome, "failed_checks": failed}
+
+
+def _with_outcome(counts: DataFrame) -> DataFrame:
+    return counts.withColumns(_outcome_columns())
 
 
 def batch_gate(judgement: DataFrame, group_cols: Sequence[str] = BATCH) -> DataFrame:

@@ -8,6 +8,7 @@ that price. Undecodable values give NULL in all seven fields.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,12 @@ def _price(p: Column, text: Column, name: str) -> Column:
     return F.when(F.isnan(p) | (F.abs(p) == F.lit(_INF)), F.when(~quoted, p)).otherwise(p)
 
 
+@cache
+def _staged_fields() -> list[Column]:
+    """The seven fields of a message parsed into ``_bar``, built once, as a stream decodes in every micro-batch."""
+    return _fields(F.col("_bar"), F.col("_text"))
+
+
 def _fields(bar: Column, text: Column) -> list[Column]:
     """The seven fields of a parsed message."""
     return [_text(bar[name], text, name).alias(name) for name in TEXTS] + [
@@ -87,7 +94,7 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = POSITION_COLUMNS)
     text = F.col("value").cast("string")
     bar = F.when(_one_object(text), F.from_json(text, BAR_DDL))
     staged = messages.select(*keep, text.alias("_text"), bar.alias("_bar"))
-    return staged.select(*keep, *_fields(F.col("_bar"), F.col("_text")))
+    return staged.select(*keep, *_staged_fields())
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

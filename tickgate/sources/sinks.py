@@ -9,11 +9,16 @@ a JDBC table or a Kafka topic.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickgate.sources import handover
 
 
 def run_concurrently(writes: Sequence[Callable[[], None]]) -> None:
@@ -41,6 +46,37 @@ def write_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("la
     )
 
 
+def replace_batches(df: DataFrame | None, path: str, batches: Iterable[int], spark: SparkSession, schema: str) -> None:
+    """Let ``df`` be all that the table holds of these landing batches; it may lack some, or be None for no rows at all.
+
+    Folders of batches that were written before are emptied first, so nothing
+    stays of what ``df`` no longer has.
+    """
+    nothing = spark.createDataFrame([], schema).drop("landing_batch")
+    for number in batches:
+        if handover.batch_exists(spark, path, number):
+            write_snapshot(nothing, handover.batch_folder(path, number))
+    if df is not None:
+        write_batches(df.select(*columns_of(schema)), path)
+
+
+def columns_of(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a stream writes; empty if nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def latest_records(log: DataFrame, key: str, order: str) -> DataFrame:
+    """The record of each key that was appended last."""
+    return log.groupBy(key).agg(F.max_by(F.struct(*log.columns), order).alias("record")).select("record.*")
+
+
 def read_batches(spark: SparkSession, path: str, partition_col: str = "landing_batch") -> DataFrame:
     """Read a batch-partitioned table back with its batch key as bigint (folder names carry no type)."""
     return spark.read.parquet(path).withColumn(partition_col, F.col(partition_col).cast("long"))
@@ -60,15 +96,23 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, mode: str, properties: dict[str, str]) -> None:
-    """Append accepted bars (mode 'append') or replace the averages table (mode 'overwrite', truncating).
+@dataclass(frozen=True)
+class Database:
+    """A database that receives the tables over JDBC. The caller gives the credentials in ``properties``."""
 
-    Credentials come in ``properties`` from the caller; none are stored here.
-    """
-    writer = df.write
-    if mode == "overwrite":
-        writer = writer.option("truncate", "true")
-    writer.jdbc(url=url, table=table, mode=mode, properties=properties)
+    url: str
+    properties: dict[str, str]
+
+    def append_missing(self, bars: DataFrame, table: str, batches: Iterable[int]) -> None:
+        """Append the bars of these landing batches that the table lacks, so that a repeated delivery adds nothing."""
+        stored = bars.sparkSession.read.jdbc(self.url, table, properties=self.properties)
+        known = stored.where(F.col("landing_batch").isin(list(batches))).select("topic_part", "msg_offset")
+        missing = bars.join(known, ["topic_part", "msg_offset"], "left_anti")
+        missing.write.jdbc(self.url, table, "append", self.properties)
+
+    def replace(self, averages: DataFrame, table: str) -> None:
+        """Replace the rows of a table and keep its definition."""
+        averages.write.option("truncate", "true").jdbc(self.url, table, "overwrite", self.properties)
 
 
 def write_messages_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:

@@ -1,47 +1,61 @@
-"""The gated stream: judge each landing batch, then write bars, snapshot, history and monitor rows.
-
-``GatedBatchWriter`` is the ``foreachBatch`` handler. A micro-batch is
-decoded once and persisted; one aggregation judges every landing batch it
-holds (normally exactly one), and only report-sized rows, one per landing
-batch, come back to the driver to decide the snapshot. All writes are keyed
-by landing batch, so a batch delivered again after a crash replaces its own
-rows in every sink instead of adding to them:
-
-- accepted bars: append per batch (dynamic partition overwrite);
-- snapshot: replaced whole after a loaded batch, untouched otherwise;
-- check reports and quality history: per judged batch, blocked ones included;
-- monitor: one counts row per landing batch, skipped batches included;
-- commit log: one row per (landing batch, partition) once the batch is done;
-- quarantine (optional): the bars of blocked batches with the batch's failed
-  checks and each bar's own violations, never in the accepted table.
-
-Because judging is grouped by landing batch, the results do not depend on
-how landing batches are grouped into micro-batches.
+"""The gated stream: judge each landing batch whole, then write its bars, averages and verdict.
+
+The stream reads completion records (``sources.handover``), so a landing batch
+is judged once all its files are there, and judged again when it gets more.
+Everything is keyed by landing batch, and a judged batch replaces whatever
+earlier judgements of it left:
+
+- accepted bars: the bars of loaded batches; a batch that turns bad is taken back;
+- snapshots: the per-symbol averages of every loaded batch. The current ones are
+  those of the highest loaded batch, so a late batch never hides a newer one;
+- quarantine (optional): the bars of blocked batches with the reasons;
+- judgements: one appended row per judged batch, written last. It marks the
+  batch as done; counts, check reports and quality history are read from it.
+
+So the tables depend on what has landed only, not on the number of files, the
+order of arrival, the grouping into micro-batches, or restarts.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tickgate.operators import checks as chk
 from tickgate.operators import gate
 from tickgate.operators import history as hist
 from tickgate.operators import messages as msg
-from tickgate.schemas import ACCEPTED_COLUMNS, POSITION_COLUMNS
-from tickgate.sources import landing, sinks
-from tickgate.sources.sinks import read_batches
+from tickgate.schemas import BAR_DDL, MESSAGE_SCHEMA, POSITION_COLUMNS
+from tickgate.sources import handover, sinks
 
-STORED_ACCEPTED = ACCEPTED_COLUMNS + ("arrived_at",)
+STORED_SCHEMA = f"topic_part int, msg_offset long, arrived_at timestamp, {BAR_DDL}, landing_batch long"
+AVERAGES_SCHEMA = "symbol string, avg_open double, avg_high double, avg_low double, avg_close double, landing_batch long"
+QUARANTINE_SCHEMA = f"{STORED_SCHEMA}, batch_failed_checks array<string>, own_violations array<string>"
+
+
+def _counts(names: Iterable[str]) -> str:
+    return ", ".join(f"{chk.failed_col(name)}: long" for name in names)
+
+
+JUDGEMENT_SCHEMA = (
+    "landing_batch long, received long, kept long, bad_bars long, "
+    + _counts(chk.BAR_CHECK_NAMES).replace(":", "")
+    + ", outcome string, failed_checks array<string>, "
+    + f"averages struct<total_rows: long, {_counts(chk.SUMMARY_CHECK_NAMES)}>, judged_ms long"
+)
 
 
 @dataclass(frozen=True)
 class GatedPaths:
+    """Where the gated stream keeps its tables."""
+
     root: str
 
     @property
@@ -49,28 +63,20 @@ class GatedPaths:
         return f"{self.root}/accepted_bars"
 
     @property
-    def snapshot(self) -> str:
+    def snapshots(self) -> str:
         return f"{self.root}/stock_analytics"
 
     @property
-    def reports(self) -> str:
-        return f"{self.root}/check_reports"
-
-    @property
-    def history(self) -> str:
-        return f"{self.root}/quality_history"
-
-    @property
-    def monitor(self) -> str:
-        return f"{self.root}/batch_monitor"
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantined_bars"
 
     @property
-    def commits(self) -> str:
-        return f"{self.root}/commits"
+    def judgements(self) -> str:
+        return f"{self.root}/judgements"
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantined_bars"
+    def streams(self) -> str:
+        return f"{self.root}/live_streams"
 
     @property
     def catalogue(self) -> str:
@@ -81,194 +87,181 @@ class GatedPaths:
         return f"{self.root}/_checkpoint"
 
 
-ALL_SINKS = ("accepted", "snapshot", "reports", "history", "monitor", "commits")
-OPTIONAL_SINKS = ("quarantine",)
+def judgements(spark: SparkSession, paths: GatedPaths) -> DataFrame:
+    """The latest judgement of every landing batch judged so far."""
+    return sinks.latest_records(sinks.read_table(spark, paths.judgements, JUDGEMENT_SCHEMA), "landing_batch", "judged_ms")
+
+
+def accepted_bars(spark: SparkSession, paths: GatedPaths) -> DataFrame:
+    return sinks.read_table(spark, paths.accepted, STORED_SCHEMA)
+
+
+def quarantined_bars(spark: SparkSession, paths: GatedPaths) -> DataFrame:
+    return sinks.read_table(spark, paths.quarantine, QUARANTINE_SCHEMA)
+
+
+def snapshot(spark: SparkSession, paths: GatedPaths) -> DataFrame:
+    """Per-symbol averages of the highest loaded landing batch."""
+    highest = gate.latest_loaded_batch(judgements(spark, paths)).first()
+    averages = sinks.read_table(spark, paths.snapshots, AVERAGES_SCHEMA)
+    return averages.where(F.col("landing_batch") == (highest["landing_batch"] if highest else None)).drop("landing_batch")
+
+
+def batch_monitor(spark: SparkSession, paths: GatedPaths) -> DataFrame:
+    """Counts and outcome of every judged batch."""
+    judged = judgements(spark, paths)
+    return gate.batch_counts(judged, ["landing_batch", "outcome"])
+
+
+def quality_history(spark: SparkSession, paths: GatedPaths) -> DataFrame:
+    """Ten results for every judged batch with kept bars: seven on its bars, three on its averages."""
+    judged = judgements(spark, paths)
+    key = ["landing_batch", "judged_ms"]
+    averages = judged.where("averages is not null").select(*key, "averages.*")
+    summary = chk.report_rows(averages, chk.summary_checks_list(), key)
+    return hist.quality_history(gate.suite_report(judged, key), summary, F.col("judged_ms"))
 
 
 class GatedBatchWriter:
     """``foreachBatch`` handler for the gated stream.
 
-    ``sinks`` names the tables to maintain (all by default). The writes are
-    independent and each is replay-safe, so they run as concurrent jobs; the
-    commit log is written last, once everything else succeeded.
+    ``landing`` names the table whose completion records the stream carries.
+    Without it, a micro-batch holds the messages themselves, as from a live
+    source, and is a landing batch of its own. Its number is counted on from
+    the highest one judged when its stream began, so a stream that starts
+    again without its checkpoint replaces nothing.
 
-    ``landing`` names the folder that the stream reads. A landing batch may
-    lie there in several files that reach the stream in different
-    micro-batches, so each batch that a micro-batch touches is judged on its
-    whole folder. A batch whose files have not changed since is not judged again.
+    ``database`` receives accepted bars and the current averages as well.
     """
 
-    def __init__(self, allow: DataFrame, paths: GatedPaths, sinks: Iterable[str] = ALL_SINKS, landing: str | None = None):
+    def __init__(
+        self,
+        allow: DataFrame,
+        paths: GatedPaths,
+        landing: str | None = None,
+        quarantine: bool = False,
+        database: sinks.Database | None = None,
+    ):
         self.allow = allow
         self.paths = paths
-        self.sinks = frozenset(sinks)
         self.landing = landing
-        self.judged_files: dict[int, frozenset[str]] = {}
+        self.quarantine = quarantine
+        self.database = database
+        self.first_batches: dict[str, int] = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if "landing_batch" not in batch.columns:
-            # A live source (such as Kafka) has no landing folders: each micro-batch is its own landing batch.
-            batch = batch.withColumn("landing_batch", F.lit(batch_id).cast("long"))
-        elif self.landing:
-            files = self._changed_batches(batch)
+        spark = batch.sparkSession
+        if self.landing:
+            files = handover.latest_files(batch)
             if not files:
                 return
-            batch = landing.whole_batches(batch.sparkSession, self.landing, list(files))
-            self._judge(batch)
-            self.judged_files |= files
-            return
-        self._judge(batch)
-
-    def _changed_batches(self, batch: DataFrame) -> dict[int, frozenset[str]]:
-        """Landing batches of the micro-batch with their files, without those judged on the same files already."""
-        found = {}
-        for row in batch.select("landing_batch").distinct().collect():
-            number = row["landing_batch"]
-            files = frozenset(landing.whole_batches(batch.sparkSession, self.landing, [number]).inputFiles())
-            if self.judged_files.get(number) != files:
-                found[number] = files
-        return found
-
-    def _judge(self, batch: DataFrame) -> None:
-        records = msg.decoded_records(batch, POSITION_COLUMNS + ("arrived_at",)).persist(StorageLevel.MEMORY_AND_DISK)
+            messages = handover.read_files(spark, self.landing, files, MESSAGE_SCHEMA)
+        else:
+            messages = batch.withColumn("landing_batch", F.lit(self._first_batch(spark) + batch_id).cast("long"))
+        records = msg.decoded_records(messages, POSITION_COLUMNS + ("arrived_at",)).persist(StorageLevel.MEMORY_AND_DISK)
+        averages = gate.symbol_averages(msg.drop_unkeyed(records), ["landing_batch"]).persist()
+        judged = self._judgement(records, averages).persist()
         try:
-            self._process(records)
+            self._write(records, averages, judged)
         finally:
-            records.unpersist()
+            for table in (judged, averages, records):
+                table.unpersist()
+
+    def _first_batch(self, spark: SparkSession) -> int:
+        """The number of a live stream's first landing batch, fixed when the stream is first seen."""
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if stream not in self.first_batches:
+            schema = "stream string, first_batch long"
+            known = sinks.read_table(spark, self.paths.streams, schema).where(F.col("stream") == stream).first()
+            if known is None:
+                highest = judgements(spark, self.paths).agg(F.max("landing_batch")).first()[0]
+                known = {"first_batch": 0 if highest is None else highest + 1}
+                spark.createDataFrame([(stream, known["first_batch"])], schema).write.mode("append").parquet(self.paths.streams)
+            self.first_batches[stream] = known["first_batch"]
+        return self.first_batches[stream]
+
+    def _judgement(self, records: DataFrame, averages: DataFrame) -> DataFrame:
+        counts = chk.count_checks(averages, chk.summary_checks_list(), ["landing_batch"])
+        nested = F.struct(*[name for name in counts.columns if name != "landing_batch"]).alias("averages")
+        return (
+            gate.judge_records(records, self.allow)
+            .join(counts.select("landing_batch", nested), "landing_batch", "left")
+            .withColumn("judged_ms", F.lit(int(time.time() * 1000)).cast("long"))
+        )
 
-    def _process(self, records: DataFrame) -> None:
-        kept = msg.drop_unkeyed(records)
-        judged = gate.judge_records(records, self.allow).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            outcomes = judged.select("landing_batch", "kept", "outcome").collect()
-            if not outcomes:
-                return
-            clock = F.lit(int(time.time() * 1000)).cast("long")
-            loaded = any(r["outcome"] == gate.LOADED for r in outcomes)
-            judged_any = any(r["kept"] > 0 for r in outcomes)
-            first: list[Callable[[], None]] = []
-            if loaded and "accepted" in self.sinks:
-                bars = gate.gated_bars(kept, judged).select(*STORED_ACCEPTED)
-                first.append(lambda: sinks.write_batches(bars, self.paths.accepted))
-            if judged_any and "reports" in self.sinks:
-                first.append(lambda: sinks.write_batches(gate.suite_report(judged), self.paths.reports))
-            if judged_any and "history" in self.sinks:
-                averages = gate.symbol_averages(kept, ["landing_batch"])
-                history = hist.quality_history(gate.suite_report(judged), gate.summary_report(averages), clock)
-                first.append(lambda: sinks.write_batches(history, self.paths.history))
-            if self.landing and "accepted" in self.sinks:
-                # A batch judged before all its files had landed may have been loaded then.
-                nothing = kept.select(*STORED_ACCEPTED).drop("landing_batch").limit(0)
-                for number in (r["landing_batch"] for r in outcomes if r["outcome"] != gate.LOADED):
-                    if number in self.judged_files:
-                        first.append(partial(sinks.write_snapshot, nothing, f"{self.paths.accepted}/landing_batch={number}"))
-            blocked = any(r["outcome"] == gate.BLOCKED for r in outcomes)
-            if blocked and "quarantine" in self.sinks:
-                quarantined = gate.quarantined_bars(kept, judged, self.allow)
-                first.append(lambda: sinks.write_batches(quarantined, self.paths.quarantine))
-            if "monitor" in self.sinks:
-                monitor = gate.batch_counts(judged).join(gate.batch_gate(judged).drop("failed_checks"), "landing_batch")
-                first.append(lambda: sinks.write_batches(monitor, self.paths.monitor))
-            if loaded and "snapshot" in self.sinks:
-                latest = max(r["landing_batch"] for r in outcomes if r["outcome"] == gate.LOADED)
-                latest_bars = kept.where(F.col("landing_batch") == F.lit(latest))
-                snapshot = gate.symbol_averages(latest_bars).drop("rows")
-                first.append(lambda: sinks.write_snapshot(snapshot, self.paths.snapshot))
-            sinks.run_concurrently(first)
-            if "commits" in self.sinks:
-                commits = records.groupBy("landing_batch", "topic_part").agg(
-                    (F.max("msg_offset") + 1).alias("end_offset")
-                )
-                sinks.write_batches(
-                    commits.select(
-                        "landing_batch",
-                        "topic_part",
-                        "end_offset",
-                        F.lit(True).alias("committed"),
-                        F.current_timestamp().alias("written_at"),
-                    ),
-                    self.paths.commits,
-                )
-        finally:
-            judged.unpersist()
+    def _write(self, records: DataFrame, averages: DataFrame, judged: DataFrame) -> None:
+        """All tables at once, then the judgements, which mark the batches as done."""
+        outcomes = {row["landing_batch"]: row["outcome"] for row in judged.select("landing_batch", "outcome").collect()}
+        if not outcomes:
+            return
+        spark, kept = judged.sparkSession, msg.drop_unkeyed(records)
+        tables = [
+            (gate.LOADED, gate.gated_bars(kept, judged), self.paths.accepted, STORED_SCHEMA),
+            (gate.LOADED, gate.gated_bars(averages, judged), self.paths.snapshots, AVERAGES_SCHEMA),
+        ]
+        if self.quarantine:
+            quarantined = gate.quarantined_bars(kept, judged, self.allow)
+            tables.append((gate.BLOCKED, quarantined, self.paths.quarantine, QUARANTINE_SCHEMA))
+        sinks.run_concurrently(
+            [
+                partial(sinks.replace_batches, rows if outcome in outcomes.values() else None, path, outcomes, spark, schema)
+                for outcome, rows, path, schema in tables
+            ]
+        )
+        if self.database:
+            self.database.append_missing(gate.gated_bars(kept, judged), "stocks", outcomes)
+        judged.select(*sinks.columns_of(JUDGEMENT_SCHEMA)).coalesce(1).write.mode("append").parquet(self.paths.judgements)
+        if self.database:
+            self.database.replace(snapshot(spark, self.paths), "stock_analytics")
 
 
-def run_gated_stream(
-    spark: SparkSession,
+def start_gated_stream(
     messages: DataFrame,
     allow: DataFrame,
     paths: GatedPaths,
-    sinks: Iterable[str] = ALL_SINKS,
     landing: str | None = None,
     trigger: dict | None = None,
-) -> None:
-    """Run the gated stream (checkpointed, restartable) until it ends.
-
-    By default it reads everything available and stops; with a ``trigger``
-    such as ``{"processingTime": "10 seconds"}`` it runs until it is stopped.
-    ``landing`` is the folder that ``messages`` reads, if its batches may have
-    several files. The allow-list is bounded configuration; it is cached once
-    for all micro-batches. Shuffles are sized to the session's cores, as a
-    micro-batch is small and streaming does not coalesce partitions.
+    **options,
+) -> StreamingQuery:
+    """Start the gated stream over ``messages``: completion records of ``landing``, or messages of a live source.
+
+    By default it takes everything available and ends; with a ``trigger`` such
+    as ``{"processingTime": "10 seconds"}`` it runs until it is stopped. Either
+    way it resumes from its checkpoint. Shuffles are sized to the session's
+    cores, as a micro-batch is small. ``options`` go to :class:`GatedBatchWriter`.
     """
-    allow = allow.persist()
+    spark = messages.sparkSession
     setting = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(setting)
     spark.conf.set(setting, str(max(1, min(int(previous), spark.sparkContext.defaultParallelism))))
     try:
-        query = (
-            messages.writeStream.foreachBatch(GatedBatchWriter(allow, paths, sinks, landing))
+        return (
+            messages.writeStream.foreachBatch(GatedBatchWriter(allow.persist(), paths, landing, **options))
             .option("checkpointLocation", paths.checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
-        query.awaitTermination()
     finally:
         spark.conf.set(setting, previous)
-        allow.unpersist()
-
 
-def first_pending_batch(landed_batches: DataFrame, done: DataFrame) -> int | None:
-    """The lowest landed batch that is not done: one scalar from two batch-id tables."""
-    row = landed_batches.join(done, "landing_batch", "left_anti").agg(F.min("landing_batch").alias("p")).first()
-    return None if row is None or row["p"] is None else int(row["p"])
 
+def run_gated_stream(
+    spark: SparkSession, landing: str, allow: DataFrame, paths: GatedPaths, batches_per_trigger: int | None = 1, **options
+) -> None:
+    """Judge all completed batches of a landing table that have not been judged yet, in order."""
+    records = handover.completed_batches(spark, landing, batches_per_trigger)
+    start_gated_stream(records, allow, paths, landing, **options).awaitTermination()
 
-def pending_messages(messages: DataFrame, landed_batches: DataFrame, done: DataFrame) -> DataFrame:
-    """Messages of the landing batches a stopped run did not commit.
 
-    Every batch below the first pending one is done, so a partition filter
-    prunes those folders from the scan and their records are never read
-    again; a committed batch above it is removed by an anti join with the
-    done-batches table (one row per batch). With nothing pending the stream
-    reads nothing.
-    """
-    first = first_pending_batch(landed_batches, done)
-    if first is None:
-        return messages.where(F.lit(False))
-    pruned = messages.where(F.col("landing_batch") >= F.lit(first))
-    return pruned.join(done.select("landing_batch"), "landing_batch", "left_anti")
+def resume_gated_stream(
+    spark: SparkSession, landing: str, checkpoints: DataFrame, allow: DataFrame, paths: GatedPaths, batches_per_trigger: int | None = None
+) -> None:
+    """Go on where another run stopped: judge the completed batches that its offsets log doesn't show as committed."""
+    done = checkpoints.where("committed").select("landing_batch").distinct()
+    pending = handover.completed_batches(spark, landing, batches_per_trigger).join(F.broadcast(done), "landing_batch", "left_anti")
+    start_gated_stream(pending, allow, paths, landing).awaitTermination()
 
 
 def register_cases(spark: SparkSession, catalogue: DataFrame, paths: GatedPaths) -> None:
     """Append the suite cases that neither ``catalogue`` nor the stream's own catalogue table has, before any result."""
     hist.register_missing(spark, catalogue, paths.catalogue)
-
-
-def done_batches(checkpoints: DataFrame) -> DataFrame:
-    """Landing batches a stopped run committed, from its offsets log."""
-    return checkpoints.where(F.col("committed")).select("landing_batch").distinct()
-
-
-def resume_from_landing(
-    spark: SparkSession,
-    landing_path: str,
-    checkpoints: DataFrame,
-    allow: DataFrame,
-    paths: GatedPaths,
-    sinks: Iterable[str] = ("accepted", "snapshot", "commits"),
-) -> None:
-    """Restart after a stop over a landing folder; batches that the stopped run committed are not judged again."""
-    landed = read_batches(spark, landing_path).select("landing_batch").distinct()
-    pending = pending_messages(landing.landed_messages(spark, landing_path), landed, done_batches(checkpoints))
-    run_gated_stream(spark, pending, allow, paths, sinks, landing_path)

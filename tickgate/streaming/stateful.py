@@ -1,313 +1,210 @@
-"""Stateful streams over accepted bars: watermarked dedup, late side output, hourly bars, latest bar.
+"""Streams over whole landing batches that remember earlier ones: first bars, late bars, hours, latest bars, counts.
 
-Event time is the bar time. Spark watermarks need a TIMESTAMP column, so
-``event_ts`` carries the zone-less bar time's wall clock as a UTC instant;
-``bar_time`` stays zone-less for output.
+What a stream has to remember lies in its own tables, keyed by landing batch.
+Deduplication follows a watermark on the bar time: for a landing batch, the
+greatest bar time of all earlier batches minus two hours. A row below it is
+late. So a bar can only repeat one that an earlier batch gave at or after the
+watermark, and only the batches that hold such bars are read again.
 
-Watermark rule: for a landing batch, the greatest bar time of all earlier
-batches minus two hours; rows strictly below it are late. Spark treats a row
-exactly at its watermark as late and keeps its watermark in milliseconds, so
-the delay is two hours plus one millisecond: with whole-second bar times,
-Spark's late rows are then exactly the rows below the two-hour line.
+A batch that gets more files after later ones were taken changes what was
+first and what was late in those, so they are taken again with it.
 """
 
 from __future__ import annotations
 
-import sys
+import time
+from collections.abc import Callable
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from tickgate.functions.columns import bar_time, epoch_micros_ntz
 from tickgate.operators import bars as br
 from tickgate.operators import messages as msg
-from tickgate.schemas import PRICES
-from tickgate.sources import sinks
-
-# Functions here run in Python workers; ship them by value so workers need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tickgate.schemas import MESSAGE_SCHEMA, PRICES
+from tickgate.sources import handover, sinks
 
-WATERMARK_DELAY = "2 hours 1 millisecond"
 WATERMARK_DELAY_MICROS = 2 * 3600 * 1_000_000
 ORDER_COLUMNS = ("landing_batch", "arrived_at", "topic_part", "msg_offset")
-DEDUP_COLUMNS = ("symbol", "bar_time", "landing_batch", "id") + PRICES
-DEDUP_SCHEMA = (
-    "symbol string, bar_time timestamp_ntz, landing_batch long, id string, "
-    "open float, high float, low float, close float"
-)
-
-
-def with_event_time(accepted: DataFrame) -> DataFrame:
-    """Accepted rows with bar_time (NULL dropped) and ``event_ts`` for the watermark."""
-    timed = accepted.withColumn("bar_time", bar_time("date")).where(F.col("bar_time").isNotNull())
-    return timed.withColumn("event_ts", F.timestamp_micros(epoch_micros_ntz("bar_time")))
-
 
-def _first_on_time(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the first on-time row of a (symbol, bar_time) key once; forget the key when it can only be late.
-
-    Rows at or below Spark's watermark (the two-hour line minus 1 ms) are
-    late and dropped here, before anything is emitted.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    mark = state.getCurrentWatermarkMs()
-    rows = [f[f["event_ms"] > mark] if mark > 0 else f for f in frames]
-    rows = [f for f in rows if len(f)]
-    if state.exists or not rows:
-        return
-    group = pd.concat(rows, ignore_index=True).sort_values(list(ORDER_COLUMNS), kind="stable")
-    first = group.iloc[:1]
-    yield first[list(DEDUP_COLUMNS)]
-    state.update((True,))
-    state.setTimeoutTimestamp(int(first["event_ms"].iloc[0]))
-
-
-def dedup_stream(accepted: DataFrame) -> DataFrame:
-    """Streaming dedup by (symbol, bar_time): the first on-time row wins; state ends at the watermark.
-
-    Within a micro-batch the first row is the least by landing batch, arrival
-    time and stream position; across micro-batches the earlier batch wins.
-    Keys are dropped from state once the watermark passes their bar time, so
-    state holds about two hours of bars per symbol.
-    """
-    timed = with_event_time(accepted).withColumn("event_ms", F.unix_millis("event_ts"))
-    return (
-        timed.withWatermark("event_ts", WATERMARK_DELAY)
-        .groupBy("symbol", "bar_time")
-        .applyInPandasWithState(
-            _first_on_time,
-            DEDUP_SCHEMA,
-            "seen boolean",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+PRICES_DDL = "open float, high float, low float, close float"
+FIRST_SCHEMA = f"symbol string, bar_time timestamp_ntz, id string, {PRICES_DDL}, landing_batch long"
+LATE_SCHEMA = (
+    "topic_part int, msg_offset long, symbol string, bar_time timestamp_ntz, watermark timestamp_ntz, "
+    "lateness interval day to second, landing_batch long"
+)
+HOURS_SCHEMA = (
+    "symbol string, hour_start timestamp_ntz, first_bar timestamp_ntz, last_bar timestamp_ntz, "
+    f"{PRICES_DDL}, bars long, landing_batch long"
+)
+PROGRESS_SCHEMA = "landing_batch long, newest long, taken_ms long"
+SYMBOL_COUNT_SCHEMA = "symbol string, bars long, landing_batch long"
+LATEST_SCHEMA = f"symbol string, bar_time timestamp_ntz, arrived_at timestamp, topic_part int, msg_offset long, id string, {PRICES_DDL}, landing_batch long"
+
+
+def timed_bars(accepted: DataFrame) -> DataFrame:
+    """Accepted rows that have a bar time."""
+    return accepted.withColumn("bar_time", bar_time("date")).where(F.col("bar_time").isNotNull())
+
+
+def watermarks(newest: dict[int, int], seen: int | None) -> list[tuple[int, int | None]]:
+    """The watermark of each landing batch, from the newest bar time of each and of all before them (microseconds)."""
+    marks = []
+    for number, time_ in sorted(newest.items()):
+        marks.append((number, None if seen is None else seen - WATERMARK_DELAY_MICROS))
+        seen = time_ if seen is None else max(seen, time_)
+    return marks
+
+
+def first_bars(on_time: DataFrame) -> DataFrame:
+    """The first row of each symbol and bar time by landing batch, arrival and stream position."""
+    kept = F.struct("id", *PRICES, "landing_batch")
+    first = on_time.groupBy("symbol", "bar_time").agg(F.min_by(kept, F.struct(*ORDER_COLUMNS)).alias("first"))
+    return first.select("symbol", "bar_time", "first.*")
+
+
+def hours_of(bars: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
+    """Open, high, low, close and number of bars per symbol and hour; hours of single batches can be merged by it again."""
+    return bars.groupBy("symbol", "hour_start", *group).agg(
+        F.min("first_bar").alias("first_bar"),
+        F.max("last_bar").alias("last_bar"),
+        F.min_by("open", "first_bar").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last_bar").alias("close"),
+        F.sum("bars").alias("bars"),
     )
 
 
-class LateRowSink:
-    """``foreachBatch`` handler writing the rows below each batch's watermark to their own table.
+class BarStream:
+    """``foreachBatch`` handler that sorts accepted bars into first and late ones, and sums the first ones up by hour.
 
-    The watermark for a batch is the greatest bar time seen in all earlier
-    batches minus two hours; it is kept as one value per landing batch in a
-    small log table, so a restarted stream continues from it.
+    ``accepted`` is the table whose completion records the stream carries. The
+    results lie under ``root`` in ``first``, ``late`` and ``hours``, keyed by
+    landing batch.
     """
 
-    def __init__(self, late_path: str, log_path: str):
-        self.late_path = late_path
-        self.log_path = log_path
-
-    def _seen_max(self, spark: SparkSession, batch_lo: int) -> int | None:
-        try:
-            log = spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
-        row = log.where(F.col("landing_batch") < batch_lo).agg(F.max("max_t").alias("m")).first()
-        return None if row is None or row["m"] is None else int(row["m"])
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        timed = with_event_time(batch).withColumn("t", epoch_micros_ntz("bar_time")).persist()
+    def __init__(self, accepted: str, schema: T.StructType, root: str):
+        self.accepted = accepted
+        self.schema = schema
+        self.root = root
+
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        spark, files = records.sparkSession, handover.latest_files(records)
+        if not files:
+            return
+        progress = sinks.latest_records(sinks.read_table(spark, f"{self.root}/progress", PROGRESS_SCHEMA), "landing_batch", "taken_ms").persist()
+        last = progress.agg(F.max("landing_batch")).first()[0]
+        start = min(files)
+        if last is not None and start <= last:
+            files = dict(sorted((handover.earlier_files(spark, self.accepted, start, last) | files).items()))
+        before = progress.where(F.col("landing_batch") < start)
+        seen = before.agg(F.max("newest")).first()[0]
+        recent = [row["landing_batch"] for row in before.where(F.col("newest") >= (seen or 0) - WATERMARK_DELAY_MICROS).collect()]
+        progress.unpersist()
+        rows = timed_bars(handover.read_files(spark, self.accepted, files, self.schema))
+        rows = rows.withColumn("t", epoch_micros_ntz("bar_time")).persist()
         try:
-            stats = timed.agg(F.min("landing_batch").alias("lo"), F.max("t").alias("hi")).first()
-            if stats is None or stats["lo"] is None:
-                return
-            seen = self._seen_max(spark, int(stats["lo"]))
-            if seen is not None:
-                mark = seen - WATERMARK_DELAY_MICROS
-                late = timed.where(F.col("t") < F.lit(mark)).select(
-                    "topic_part",
-                    "msg_offset",
-                    "landing_batch",
-                    "symbol",
-                    "bar_time",
-                    F.timestamp_add("MICROSECOND", F.lit(mark), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias(
-                        "watermark"
-                    ),
-                )
-                late = late.withColumn("lateness", F.col("watermark") - F.col("bar_time"))
-                sinks.write_batches(late, self.late_path)
-            log = timed.groupBy("landing_batch").agg(F.max("t").alias("max_t"))
-            sinks.write_batches(log, self.log_path)
+            newest = dict(rows.groupBy("landing_batch").agg(F.max("t")).collect())
+            self._write(spark, rows, watermarks(newest, seen), recent, files)
+            taken = [(number, newest.get(number), int(time.time() * 1000)) for number in files]
+            spark.createDataFrame(taken, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/progress")
         finally:
-            timed.unpersist()
-
-
-def hourly_stream(deduped: DataFrame) -> DataFrame:
-    """Streaming hourly OHLC per symbol over deduplicated bars; windows close as the watermark passes."""
-    timed = deduped.withColumn("event_ts", F.timestamp_micros(epoch_micros_ntz("bar_time")))
-    return (
-        timed.withWatermark("event_ts", WATERMARK_DELAY)
-        .groupBy("symbol", F.window("event_ts", "1 hour").alias("w"))
-        .agg(
-            F.min_by("open", "bar_time").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "bar_time").alias("close"),
-            F.count(F.lit(1)).alias("bars"),
-            F.min("bar_time").alias("first_bar"),
+            rows.unpersist()
+
+    def _write(self, spark: SparkSession, rows: DataFrame, marks: list[tuple[int, int | None]], recent: list[int], files: dict) -> None:
+        marked = rows.join(F.broadcast(spark.createDataFrame(marks, "landing_batch long, mark long")), "landing_batch")
+        is_late = F.coalesce(F.col("t") < F.col("mark"), F.lit(False))
+        epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+        late = (
+            marked.where(is_late)
+            .withColumn("watermark", F.timestamp_add("MICROSECOND", F.col("mark"), epoch))
+            .withColumn("lateness", F.col("watermark") - F.col("bar_time"))
         )
-        .select(
-            "symbol",
-            br.hour_start(F.col("first_bar")).alias("hour_start"),
-            "open",
-            "high",
-            "low",
-            "close",
-            "bars",
-        )
-    )
-
-
-def latest_bar_stream(accepted: DataFrame) -> DataFrame:
-    """Newest accepted bar of every symbol, kept as streaming aggregation state (one row per symbol)."""
-    timed = accepted.withColumn("bar_time", bar_time("date")).where(F.col("bar_time").isNotNull())
-    order = F.struct("bar_time", *ORDER_COLUMNS)
-    return timed.groupBy("symbol").agg(F.max_by(F.struct("bar_time", "id", *PRICES), order).alias("b")).select(
-        "symbol", "b.bar_time", "b.id", *[f"b.{p}" for p in PRICES]
-    )
-
-
-class WholeBatchSink:
-    """``foreachBatch`` handler writing each micro-batch's output as one file under its landing batch.
-
-    A downstream stream that reads one file per trigger then sees every
-    upstream micro-batch whole, so its own watermark never runs ahead of the
-    upstream one. The output of a dedup micro-batch is only the new distinct
-    bars, small next to its input; it is shuffled into the file, so the dedup
-    itself keeps all its tasks.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batches(batch.repartition(1), self.path)
-
-
-class VersionedSink:
-    """``foreachBatch`` handler for update-mode output: each micro-batch's updated rows, tagged with it.
-
-    The current table is the latest version of each key, so replays only add
-    a version that equals one already written.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batches(batch.withColumn("version", F.lit(batch_id).cast("long")), self.path, ("version",))
-
-
-def current_versions(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The latest written version of every key of a versioned table."""
-    table = spark.read.parquet(path)
-    cols = [c for c in table.columns if c not in key and c != "version"]
-    latest = table.groupBy(*key).agg(F.max_by(F.struct(*cols), "version").alias("v"))
-    return latest.select(*key, *[f"v.{c}" for c in cols])
-
+        first = first_bars(marked.where(~is_late))
+        if recent:
+            folders = [handover.batch_folder(f"{self.root}/first", number) for number in recent if handover.batch_exists(spark, f"{self.root}/first", number)]
+            if folders:
+                known = spark.read.schema(FIRST_SCHEMA).option("basePath", f"{self.root}/first").parquet(*folders)
+                first = first.join(known.select("symbol", "bar_time"), ["symbol", "bar_time"], "left_anti")
+        first = first.persist()
+        single = first.select("*", br.hour_start(F.col("bar_time")).alias("hour_start"), F.col("bar_time").alias("first_bar"), F.col("bar_time").alias("last_bar"), F.lit(1).alias("bars"))
+        tables = {"first": (first, FIRST_SCHEMA), "late": (late, LATE_SCHEMA), "hours": (hours_of(single, ("landing_batch",)), HOURS_SCHEMA)}
+        try:
+            for name, (table, schema) in tables.items():
+                sinks.replace_batches(table, f"{self.root}/{name}", files, spark, schema)
+        finally:
+            first.unpersist()
 
-class SymbolCountSink:
-    """``foreachBatch`` handler keeping running kept-bar counts per symbol.
 
-    Landed copies of a record share its landing batch, so removing them
-    inside the micro-batch is exact. Each landing batch's counts are written
-    as their own partition (a replay replaces them); the running totals are
-    the sum over partitions, a small table of one row per symbol and batch.
-    """
+class BatchSummaries:
+    """``foreachBatch`` handler that keeps a summary of each whole landing batch, to be merged when read."""
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, source: str, source_schema: T.StructType, out: str, out_schema: str, summary: Callable[[DataFrame], DataFrame]):
+        self.source = source
+        self.source_schema = source_schema
+        self.out = out
+        self.out_schema = out_schema
+        self.summary = summary
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        kept = msg.kept_bars(batch)
-        counts = kept.groupBy("landing_batch", "symbol").agg(F.count(F.lit(1)).alias("bars"))
-        sinks.write_batches(counts, self.path)
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        files = handover.latest_files(records)
+        if files:
+            rows = handover.read_files(records.sparkSession, self.source, files, self.source_schema)
+            sinks.replace_batches(self.summary(rows), self.out, files, records.sparkSession, self.out_schema)
 
 
-def running_symbol_counts(spark: SparkSession, path: str) -> DataFrame:
-    counts = sinks.read_batches(spark, path)
-    return counts.groupBy("symbol").agg(
-        F.sum("bars").cast("long").alias("bars"), F.max("landing_batch").alias("last_batch")
-    )
+def batch_symbol_counts(messages: DataFrame) -> DataFrame:
+    """Kept bars per symbol and landing batch."""
+    return msg.kept_bars(messages).groupBy("landing_batch", "symbol").agg(F.count(F.lit(1)).alias("bars"))
 
 
-def run_to_end(stream_writer, checkpoint: str, state_partitions: int | None = None) -> None:
-    """Start a stream writer over everything available, wait until it has consumed it, and stop.
+def batch_latest_bars(accepted: DataFrame) -> DataFrame:
+    """The newest bar of each symbol in each landing batch; of its versions, the last to arrive."""
+    return latest_bars(timed_bars(accepted), ("landing_batch",))
 
-    ``state_partitions`` sets how many partitions a new stream's stateful
-    operators use (Spark fixes it at the first run from
-    ``spark.sql.shuffle.partitions`` and keeps it in the checkpoint); size it
-    to the cluster, as streaming does not coalesce partitions adaptively.
-    """
-    spark = SparkSession.getActiveSession()
-    previous = spark.conf.get("spark.sql.shuffle.partitions") if state_partitions and spark else None
-    if previous is not None:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        query.awaitTermination()
-    finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
-
-
-DEDUP_STREAM_SCHEMA = (
-    "symbol string, bar_time timestamp_ntz, id string, open float, high float, low float, close float, "
-    "landing_batch long"
-)
 
+def latest_bars(bars: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
+    """The newest bar of each symbol; of its versions, the last to arrive."""
+    kept = F.struct("bar_time", *ORDER_COLUMNS, "id", *PRICES)
+    latest = bars.groupBy("symbol", *group).agg(F.max_by(kept, F.struct("bar_time", *ORDER_COLUMNS)).alias("latest"))
+    return latest.select("symbol", "latest.*")
 
-def run_dedup(accepted: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None) -> None:
-    """Deduplicate the accepted-bars stream into ``out``, one file per micro-batch under its landing batch."""
-    run_to_end(dedup_stream(accepted).writeStream.foreachBatch(WholeBatchSink(out)), checkpoint, state_partitions)
 
+def _follow(spark: SparkSession, table: str, handler, checkpoint: str, batches_per_trigger: int | None) -> None:
+    """Hand a table's completion records to a handler until none is left."""
+    records = handover.completed_batches(spark, table, batches_per_trigger)
+    records.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
-def run_late_rows(accepted: DataFrame, out: str, watermark_log: str, checkpoint: str) -> None:
-    """Write the accepted rows below their batch's watermark to ``out``."""
-    run_to_end(accepted.writeStream.foreachBatch(LateRowSink(out, watermark_log)), checkpoint)
 
+def run_bar_stream(spark: SparkSession, accepted: str, schema: T.StructType, root: str, batches_per_trigger: int | None = None) -> None:
+    """Take all new completed batches of the accepted bars; read the results with the functions below."""
+    _follow(spark, accepted, BarStream(accepted, schema, root), f"{root}/_checkpoint", batches_per_trigger)
 
-def run_hourly(
-    spark: SparkSession, deduped_path: str, out: str, checkpoint: str, state_partitions: int | None = None
-) -> DataFrame:
-    """Hourly OHLC over the deduplicated bars as a stream, one dedup micro-batch per trigger; returns the table."""
-    deduped = (
-        spark.readStream.schema(DEDUP_STREAM_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .option("maxFileAge", "3650d")
-        .parquet(deduped_path)
-    )
-    writer = hourly_stream(deduped).writeStream.outputMode("update").foreachBatch(VersionedSink(out))
-    run_to_end(writer, checkpoint, state_partitions)
-    return current_versions(spark, out, ["symbol", "hour_start"])
 
+def deduplicated_bars(spark: SparkSession, root: str) -> DataFrame:
+    return sinks.read_table(spark, f"{root}/first", FIRST_SCHEMA)
 
-def run_latest_bar(accepted: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None) -> None:
-    """Keep the newest bar per symbol as streaming state; each micro-batch replaces the ``out`` table."""
-    writer = latest_bar_stream(accepted).writeStream.outputMode("complete").foreachBatch(SnapshotSink(out))
-    run_to_end(writer, checkpoint, state_partitions)
 
+def late_bars(spark: SparkSession, root: str) -> DataFrame:
+    return sinks.read_table(spark, f"{root}/late", LATE_SCHEMA)
 
-def run_symbol_counts(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Running kept-bar counts per symbol over the message stream; returns the totals."""
-    run_to_end(messages.writeStream.foreachBatch(SymbolCountSink(out)), checkpoint)
-    return running_symbol_counts(messages.sparkSession, out)
 
+def hourly_bars(spark: SparkSession, root: str) -> DataFrame:
+    return hours_of(sinks.read_table(spark, f"{root}/hours", HOURS_SCHEMA))
 
-class SnapshotSink:
-    """``foreachBatch`` handler replacing a whole table with each micro-batch's complete output."""
 
-    def __init__(self, path: str):
-        self.path = path
+def run_symbol_counts(spark: SparkSession, landing: str, root: str, batches_per_trigger: int | None = None) -> DataFrame:
+    """Kept bars per symbol over all completed batches of the message stream, and the last batch with one of them."""
+    handler = BatchSummaries(landing, MESSAGE_SCHEMA, f"{root}/counts", SYMBOL_COUNT_SCHEMA, batch_symbol_counts)
+    _follow(spark, landing, handler, f"{root}/_checkpoint", batches_per_trigger)
+    counts = sinks.read_table(spark, f"{root}/counts", SYMBOL_COUNT_SCHEMA)
+    return counts.groupBy("symbol").agg(F.sum("bars").alias("bars"), F.max("landing_batch").alias("last_batch"))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        sinks.write_snapshot(batch, self.path)
 
+def run_latest_bars(spark: SparkSession, accepted: str, schema: T.StructType, root: str, batches_per_trigger: int | None = None) -> DataFrame:
+    """The newest accepted bar of every symbol over all completed batches."""
+    handler = BatchSummaries(accepted, schema, f"{root}/latest", LATEST_SCHEMA, batch_latest_bars)
+    _follow(spark, accepted, handler, f"{root}/_checkpoint", batches_per_trigger)
+    return latest_bars(sinks.read_table(spark, f"{root}/latest", LATEST_SCHEMA))
