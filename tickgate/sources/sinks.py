@@ -103,29 +103,14 @@ class Database:
     url: str
     properties: dict[str, str]
 
-    def append_missing(self, bars: DataFrame, table: str, batches: Iterable[int]) -> None:
+    def append_missing(
+        self, bars: DataFrame, table: str, batches: Iterable[int], key: Sequence[str] = ("topic_part", "msg_offset")
+    ) -> None:
         """Append the bars of these landing batches that the table lacks, so that a repeated delivery adds nothing."""
         stored = bars.sparkSession.read.jdbc(self.url, table, properties=self.properties)
-        known = stored.where(F.col("landing_batch").isin(list(batches))).select("topic_part", "msg_offset")
-        missing = bars.join(known, ["topic_part", "msg_offset"], "left_anti")
-        missing.write.jdbc(self.url, table, "append", self.properties)
+        known = stored.where(F.col("landing_batch").isin(list(batches))).select(*key)
+        bars.join(known, list(key), "left_anti").write.jdbc(self.url, table, "append", self.properties)
 
     def replace(self, averages: DataFrame, table: str) -> None:
         """Replace the rows of a table and keep its definition."""
         averages.write.option("truncate", "true").jdbc(self.url, table, "overwrite", self.properties)
-
-
-def write_messages_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Send one unkeyed message per row of the ``value`` column to a Kafka topic."""
-    (
-        df.selectExpr("CAST(value AS BINARY) AS value")
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .save()
-    )
-
-
-def write_messages_text(df: DataFrame, path: str) -> None:
-    """Land one message per line in a folder, for a file-based stream."""
-    df.select("value").write.mode("append").text(path)

@@ -122,14 +122,40 @@ def quality_history(spark: SparkSession, paths: GatedPaths) -> DataFrame:
     return hist.quality_history(gate.suite_report(judged, key), summary, F.col("judged_ms"))
 
 
+class LiveNumbering:
+    """Numbers the micro-batches of live sources, so that no two streams into the same tables share a number.
+
+    A stream counts on from the highest number there was when it was first
+    seen. Its first number is kept in a table under its id, which lasts as
+    long as its checkpoint.
+    """
+
+    SCHEMA = "stream string, first_batch long"
+
+    def __init__(self, path: str):
+        self.path = path
+        self.known: dict[str, int] = {}
+
+    def first_batch(self, spark: SparkSession, judged: DataFrame) -> int:
+        """The number of the running stream's first micro-batch."""
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if stream not in self.known:
+            row = sinks.read_table(spark, self.path, self.SCHEMA).where(F.col("stream") == stream).first()
+            if row is None:
+                highest = judged.agg(F.max("landing_batch")).first()[0]
+                row = {"first_batch": 0 if highest is None else highest + 1}
+                spark.createDataFrame([(stream, row["first_batch"])], self.SCHEMA).write.mode("append").parquet(self.path)
+            self.known[stream] = row["first_batch"]
+        return self.known[stream]
+
+
 class GatedBatchWriter:
     """``foreachBatch`` handler for the gated stream.
 
     ``landing`` names the table whose completion records the stream carries.
     Without it, a micro-batch holds the messages themselves, as from a live
-    source, and is a landing batch of its own. Its number is counted on from
-    the highest one judged when its stream began, so a stream that starts
-    again without its checkpoint replaces nothing.
+    source, and is a landing batch of its own. A stream that starts again
+    without its checkpoint gets new numbers and replaces nothing.
 
     ``database`` receives accepted bars and the current averages as well.
     """
@@ -147,7 +173,7 @@ class GatedBatchWriter:
         self.landing = landing
         self.quarantine = quarantine
         self.database = database
-        self.first_batches: dict[str, int] = {}
+        self.numbering = LiveNumbering(paths.streams)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -157,7 +183,8 @@ class GatedBatchWriter:
                 return
             messages = handover.read_files(spark, self.landing, files, MESSAGE_SCHEMA)
         else:
-            messages = batch.withColumn("landing_batch", F.lit(self._first_batch(spark) + batch_id).cast("long"))
+            number = self.numbering.first_batch(spark, judgements(spark, self.paths)) + batch_id
+            messages = batch.withColumn("landing_batch", F.lit(number).cast("long"))
         records = msg.decoded_records(messages, POSITION_COLUMNS + ("arrived_at",)).persist(StorageLevel.MEMORY_AND_DISK)
         averages = gate.symbol_averages(msg.drop_unkeyed(records), ["landing_batch"]).persist()
         judged = self._judgement(records, averages).persist()
@@ -167,19 +194,6 @@ class GatedBatchWriter:
             for table in (judged, averages, records):
                 table.unpersist()
 
-    def _first_batch(self, spark: SparkSession) -> int:
-        """The number of a live stream's first landing batch, fixed when the stream is first seen."""
-        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if stream not in self.first_batches:
-            schema = "stream string, first_batch long"
-            known = sinks.read_table(spark, self.paths.streams, schema).where(F.col("stream") == stream).first()
-            if known is None:
-                highest = judgements(spark, self.paths).agg(F.max("landing_batch")).first()[0]
-                known = {"first_batch": 0 if highest is None else highest + 1}
-                spark.createDataFrame([(stream, known["first_batch"])], schema).write.mode("append").parquet(self.paths.streams)
-            self.first_batches[stream] = known["first_batch"]
-        return self.first_batches[stream]
-
     def _judgement(self, records: DataFrame, averages: DataFrame) -> DataFrame:
         counts = chk.count_checks(averages, chk.summary_checks_list(), ["landing_batch"])
         nested = F.struct(*[name for name in counts.columns if name != "landing_batch"]).alias("averages")
