@@ -31,7 +31,8 @@ def brute_decode(value):
     out = {}
     for k in ("id", "symbol", "date"):
         v = obj.get(k)
-        out[k] = str(v) if isinstance(v, str) else None
+        fraction = isinstance(v, Number) and not v.lstrip("-").isdigit()
+        out[k] = str(float(v)) if fraction else str(v) if isinstance(v, str) else None
     for k in PRICES:
         v = obj.get(k)
         with np.errstate(over="ignore"):

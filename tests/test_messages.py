@@ -32,13 +32,18 @@ def decode_one(spark, value):
         ('{"Symbol": "A", "open": 1}', {"open": 1.0}),
         ('{"symbol": null, "date": "2024-01-01 10:00:00"}', {"date": "2024-01-01 10:00:00"}),
         ('{"symbol": " aé ", "open": {"x": 1}}', {"symbol": " aé "}),
-        ('{"id": 12.50, "symbol": 1e3, "date": -7}', {"id": "12.50", "symbol": "1e3", "date": "-7"}),
+        ('{"id": 12.50, "symbol": 1e3, "date": -7}', {"id": "12.5", "symbol": "1000.0", "date": "-7"}),
+        ('{"id": 123456789012345678901234567890, "symbol": 1E400}', {"id": "123456789012345678901234567890", "symbol": "Infinity"}),
         ('{"x": {"id": 3}, "id": 4.0, "symbol": "A"}', {"id": "4.0", "symbol": "A"}),
         ('{"id": true, "symbol": {"a": 1}, "date": [1], "open": 2}', {"open": 2.0}),
         ('{"id": "a \\"id\\": 5", "symbol": "{A}"}', {"id": 'a "id": 5', "symbol": "{A}"}),
         ('{"symbol": "A"} tail', {}),
         ('{"symbol": "A"} {"symbol": "B"}', {}),
         ('{"symbol": "A"}] tail', {}),
+        ('{"symbol": "A"},7]', {}),
+        ('{"symbol": "A"},7],{}', {}),
+        ('{"symbol": "A"},"x":{}', {}),
+        ('{"x": {}, "symbol": "A"}}', {}),
         (' {"symbol": "A"}\n', {"symbol": "A"}),
         ("{}", {}),
         ('{"symbol": "A", "open": 1', {}),

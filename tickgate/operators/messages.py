@@ -28,26 +28,27 @@ def _one_object(text: Column) -> Column:
     """Whether a parsed text ends with its JSON object.
 
     ``from_json`` ignores what follows the object. An object without braces
-    inside is told by its shape; any other text must also parse as the first
-    of two elements of an array.
+    inside is told by its shape. Any other text must parse both as the first
+    of two elements of an array and as the first of two fields of an object:
+    whatever might follow the object breaks one of them.
     """
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>")
-    return text.rlike(r"^\s*\{[^{}]*\}\s*$") | F.coalesce(F.size(elements) == 2, F.lit(False))
+    fields = F.from_json(F.concat(F.lit('{"first":'), text, F.lit(',"last":0}')), "last int")
+    alone = F.coalesce((F.size(elements) == 2) & (fields["last"] == 0), F.lit(False))
+    return text.rlike(r"^\s*\{[^{}]*\}\s*$") | alone
 
 
 def _text(value: Column, text: Column, name: str) -> Column:
-    """A decoded text field: JSON text as it is, a JSON number as written, any other type as NULL.
+    """A decoded text field: JSON text as it is, a JSON number as text of its value, any other type as NULL.
 
-    ``from_json`` gives numbers in its own notation and turns other types into
-    text. The extra parse runs only where the field may not be JSON text.
+    ``from_json`` turns other types into text as well, and quotes infinite
+    numbers. The extra parse runs only where the field may not be JSON text.
     """
     kind = _json_type(text, name)
-    written = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
     return (
         F.when(~text.rlike(rf'"{name}"\s*:\s*[^"\sn]'), value)
         .when(kind == "STRING", value)
-        .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.try_element_at(same, F.lit(-1)), value))
+        .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.btrim(value, F.lit('"')))
     )
 
 
