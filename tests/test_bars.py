@@ -243,3 +243,11 @@ def test_reconciliation_names_the_side_that_lacks_a_bar(spark):
     quotes = spark.sql("SELECT symbol, make_timestamp_ntz(2026, 2, 3, 10, m, 0) AS bar_time, CAST(c AS DOUBLE) AS quote_close FROM VALUES ('A', 0, 1.25), ('a', 5, NULL) t(symbol, m, c)")
     rows = {(r["symbol"], r["bar_time"].minute): (r["status"], r["close_diff"]) for r in br.reconciled_with_quotes(history, quotes).collect()}
     assert rows == {("A", 0): ("both", 0.25), ("A", 5): ("history_only", None), ("a", 5): ("quotes_only", None)}
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_market_movers_equal_their_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    movers = bar_jobs.market_movers(spark, root)
+    found = rows_of(movers)
+    assert found and found == duck_rows(root, bar_jobs.MARKET_MOVERS_SQL, movers.columns)

@@ -125,3 +125,25 @@ def test_encoded_value_has_every_key_and_bare_nan(spark):
     value = msg.encode_bars(df).first()["value"]
     assert '"id":null' in value and '"date":null' in value and '"high":null' in value
     assert '"open":NaN' in value and '"low":Infinity' in value
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_every_record_is_kept_or_a_dead_letter(spark, request, which):
+    root = request.getfixturevalue(which)
+    letters = gate_jobs.dead_letter_messages(spark, root)
+    dropped = {r["landing_batch"]: r["dropped"] for r in gate_jobs.batch_counts(spark, root).collect() if r["dropped"]}
+    assert {r["landing_batch"]: r["count"] for r in letters.groupBy("landing_batch").count().collect()} == dropped
+
+
+def test_reasons_of_dead_letters(spark):
+    # Messages made up for the test.
+    reasons = {
+        None: "no_value", "": "not_json", "ping": "not_json", "null": "not_json", '[{"symbol": "A"}]': "not_json", "{ping}": "not_json",
+        '{"open": 1': "not_json", '{"open": 1} x': "not_json", "{}": "no_symbol", '{"Symbol": "A"}': "no_symbol", '{"symbol": null}': "no_symbol",
+        '{"symbol": [1], "open": NaN}': "no_symbol",
+    }
+    rows = [(0, i, 0, None, value) for i, value in enumerate(reasons)] + [(0, 99, 0, None, '{"symbol": ""}')]
+    schema = "topic_part int, msg_offset long, landing_batch long, arrived_at timestamp, value string"
+    found = msg.dead_letters(spark.createDataFrame(rows + rows[:3], schema)).collect()
+    assert len(found) == len(reasons)
+    assert {r["value"]: r["reason"] for r in found} == reasons

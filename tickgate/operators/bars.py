@@ -106,6 +106,27 @@ def daily_close_returns(daily: DataFrame) -> DataFrame:
     return prev.withColumn("ret", ret)
 
 
+def market_movers(returns: DataFrame, trading_days: DataFrame, places: int = 10) -> DataFrame:
+    """The strongest gainers and losers of each day, among symbols that also traded on the market's previous day.
+
+    ``trading_days`` has one row per day on which any symbol traded. Equal
+    returns are placed by symbol.
+    """
+    calendar = trading_days.select("day", F.lag("day").over(Window.orderBy("day")).alias("prev_day"))
+    ret = F.col("ret")
+    moved = (
+        returns.where(~F.isnan(ret) & (F.abs(ret) != float("inf")) & (ret != 0))
+        .join(calendar, ["day", "prev_day"], "left_semi")
+        .withColumn("side", F.when(ret > 0, "gainer").otherwise("loser"))
+    )
+    strongest = Window.partitionBy("day", "side").orderBy(F.desc(F.abs("ret")), "symbol")
+    return (
+        moved.withColumn("place", F.row_number().over(strongest))
+        .where(F.col("place") <= places)
+        .select("day", "side", "place", "symbol", "prev_close", "close", "ret")
+    )
+
+
 def trailing_hour_mean_close(versions: DataFrame) -> DataFrame:
     """Mean of the non-NULL closes in (bar_time - 60 min, bar_time] per symbol.
 

@@ -114,6 +114,20 @@ def drop_unkeyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("symbol").isNotNull())
 
 
+def dead_letters(messages: DataFrame) -> DataFrame:
+    """Records that are dropped for want of a symbol, with their raw value and the reason.
+
+    The reason is ``no_value``, ``not_json`` (not one JSON object) or ``no_symbol``.
+    """
+    kept = POSITION_COLUMNS + ("arrived_at", "value")
+    dropped = decode_messages(messages, kept).where(F.col("symbol").isNull()).select(*kept).distinct()
+    text = F.col("value").cast("string")
+    broken = F.from_json(text, "symbol string, _corrupt_record string")["_corrupt_record"].isNotNull()
+    is_object = text.rlike(r"^\s*\{") & _one_object(text) & ~broken
+    reason = F.when(text.isNull(), "no_value").when(~is_object, "not_json").otherwise("no_symbol")
+    return dropped.withColumn("reason", reason)
+
+
 def decoded_records(messages: DataFrame, keep: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
     """Decode landed messages and collapse landed copies to one row per record."""
     return distinct_records(decode_messages(messages, keep))

@@ -114,6 +114,23 @@ SELECT symbol, day, prev_day, close, prev_close,
 FROM paired WHERE prev_day IS NOT NULL"""
 
 
+def market_movers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten strongest gainers and losers of every trading day."""
+    daily = br.daily_ohlc(latest_versions(spark, root))
+    return br.market_movers(br.daily_close_returns(daily), daily.select("day").distinct())
+
+
+MARKET_MOVERS_SQL = f"""WITH returns AS ({DAILY_CLOSE_RETURNS_SQL}),
+days AS (SELECT DISTINCT CAST(bar_time AS DATE) AS day FROM ({BARS_LATEST_VERSION_SQL})),
+calendar AS (SELECT day, lag(day) OVER (ORDER BY day) AS prev_day FROM days),
+moved AS (SELECT r.*, CASE WHEN ret > 0 THEN 'gainer' ELSE 'loser' END AS side
+          FROM returns r JOIN calendar c ON r.day = c.day AND r.prev_day = c.prev_day
+          WHERE isfinite(ret) AND ret <> 0)
+SELECT day, side, row_number() OVER (PARTITION BY day, side ORDER BY abs(ret) DESC, symbol) AS place,
+       symbol, prev_close, close, ret
+FROM moved QUALIFY place <= 10"""
+
+
 def trailing_hour_mean_close(spark: SparkSession, root: str) -> DataFrame:
     return br.trailing_hour_mean_close(latest_versions(spark, root))
 

@@ -61,6 +61,14 @@ def drop_unkeyed(spark: SparkSession, root: str) -> DataFrame:
     return msg.drop_unkeyed(decode_messages(spark, root))
 
 
+def dead_letter_messages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the records that are dropped before the checks to their own table, so that they can be examined and sent again."""
+    out = f"{out_dir or new_run_dir(spark, 'dead-letters')}/dead_letters"
+    sinks.write_batches(msg.dead_letters(tables.bar_messages(spark, root)), out)
+    schema = "topic_part int, msg_offset long, arrived_at timestamp, value string, reason string, landing_batch long"
+    return sinks.read_table(spark, out, schema).select("topic_part", "msg_offset", "landing_batch", "arrived_at", "value", "reason")
+
+
 def allow_list(spark: SparkSession, root: str) -> DataFrame:
     return allowed_symbols(spark, root)
 
