@@ -6,6 +6,7 @@ import json
 import re
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tickgate.operators import messages as msg
@@ -150,3 +151,33 @@ def test_volume_and_close_of_a_bar_come_from_its_latest_fetch(spark):
     assert [(r["symbol"], str(r["day"]), r["bars"], r["volume"]) for r in pl.daily_volume(parsed).collect()] == [("ABC", "2026-02-03", 2, 37)]
     closes = {r["bar_time"].minute: r["quote_close"] for r in pl.latest_quote_closes(parsed).collect()}
     assert closes == {0: None, 5: None, 10: 2.0}
+
+
+def test_daily_vwap_matches_a_plain_reading(spark, odd, sf0001):
+    for root in (odd, sf0001):
+        latest = {}
+        for row in pd.read_parquet(f"{root}/quote_payloads.parquet").itertuples():
+            try:
+                doc = json.loads(row.body) if row.body is not None else None
+            except ValueError:
+                continue
+            names = list(doc["Meta Data"].values()) if isinstance(doc, dict) and isinstance(doc.get("Meta Data"), dict) else []
+            series = doc.get("Time Series (5min)") if isinstance(doc, dict) else None
+            if len(names) < 2 or not isinstance(series, dict):
+                continue
+            for date, entry in series.items():
+                texts = [entry.get(key, "") for key in ("2. high", "3. low", "4. close")]
+                if not all(re.fullmatch(r"[0-9]+([.][0-9]+)?", text) and float(text) > 0 for text in texts) or not entry.get("5. volume", "").isdigit():
+                    continue
+                key, order = (names[1], date), (row.fetched_at, row.fetch_id)
+                if key not in latest or order >= latest[key][0]:
+                    latest[key] = (order, sum(map(float, texts)) / 3, int(entry["5. volume"]))
+        days = {}
+        for (symbol, date), (_order, price, volume) in latest.items():
+            days.setdefault((symbol, date[:10]), []).append((price, volume))
+        found = {(r["symbol"], str(r["day"])): (r["bars"], r["vwap"]) for r in payload_jobs.daily_vwap(spark, root).collect()}
+        assert found.keys() == days.keys() and days
+        for key, bars in days.items():
+            total = sum(volume for _price, volume in bars)
+            assert found[key][0] == len(bars)
+            assert found[key][1] == (pytest.approx(sum(price * volume for price, volume in bars) / total) if total else None)

@@ -49,3 +49,7 @@ def quote_payload_ingest(spark: SparkSession, root: str, out_dir: str | None = N
 
 def daily_volume(spark: SparkSession, root: str) -> DataFrame:
     return pl.daily_volume(pl.parse_payloads(tables.quote_payloads(spark, root)))
+
+
+def daily_vwap(spark: SparkSession, root: str) -> DataFrame:
+    return pl.daily_vwap(pl.parse_payloads(tables.quote_payloads(spark, root)))
