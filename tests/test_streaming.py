@@ -140,6 +140,21 @@ def test_late_files_change_only_their_batch(spark, allow, landing, paths, files)
     assert snapshot_symbols(spark, paths) == ["MSFT", "TSLA"]
 
 
+def test_accepted_bars_are_handed_over_and_taken_back(spark, allow, landing, paths, scratch_dir):
+    def first_bars():
+        gated.run_gated_stream(spark, landing.root, allow, paths)
+        stateful.run_bar_stream(spark, paths.accepted, sources.ACCEPTED_SCHEMA, out)
+        return {(r["symbol"], r["landing_batch"]) for r in stateful.deduplicated_bars(spark, out).collect()}
+
+    out = os.path.join(scratch_dir, "bars")
+    landing.land(0, [bar("TSLA", 1.0, 2.0, 0.5, 1.5), bar("MSFT", 1.0, 2.0, 0.5, 1.5)], files=2)
+    landing.land(1, [bar("TSLA", 1.0, 2.0, 0.5, 1.5)])
+    assert first_bars() == {("TSLA", 0), ("MSFT", 0)}
+    # A late file with a symbol that is not allowed blocks the first batch, so the second one's bar is the first now.
+    landing.land(0, [bar("NOPE", 1.0, 2.0, 0.5, 1.5)], name="late")
+    assert first_bars() == {("TSLA", 1)}
+
+
 def test_stream_takes_batches_that_land_while_it_runs(spark, allow, landing, paths):
     def wait_for(batches):
         give_up = time.time() + 120

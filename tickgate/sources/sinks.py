@@ -92,10 +92,6 @@ def append_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("l
     df.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 @dataclass(frozen=True)
 class Database:
     """A database that receives the tables over JDBC. The caller gives the credentials in ``properties``."""

@@ -5,7 +5,8 @@ is judged once all its files are there, and judged again when it gets more.
 Everything is keyed by landing batch, and a judged batch replaces whatever
 earlier judgements of it left:
 
-- accepted bars: the bars of loaded batches; a batch that turns bad is taken back;
+- accepted bars: the bars of loaded batches; a batch that turns bad is taken back.
+  Completion records hand them over to further streams;
 - snapshots: the per-symbol averages of every loaded batch. The current ones are
   those of the highest loaded batch, so a late batch never hides a newer one;
 - quarantine (optional): the bars of blocked batches with the reasons;
@@ -224,6 +225,7 @@ class GatedBatchWriter:
         )
         if self.database:
             self.database.append_missing(gate.gated_bars(kept, judged), "stocks", outcomes)
+        handover.complete(spark, self.paths.accepted, outcomes)
         judged.select(*sinks.columns_of(JUDGEMENT_SCHEMA)).coalesce(1).write.mode("append").parquet(self.paths.judgements)
         if self.database:
             self.database.replace(snapshot(spark, self.paths), "stock_analytics")
