@@ -16,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgate.llm.sampling import bounded_sample
 from tickgate.llm.storage import saved
 from tickgate.llm.words import in_chunks
 
 BUCKETS = 1 << 16
-# Labelled texts the trigram model is fitted on at most, and languages it tells apart at most.
-FIT_TEXTS = 20_000
-LANGUAGES = 200
+_PARTS = 1 << 40
+# Labelled texts of each language that the trigram model is fitted on, about and at most.
+FIT_TEXTS = 2_000
 # Trigrams overlap, so a text counts as at most this many independent ones.
 INDEPENDENT = 60.0
 # How often a declared language is right, and the rows that a prior above weighs as much as.
@@ -72,24 +71,32 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
+def _sample_by_language(texts: DataFrame, key: str, rows: int) -> DataFrame:
+    """About `rows` texts of each declared language, or all if it has fewer, chosen by a hash of the key."""
+    languages = saved(texts.where("declared is not null").groupBy("declared").agg(F.count("*").alias("labelled")), "languages")
+    draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(_PARTS)) / F.lit(float(_PARTS))
+    return texts.join(F.broadcast(languages), "declared").where(draw * F.col("labelled") < rows).select("text", "declared")
+
+
 def fit_trigrams(texts: DataFrame, key: str, rows: int = FIT_TEXTS) -> tuple[list[str], np.ndarray]:
-    """Languages and the log-probability of each trigram bucket in them, from a bounded sample of (key, text, declared)."""
-    labelled = texts.where("declared is not null").select(key, "text", "declared")
+    """Every declared language and the log-probability of each trigram bucket in it.
+
+    `texts` has the columns key, text and declared. Each language is fitted on a
+    sample of about `rows` of its texts, so a rare one is known as well.
+    """
     counts = (
-        bounded_sample(labelled, key, rows)
-        .select("text", "declared")
+        _sample_by_language(texts.select(key, "text", "declared"), key, rows)
         .mapInArrow(_count_trigrams, "declared string, bucket long, seen long")
         .groupBy("declared", "bucket")
         .agg(F.sum("seen").alias("seen"))
+        .groupBy("declared")
+        .agg(F.collect_list("bucket").alias("buckets"), F.collect_list("seen").alias("seen"))
     )
-    counts = saved(counts, "trigram-counts")
-    top = counts.groupBy("declared").agg(F.sum("seen").alias("seen")).orderBy(F.desc("seen"), "declared").limit(LANGUAGES)
-    names = sorted(row["declared"] for row in top.collect())
-    model = np.full((BUCKETS, len(names)), 0.5)
-    for place, name in enumerate(names):
-        own = counts.where(F.col("declared") == name).select("bucket", "seen").toPandas()
-        model[own["bucket"], place] += own["seen"]
-    return names, np.log(model / model.sum(axis=0)).astype(np.float32)
+    learned = saved(counts, "trigram-counts").orderBy("declared").toPandas()
+    model = np.full((BUCKETS, len(learned)), 0.5)
+    for place, (buckets, seen) in enumerate(zip(learned["buckets"], learned["seen"], strict=True)):
+        model[np.asarray(buckets), place] += np.asarray(seen)
+    return learned["declared"].tolist(), np.log(model / model.sum(axis=0)).astype(np.float32)
 
 
 def _score(model: np.ndarray, columns: list[str]):

@@ -25,10 +25,19 @@ PATTERNS = (
     ),
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
-    # Opaque tokens that stand alone; reported only where their value is a live credential found by the others.
-    ("bare", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{12,}", 0, 12),
+    # Tokens with a digit, whole or what follows a "=" or "/" in them; reported only where their value is a live
+    # credential found by the others. Plain words are left out: a password that is one says nothing about its other uses.
+    ("bare", r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{7,}[A-Za-z0-9+/_=-]", 0, 8),
+    (
+        "part",
+        r"(?<==)(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{7,}[A-Za-z0-9+/_=-]=?"
+        r"|(?<=/)(?=[A-Za-z+_.-]*+[0-9])[A-Za-z0-9+_.-]{7,}[A-Za-z0-9+_=-]=?",
+        0,
+        8,
+    ),
 )
 KINDS = [kind for kind, *_ in PATTERNS]
+BARE = KINDS.index("bare")
 # Values held by at least so many owners are examples.
 EXAMPLE_OWNERS = 3
 
@@ -84,10 +93,11 @@ def _candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
             "doc_id",
             "owner",
             "repository",
-            F.when(F.col("found"), F.col("kind")).alias("kind"),
+            F.when(F.col("found"), F.least("kind", F.lit(BARE))).alias("kind"),
             (F.col("end") - F.col("size")).alias("start"),
             "end",
-            F.sha2("value", 256).alias("value_sha256"),
+            # A full stop behind a value ends the sentence. Rows without a value have keys of their own, so no task gets them all.
+            F.when(F.col("found"), F.sha2(F.rtrim("value", F.lit(".")), 256)).otherwise(F.col("row").cast("string")).alias("value_sha256"),
         )
     )
 
@@ -95,7 +105,7 @@ def _candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
 def secret_ownership(candidates: DataFrame) -> DataFrame:
     """Distinct repositories and owners of every value that a credential pattern found, by the hash of the value."""
     return (
-        candidates.where(F.col("kind") < KINDS.index("bare"))
+        candidates.where(F.col("kind") < BARE)
         .groupBy("value_sha256")
         .agg(F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners"))
     )
@@ -122,7 +132,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     unknown counts as live.
     """
     candidates = saved(_candidates(docs, owner, repository), "secret-candidates")
-    bare = F.col("kind") == KINDS.index("bare")
+    bare = F.col("kind") == BARE
     place = Window.partitionBy("row").orderBy("start", "kind")
     before, after = place.rowsBetween(Window.unboundedPreceding, 0), place.rowsBetween(0, Window.unboundedFollowing)
     live = F.col("owners") < example_owners
@@ -144,7 +154,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         )
     )
     span = F.struct("start", "kind", "end")
-    counts = [F.count_if(F.col("kind") == KINDS.index(kind)).alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.count_if(F.col("kind") == KINDS.index(kind)).alias(f"n_{kind}") for kind in KINDS[: BARE + 1]]
     return (
         judged.groupBy("row", "doc_id")
         .agg(
