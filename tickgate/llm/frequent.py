@@ -73,8 +73,15 @@ def where_shared(table: DataFrame, value: str, owner: str) -> DataFrame:
 
     Needs a column `ranked`, true for values known to be frequent: these count
     as shared, and their rows are spread instead of being brought together.
+    Adds `rows`, how many rows the value has; null for values known to be frequent.
     """
     spread = F.when(F.col("ranked"), F.pmod(F.col(owner), F.lit(1024))).otherwise(F.lit(0))
     together = Window.partitionBy(value, "spread")
     several = F.min(owner).over(together) != F.max(owner).over(together)
-    return table.withColumn("spread", spread).withColumn("several", F.col("ranked") | several).where("several").drop("spread", "several")
+    return (
+        table.withColumn("spread", spread)
+        .withColumn("several", F.col("ranked") | several)
+        .withColumn("rows", F.when(~F.col("ranked"), F.count("*").over(together)))
+        .where("several")
+        .drop("spread", "several")
+    )
