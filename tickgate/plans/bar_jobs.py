@@ -342,7 +342,7 @@ def upsert_accepted(spark: SparkSession, target_path: str, source: DataFrame) ->
     merged = merged_bars(touched, source).withColumn("day", F.to_date("bar_time"))
     # The merge reads the partitions it replaces; cut the lineage into the shared checkpoint folder first.
     merged = merged.checkpoint(eager=True)
-    sinks.write_batches(merged, target_path, ("day",))
+    sinks.write_partitions(merged, target_path, ("day",))
 
 
 def accepted_bars_upsert(spark: SparkSession, root: str, target_path: str | None = None) -> DataFrame:
@@ -350,7 +350,7 @@ def accepted_bars_upsert(spark: SparkSession, root: str, target_path: str | None
     path = target_path or new_run_dir(spark, "accepted-upsert")
     versions = latest_versions(spark, root).drop("loaded_at")
     initial = versions.withColumn("origin", F.lit("kept")).withColumn("day", F.to_date("bar_time"))
-    sinks.write_batches(initial, path, ("day",))
+    sinks.write_partitions(initial, path, ("day",))
     source = gate_jobs.accepted_frame(spark, root, with_arrival=True)
     upsert_accepted(spark, path, source)
     return spark.read.parquet(path).select("symbol", "bar_time", "id", *PRICES, "origin")

@@ -1,9 +1,13 @@
 """Hand-over of whole landing batches from the job that writes them to the streams that read them.
 
 A landing batch may lie in any number of files. Once all are written, its
-writer leaves a completion record that lists them. Streams read these records
+writer leaves a completion record that names them. Streams read these records
 rather than the files, so they always see a batch whole. A batch that gets
 more files later gets a further record, and its readers take it anew.
+
+A batch has a folder of its own, or shares one with the batches that were
+written along with it. Batches that are completed together share one file of
+records, so the number of files follows the number of writes, not of batches.
 """
 
 from __future__ import annotations
@@ -13,17 +17,19 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RECORD_SCHEMA = "landing_batch long, files array<string>, completed_ms long"
+# ``files`` is NULL if all files of the folder count.
+RECORD_SCHEMA = "landing_batch long, folder string, files array<string>, completed_ms long"
 
 
 def records_path(path: str) -> str:
     return f"{path.rstrip('/')}-completed"
 
 
-def batch_folder(path: str, number: int) -> str:
-    return f"{path.rstrip('/')}/landing_batch={number}"
+def batch_folder(number: int) -> str:
+    return f"landing_batch={number}"
 
 
 def _file_names(spark: SparkSession, folder: str) -> list[str] | None:
@@ -34,47 +40,62 @@ def _file_names(spark: SparkSession, folder: str) -> list[str] | None:
         return None
 
 
-def batch_exists(spark: SparkSession, path: str, number: int) -> bool:
-    return _file_names(spark, batch_folder(path, number)) is not None
-
-
 def complete(spark: SparkSession, path: str, batches: Iterable[int]) -> None:
-    """Record that these landing batches of the table at ``path`` are complete with the files they have now.
+    """Record that these landing batches, each in its own folder, are complete with the files they have now.
 
-    Batches without a folder get no record. One task writes the records in
-    the order of the batches, so that a stream finds them in that order.
+    Batches without a folder get no record.
     """
     now = int(time.time() * 1000)
-    listed = ((number, _file_names(spark, batch_folder(path, number))) for number in sorted(batches))
-    rows = [(number, names, now) for number, names in listed if names is not None]
+    folders = [(number, batch_folder(number)) for number in sorted(batches)]
+    rows = [(number, folder, _file_names(spark, f"{path}/{folder}"), now) for number, folder in folders]
+    rows = [row for row in rows if row[2] is not None]
     if rows:
-        records = spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).sortWithinPartitions("landing_batch")
-        records.write.mode("append").partitionBy("landing_batch").json(records_path(path))
+        _record(spark.createDataFrame(rows, RECORD_SCHEMA), path)
+
+
+def complete_together(batches: DataFrame, path: str, folder: str) -> None:
+    """Record that a folder, which never changes again, holds all rows of these landing batches; some may have none."""
+    now = F.lit(int(time.time() * 1000)).cast("long")
+    nothing = F.lit(None).cast("array<string>")
+    _record(batches.select("landing_batch", F.lit(folder).alias("folder"), nothing.alias("files"), now.alias("completed_ms")), path)
+
+
+def _record(records: DataFrame, path: str) -> None:
+    records.coalesce(1).write.mode("append").json(records_path(path))
 
 
 def completed_batches(spark: SparkSession, path: str, batches_per_trigger: int | None = None) -> DataFrame:
-    """The completion records of a table as a stream; by default a micro-batch takes all there are."""
+    """The completion records of a table as a stream; by default a micro-batch takes all there are.
+
+    Batches that were completed together count as one for ``batches_per_trigger``.
+    """
     reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", "3650d")
     if batches_per_trigger:
         reader = reader.option("maxFilesPerTrigger", batches_per_trigger)
     return reader.json(records_path(path))
 
 
-def latest_files(records: DataFrame) -> dict[int, list[str]]:
-    """The files of each landing batch by its latest record, in the order of the batches."""
-    found = {row["landing_batch"]: row["files"] for row in sorted(records.collect(), key=lambda row: row["completed_ms"])}
-    return dict(sorted(found.items()))
+def latest_records(records: DataFrame) -> DataFrame:
+    """The latest completion record of each landing batch."""
+    record = F.max_by(F.struct("folder", "files", "completed_ms"), "completed_ms").alias("record")
+    return records.groupBy("landing_batch").agg(record).select("landing_batch", "record.*")
 
 
-def earlier_files(spark: SparkSession, path: str, first: int, last: int) -> dict[int, list[str]]:
-    """The files of all completed landing batches from ``first`` to ``last``."""
+def earlier_records(spark: SparkSession, path: str, first: int, last: int) -> DataFrame:
+    """The completion records of all landing batches from ``first`` to ``last``."""
     records = spark.read.schema(RECORD_SCHEMA).json(records_path(path))
-    return latest_files(records.where(records["landing_batch"].between(first, last)))
+    return records.where(F.col("landing_batch").between(first, last))
 
 
-def read_files(spark: SparkSession, path: str, files: dict[int, list[str]], schema: T.StructType) -> DataFrame:
-    """The rows of the given files of a table's landing batches."""
-    paths = [f"{batch_folder(path, number)}/{name}" for number, names in files.items() for name in names]
+def read_completed(records: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of landing batches as their records, one for each batch, name them."""
+    spark = records.sparkSession
+    places = records.select("folder", "files").distinct().collect()
+    paths = [f"{path}/{folder}{name}" for folder, files in places for name in ([""] if files is None else [f"/{file}" for file in files])]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*paths)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*paths)
+    # A shared folder may also hold batches that were written again elsewhere.
+    rows = rows.withColumn("folder", F.element_at(F.split("_metadata.file_path", "/"), -2))
+    wanted = F.broadcast(records.select("landing_batch", "folder"))
+    return rows.join(wanted, ["landing_batch", "folder"], "left_semi").select(schema.names)

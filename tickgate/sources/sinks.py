@@ -1,8 +1,10 @@
 """Sinks for accepted bars, snapshots, reports and history.
 
-Batch-keyed tables are Parquet partitioned by landing batch and written with
-dynamic partition overwrite, so writing a batch again replaces its partition
-instead of duplicating it. The snapshot is replaced whole (static overwrite).
+Tables that jobs write are Parquet partitioned by landing batch and
+written with dynamic partition overwrite, so writing a batch again replaces it
+instead of duplicating it. Tables that streams write only grow: each write adds
+a folder, and a log names the write that counts for each landing batch. The
+snapshot is replaced whole (static overwrite).
 The database and message-bus writers are the same DataFrame writes pointed at
 a JDBC table or a Kafka topic.
 """
@@ -30,12 +32,12 @@ def run_concurrently(writes: Sequence[Callable[[], None]]) -> None:
             future.result()
 
 
-def write_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("landing_batch",)) -> None:
-    """Replace exactly the partitions present in ``df``; other batches stay as they are.
+def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Replace exactly the partitions present in ``df``; the others stay as they are.
 
-    The REBALANCE hint groups rows by batch before the write: adaptive
-    execution packs small batches into few tasks and splits a hot batch over
-    several, so files are neither tiny nor one huge task per batch.
+    The REBALANCE hint groups rows by partition before the write: adaptive
+    execution packs small partitions into few tasks and splits a hot one over
+    several, so files are neither tiny nor one huge task per partition.
     """
     (
         df.hint("rebalance", *partition_cols)
@@ -46,18 +48,38 @@ def write_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("la
     )
 
 
-def replace_batches(df: DataFrame | None, path: str, batches: Iterable[int], spark: SparkSession, schema: str) -> None:
-    """Let ``df`` be all that the table holds of these landing batches; it may lack some, or be None for no rows at all.
+def write_batches(df: DataFrame, path: str) -> None:
+    """Replace exactly the landing batches present in ``df``; the others stay as they are."""
+    write_partitions(df, path, ("landing_batch",))
 
-    Folders of batches that were written before are emptied first, so nothing
-    stays of what ``df`` no longer has.
+
+def replace_batch(df: DataFrame | None, path: str, number: int, spark: SparkSession, schema: str) -> None:
+    """Let ``df``, or nothing, be all that a table with a folder for each landing batch holds of this one."""
+    rows = spark.createDataFrame([], schema) if df is None else df.select(*columns_of(schema))
+    write_snapshot(rows.drop("landing_batch"), f"{path}/{handover.batch_folder(number)}")
+
+
+def version_folder(written_ms: int) -> str:
+    return f"written_ms={written_ms}"
+
+
+def append_version(df: DataFrame, path: str, schema: str, written_ms: int) -> None:
+    """Add the rows of some landing batches in a folder of their own, named by the time of this write.
+
+    They count once a log names this time for their batches; see :func:`current_rows`.
+    """
+    df.select(*columns_of(schema)).write.parquet(f"{path}/{version_folder(written_ms)}")
+
+
+def current_rows(spark: SparkSession, path: str, schema: str, log: DataFrame, writes: Sequence[int] | None = None) -> DataFrame:
+    """What the write that ``log`` names for each landing batch (landing_batch, written_ms) left of it in a table.
+
+    With ``writes`` only the folders of these writes are read.
     """
-    nothing = spark.createDataFrame([], schema).drop("landing_batch")
-    for number in batches:
-        if handover.batch_exists(spark, path, number):
-            write_snapshot(nothing, handover.batch_folder(path, number))
-    if df is not None:
-        write_batches(df.select(*columns_of(schema)), path)
+    table = read_table(spark, path, f"{schema}, written_ms long")
+    if writes is not None:
+        table = table.where(F.col("written_ms").isin(list(writes)))
+    return table.join(log.select("landing_batch", "written_ms"), ["landing_batch", "written_ms"], "left_semi").select(*columns_of(schema))
 
 
 def columns_of(schema: str) -> list[str]:
@@ -77,9 +99,9 @@ def latest_records(log: DataFrame, key: str, order: str) -> DataFrame:
     return log.groupBy(key).agg(F.max_by(F.struct(*log.columns), order).alias("record")).select("record.*")
 
 
-def read_batches(spark: SparkSession, path: str, partition_col: str = "landing_batch") -> DataFrame:
-    """Read a batch-partitioned table back with its batch key as bigint (folder names carry no type)."""
-    return spark.read.parquet(path).withColumn(partition_col, F.col(partition_col).cast("long"))
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of landing batches back with its batch key as bigint (folder names carry no type)."""
+    return spark.read.parquet(path).withColumn("landing_batch", F.col("landing_batch").cast("long"))
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
@@ -87,9 +109,9 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
-def append_batches(df: DataFrame, path: str, partition_cols: Sequence[str] = ("landing_batch",)) -> None:
-    """Add rows to a batch-partitioned table; what its partitions hold stays."""
-    df.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+def append_batches(df: DataFrame, path: str) -> None:
+    """Add rows to a table of landing batches; what it holds stays."""
+    df.hint("rebalance", "landing_batch").write.mode("append").partitionBy("landing_batch").parquet(path)
 
 
 @dataclass(frozen=True)

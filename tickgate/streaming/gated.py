@@ -2,8 +2,8 @@
 
 The stream reads completion records (``sources.handover``), so a landing batch
 is judged once all its files are there, and judged again when it gets more.
-Everything is keyed by landing batch, and a judged batch replaces whatever
-earlier judgements of it left:
+Everything is keyed by landing batch. The tables only grow, and of each batch
+the rows of its latest judgement count:
 
 - accepted bars: the bars of loaded batches; a batch that turns bad is taken back.
   Completion records hand them over to further streams;
@@ -20,7 +20,7 @@ order of arrival, the grouping into micro-batches, or restarts.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -93,19 +93,24 @@ def judgements(spark: SparkSession, paths: GatedPaths) -> DataFrame:
     return sinks.latest_records(sinks.read_table(spark, paths.judgements, JUDGEMENT_SCHEMA), "landing_batch", "judged_ms")
 
 
+def _current(spark: SparkSession, paths: GatedPaths, path: str, schema: str) -> DataFrame:
+    log = judgements(spark, paths).withColumnRenamed("judged_ms", "written_ms")
+    return sinks.current_rows(spark, path, schema, log)
+
+
 def accepted_bars(spark: SparkSession, paths: GatedPaths) -> DataFrame:
-    return sinks.read_table(spark, paths.accepted, STORED_SCHEMA)
+    return _current(spark, paths, paths.accepted, STORED_SCHEMA)
 
 
 def quarantined_bars(spark: SparkSession, paths: GatedPaths) -> DataFrame:
-    return sinks.read_table(spark, paths.quarantine, QUARANTINE_SCHEMA)
+    return _current(spark, paths, paths.quarantine, QUARANTINE_SCHEMA)
 
 
 def snapshot(spark: SparkSession, paths: GatedPaths) -> DataFrame:
     """Per-symbol averages of the highest loaded landing batch."""
-    highest = gate.latest_loaded_batch(judgements(spark, paths)).first()
-    averages = sinks.read_table(spark, paths.snapshots, AVERAGES_SCHEMA)
-    return averages.where(F.col("landing_batch") == (highest["landing_batch"] if highest else None)).drop("landing_batch")
+    judged = judgements(spark, paths).withColumnRenamed("judged_ms", "written_ms")
+    highest = judged.join(F.broadcast(gate.latest_loaded_batch(judged)), "landing_batch", "left_semi")
+    return sinks.current_rows(spark, paths.snapshots, AVERAGES_SCHEMA, highest).drop("landing_batch")
 
 
 def batch_monitor(spark: SparkSession, paths: GatedPaths) -> DataFrame:
@@ -179,58 +184,67 @@ class GatedBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if self.landing:
-            files = handover.latest_files(batch)
-            if not files:
-                return
-            messages = handover.read_files(spark, self.landing, files, MESSAGE_SCHEMA)
+            messages = handover.read_completed(handover.latest_records(batch), self.landing, MESSAGE_SCHEMA)
         else:
             number = self.numbering.first_batch(spark, judgements(spark, self.paths)) + batch_id
             messages = batch.withColumn("landing_batch", F.lit(number).cast("long"))
         records = msg.decoded_records(messages, POSITION_COLUMNS + ("arrived_at",)).persist(StorageLevel.MEMORY_AND_DISK)
         averages = gate.symbol_averages(msg.drop_unkeyed(records), ["landing_batch"]).persist()
-        judged = self._judgement(records, averages).persist()
+        clock = int(time.time() * 1000)
+        judged = self._judgement(records, averages, clock).persist()
         try:
-            self._write(records, averages, judged)
+            if judged.count():
+                self._write(records, averages, judged, clock)
         finally:
             for table in (judged, averages, records):
                 table.unpersist()
 
-    def _judgement(self, records: DataFrame, averages: DataFrame) -> DataFrame:
+    def _judgement(self, records: DataFrame, averages: DataFrame, clock: int) -> DataFrame:
         counts = chk.count_checks(averages, chk.summary_checks_list(), ["landing_batch"])
         nested = F.struct(*[name for name in counts.columns if name != "landing_batch"]).alias("averages")
         return (
             gate.judge_records(records, self.allow)
             .join(counts.select("landing_batch", nested), "landing_batch", "left")
-            .withColumn("judged_ms", F.lit(int(time.time() * 1000)).cast("long"))
+            .withColumn("judged_ms", F.lit(clock).cast("long"))
         )
 
-    def _write(self, records: DataFrame, averages: DataFrame, judged: DataFrame) -> None:
-        """All tables at once, then the judgements, which mark the batches as done."""
-        outcomes = {row["landing_batch"]: row["outcome"] for row in judged.select("landing_batch", "outcome").collect()}
-        if not outcomes:
-            return
+    def _write(self, records: DataFrame, averages: DataFrame, judged: DataFrame, clock: int) -> None:
+        """All tables at once, then the judgements, which mark the batches as done and make their rows count."""
         spark, kept = judged.sparkSession, msg.drop_unkeyed(records)
         tables = [
-            (gate.LOADED, gate.gated_bars(kept, judged), self.paths.accepted, STORED_SCHEMA),
-            (gate.LOADED, gate.gated_bars(averages, judged), self.paths.snapshots, AVERAGES_SCHEMA),
+            (gate.gated_bars(kept, judged), self.paths.accepted, STORED_SCHEMA),
+            (gate.gated_bars(averages, judged), self.paths.snapshots, AVERAGES_SCHEMA),
         ]
         if self.quarantine:
-            quarantined = gate.quarantined_bars(kept, judged, self.allow)
-            tables.append((gate.BLOCKED, quarantined, self.paths.quarantine, QUARANTINE_SCHEMA))
-        sinks.run_concurrently(
-            [
-                partial(sinks.replace_batches, rows if outcome in outcomes.values() else None, path, outcomes, spark, schema)
-                for outcome, rows, path, schema in tables
-            ]
-        )
+            tables.append((gate.quarantined_bars(kept, judged, self.allow), self.paths.quarantine, QUARANTINE_SCHEMA))
+        sinks.run_concurrently([partial(sinks.append_version, *table, clock) for table in tables])
         if self.database:
-            self.database.append_missing(gate.gated_bars(kept, judged), "stocks", outcomes)
-        handover.complete(spark, self.paths.accepted, outcomes)
+            batches = [row[0] for row in judged.select("landing_batch").collect()]
+            self.database.append_missing(gate.gated_bars(kept, judged), "stocks", batches)
+        handover.complete_together(judged, self.paths.accepted, sinks.version_folder(clock))
         judged.select(*sinks.columns_of(JUDGEMENT_SCHEMA)).coalesce(1).write.mode("append").parquet(self.paths.judgements)
         if self.database:
             self.database.replace(snapshot(spark, self.paths), "stock_analytics")
 
 
+def start_handler(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Hand the micro-batches of a stream to ``handler``, by default until none is left.
+
+    Shuffles are sized to the session's cores, as a micro-batch is small.
+    """
+    spark = stream.sparkSession
+    setting = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, str(max(1, min(int(previous), spark.sparkContext.defaultParallelism))))
+    try:
+        writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        spark.conf.set(setting, previous)
+
+
 def start_gated_stream(
     messages: DataFrame,
     allow: DataFrame,
@@ -243,22 +257,9 @@ def start_gated_stream(
 
     By default it takes everything available and ends; with a ``trigger`` such
     as ``{"processingTime": "10 seconds"}`` it runs until it is stopped. Either
-    way it resumes from its checkpoint. Shuffles are sized to the session's
-    cores, as a micro-batch is small. ``options`` go to :class:`GatedBatchWriter`.
+    way it resumes from its checkpoint. ``options`` go to :class:`GatedBatchWriter`.
     """
-    spark = messages.sparkSession
-    setting = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, str(max(1, min(int(previous), spark.sparkContext.defaultParallelism))))
-    try:
-        return (
-            messages.writeStream.foreachBatch(GatedBatchWriter(allow.persist(), paths, landing, **options))
-            .option("checkpointLocation", paths.checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
-    finally:
-        spark.conf.set(setting, previous)
+    return start_handler(messages, GatedBatchWriter(allow.persist(), paths, landing, **options), paths.checkpoint, trigger)
 
 
 def run_gated_stream(

@@ -125,7 +125,7 @@ class FetchGate:
             last = bars.agg(F.max("fetch_id")).first()[0]
             averages = gate.symbol_averages(bars.where(F.col("fetch_id") == last), ["landing_batch", "fetch_id"])
             for table, path, schema in ((bars, self.paths.accepted, BARS_SCHEMA), (averages, self.paths.snapshots, AVERAGES_SCHEMA)):
-                sinks.replace_batches(table if last is not None else None, path, [first + batch_id], spark, schema)
+                sinks.replace_batch(table if last is not None else None, path, first + batch_id, spark, schema)
             if self.database:
                 self.database.append_missing(bars, "stocks", [first + batch_id], ["fetch_id", "date"])
             clock = F.lit(int(time.time() * 1000)).cast("long").alias("judged_ms")

@@ -4,7 +4,7 @@ What a stream has to remember lies in its own tables, keyed by landing batch.
 Deduplication follows a watermark on the bar time: for a landing batch, the
 greatest bar time of all earlier batches minus two hours. A row below it is
 late. So a bar can only repeat one that an earlier batch gave at or after the
-watermark, and only the batches that hold such bars are read again.
+watermark, and only the writes that hold such bars are read again.
 
 A batch that gets more files after later ones were taken changes what was
 first and what was late in those, so they are taken again with it.
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickgate.functions.columns import bar_time, epoch_micros_ntz
+from tickgate.functions.sequence import max_before
 from tickgate.operators import bars as br
 from tickgate.operators import messages as msg
 from tickgate.schemas import MESSAGE_SCHEMA, PRICES
 from tickgate.sources import handover, sinks
+from tickgate.streaming.gated import start_handler
 
 WATERMARK_DELAY_MICROS = 2 * 3600 * 1_000_000
 ORDER_COLUMNS = ("landing_batch", "arrived_at", "topic_part", "msg_offset")
@@ -38,7 +40,7 @@ HOURS_SCHEMA = (
     "symbol string, hour_start timestamp_ntz, first_bar timestamp_ntz, last_bar timestamp_ntz, "
     f"{PRICES_DDL}, bars long, landing_batch long"
 )
-PROGRESS_SCHEMA = "landing_batch long, newest long, taken_ms long"
+PROGRESS_SCHEMA = "landing_batch long, newest long, written_ms long"
 SYMBOL_COUNT_SCHEMA = "symbol string, bars long, landing_batch long"
 LATEST_SCHEMA = f"symbol string, bar_time timestamp_ntz, arrived_at timestamp, topic_part int, msg_offset long, id string, {PRICES_DDL}, landing_batch long"
 
@@ -48,13 +50,11 @@ def timed_bars(accepted: DataFrame) -> DataFrame:
     return accepted.withColumn("bar_time", bar_time("date")).where(F.col("bar_time").isNotNull())
 
 
-def watermarks(newest: dict[int, int], seen: int | None) -> list[tuple[int, int | None]]:
-    """The watermark of each landing batch, from the newest bar time of each and of all before them (microseconds)."""
-    marks = []
-    for number, time_ in sorted(newest.items()):
-        marks.append((number, None if seen is None else seen - WATERMARK_DELAY_MICROS))
-        seen = time_ if seen is None else max(seen, time_)
-    return marks
+def watermarks(newest: DataFrame, seen: int | None) -> DataFrame:
+    """The watermark of each landing batch from the newest bar time of each; ``seen`` is that of all before them (microseconds)."""
+    before = max_before(newest, "landing_batch", "newest", "before")
+    mark = F.greatest("before", F.lit(seen).cast("long")) - WATERMARK_DELAY_MICROS
+    return before.select("landing_batch", mark.alias("mark"))
 
 
 def first_bars(on_time: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ class BarStream:
 
     ``accepted`` is the table whose completion records the stream carries. The
     results lie under ``root`` in ``first``, ``late`` and ``hours``, keyed by
-    landing batch.
+    landing batch. ``progress`` names the write that counts for each batch.
     """
 
     def __init__(self, accepted: str, schema: T.StructType, root: str):
@@ -91,30 +91,31 @@ class BarStream:
         self.root = root
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        spark, files = records.sparkSession, handover.latest_files(records)
-        if not files:
+        spark = records.sparkSession
+        start = records.agg(F.min("landing_batch")).first()[0]
+        if start is None:
             return
-        progress = sinks.latest_records(sinks.read_table(spark, f"{self.root}/progress", PROGRESS_SCHEMA), "landing_batch", "taken_ms").persist()
+        progress = taken_batches(spark, self.root).persist()
         last = progress.agg(F.max("landing_batch")).first()[0]
-        start = min(files)
         if last is not None and start <= last:
-            files = dict(sorted((handover.earlier_files(spark, self.accepted, start, last) | files).items()))
+            records = records.unionByName(handover.earlier_records(spark, self.accepted, start, last))
+        records = handover.latest_records(records).persist()
         before = progress.where(F.col("landing_batch") < start)
         seen = before.agg(F.max("newest")).first()[0]
-        recent = [row["landing_batch"] for row in before.where(F.col("newest") >= (seen or 0) - WATERMARK_DELAY_MICROS).collect()]
-        progress.unpersist()
-        rows = timed_bars(handover.read_files(spark, self.accepted, files, self.schema))
+        recent = before.where(F.col("newest") >= (seen or 0) - WATERMARK_DELAY_MICROS)
+        rows = timed_bars(handover.read_completed(records, self.accepted, self.schema))
         rows = rows.withColumn("t", epoch_micros_ntz("bar_time")).persist()
+        newest = rows.groupBy("landing_batch").agg(F.max("t").alias("newest")).persist()
+        clock = int(time.time() * 1000)
         try:
-            newest = dict(rows.groupBy("landing_batch").agg(F.max("t")).collect())
-            self._write(spark, rows, watermarks(newest, seen), recent, files)
-            taken = [(number, newest.get(number), int(time.time() * 1000)) for number in files]
-            spark.createDataFrame(taken, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/progress")
+            self._write(spark, rows, watermarks(newest, seen), recent, clock)
+            log_taken(records.join(newest, "landing_batch", "left"), self.root, clock)
         finally:
-            rows.unpersist()
+            for table in (newest, rows, records, progress):
+                table.unpersist()
 
-    def _write(self, spark: SparkSession, rows: DataFrame, marks: list[tuple[int, int | None]], recent: list[int], files: dict) -> None:
-        marked = rows.join(F.broadcast(spark.createDataFrame(marks, "landing_batch long, mark long")), "landing_batch")
+    def _write(self, spark: SparkSession, rows: DataFrame, marks: DataFrame, recent: DataFrame, clock: int) -> None:
+        marked = rows.join(F.broadcast(marks), "landing_batch")
         is_late = F.coalesce(F.col("t") < F.col("mark"), F.lit(False))
         epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
         late = (
@@ -123,36 +124,51 @@ class BarStream:
             .withColumn("lateness", F.col("watermark") - F.col("bar_time"))
         )
         first = first_bars(marked.where(~is_late))
-        if recent:
-            folders = [handover.batch_folder(f"{self.root}/first", number) for number in recent if handover.batch_exists(spark, f"{self.root}/first", number)]
-            if folders:
-                known = spark.read.schema(FIRST_SCHEMA).option("basePath", f"{self.root}/first").parquet(*folders)
-                first = first.join(known.select("symbol", "bar_time"), ["symbol", "bar_time"], "left_anti")
+        writes = [row[0] for row in recent.select("written_ms").distinct().collect()]
+        if writes:
+            known = sinks.current_rows(spark, f"{self.root}/first", FIRST_SCHEMA, recent, writes)
+            first = first.join(known.select("symbol", "bar_time"), ["symbol", "bar_time"], "left_anti")
         first = first.persist()
         single = first.select("*", br.hour_start(F.col("bar_time")).alias("hour_start"), F.col("bar_time").alias("first_bar"), F.col("bar_time").alias("last_bar"), F.lit(1).alias("bars"))
         tables = {"first": (first, FIRST_SCHEMA), "late": (late, LATE_SCHEMA), "hours": (hours_of(single, ("landing_batch",)), HOURS_SCHEMA)}
         try:
             for name, (table, schema) in tables.items():
-                sinks.replace_batches(table, f"{self.root}/{name}", files, spark, schema)
+                sinks.append_version(table, f"{self.root}/{name}", schema, clock)
         finally:
             first.unpersist()
 
 
+def taken_batches(spark: SparkSession, root: str) -> DataFrame:
+    """When each landing batch was taken last, and its newest bar time."""
+    return sinks.latest_records(sinks.read_table(spark, f"{root}/progress", PROGRESS_SCHEMA), "landing_batch", "written_ms")
+
+
+def log_taken(batches: DataFrame, root: str, clock: int) -> None:
+    """Mark landing batches as done, which makes the rows written for them count."""
+    taken = batches.withColumn("written_ms", F.lit(clock).cast("long")).select(*sinks.columns_of(PROGRESS_SCHEMA))
+    taken.coalesce(1).write.mode("append").parquet(f"{root}/progress")
+
+
+def _results(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    return sinks.current_rows(spark, f"{root}/{name}", schema, taken_batches(spark, root))
+
+
 class BatchSummaries:
     """``foreachBatch`` handler that keeps a summary of each whole landing batch, to be merged when read."""
 
-    def __init__(self, source: str, source_schema: T.StructType, out: str, out_schema: str, summary: Callable[[DataFrame], DataFrame]):
+    def __init__(self, source: str, source_schema: T.StructType, root: str, name: str, out_schema: str, summary: Callable[[DataFrame], DataFrame]):
         self.source = source
         self.source_schema = source_schema
-        self.out = out
+        self.root = root
+        self.name = name
         self.out_schema = out_schema
         self.summary = summary
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        files = handover.latest_files(records)
-        if files:
-            rows = handover.read_files(records.sparkSession, self.source, files, self.source_schema)
-            sinks.replace_batches(self.summary(rows), self.out, files, records.sparkSession, self.out_schema)
+        records, clock = handover.latest_records(records), int(time.time() * 1000)
+        rows = handover.read_completed(records, self.source, self.source_schema)
+        sinks.append_version(self.summary(rows), f"{self.root}/{self.name}", self.out_schema, clock)
+        log_taken(records.withColumn("newest", F.lit(None).cast("long")), self.root, clock)
 
 
 def batch_symbol_counts(messages: DataFrame) -> DataFrame:
@@ -174,8 +190,7 @@ def latest_bars(bars: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
 
 def _follow(spark: SparkSession, table: str, handler, checkpoint: str, batches_per_trigger: int | None) -> None:
     """Hand a table's completion records to a handler until none is left."""
-    records = handover.completed_batches(spark, table, batches_per_trigger)
-    records.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    start_handler(handover.completed_batches(spark, table, batches_per_trigger), handler, checkpoint).awaitTermination()
 
 
 def run_bar_stream(spark: SparkSession, accepted: str, schema: T.StructType, root: str, batches_per_trigger: int | None = None) -> None:
@@ -184,27 +199,27 @@ def run_bar_stream(spark: SparkSession, accepted: str, schema: T.StructType, roo
 
 
 def deduplicated_bars(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.read_table(spark, f"{root}/first", FIRST_SCHEMA)
+    return _results(spark, root, "first", FIRST_SCHEMA)
 
 
 def late_bars(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.read_table(spark, f"{root}/late", LATE_SCHEMA)
+    return _results(spark, root, "late", LATE_SCHEMA)
 
 
 def hourly_bars(spark: SparkSession, root: str) -> DataFrame:
-    return hours_of(sinks.read_table(spark, f"{root}/hours", HOURS_SCHEMA))
+    return hours_of(_results(spark, root, "hours", HOURS_SCHEMA))
 
 
 def run_symbol_counts(spark: SparkSession, landing: str, root: str, batches_per_trigger: int | None = None) -> DataFrame:
     """Kept bars per symbol over all completed batches of the message stream, and the last batch with one of them."""
-    handler = BatchSummaries(landing, MESSAGE_SCHEMA, f"{root}/counts", SYMBOL_COUNT_SCHEMA, batch_symbol_counts)
+    handler = BatchSummaries(landing, MESSAGE_SCHEMA, root, "counts", SYMBOL_COUNT_SCHEMA, batch_symbol_counts)
     _follow(spark, landing, handler, f"{root}/_checkpoint", batches_per_trigger)
-    counts = sinks.read_table(spark, f"{root}/counts", SYMBOL_COUNT_SCHEMA)
+    counts = _results(spark, root, "counts", SYMBOL_COUNT_SCHEMA)
     return counts.groupBy("symbol").agg(F.sum("bars").alias("bars"), F.max("landing_batch").alias("last_batch"))
 
 
 def run_latest_bars(spark: SparkSession, accepted: str, schema: T.StructType, root: str, batches_per_trigger: int | None = None) -> DataFrame:
     """The newest accepted bar of every symbol over all completed batches."""
-    handler = BatchSummaries(accepted, schema, f"{root}/latest", LATEST_SCHEMA, batch_latest_bars)
+    handler = BatchSummaries(accepted, schema, root, "latest", LATEST_SCHEMA, batch_latest_bars)
     _follow(spark, accepted, handler, f"{root}/_checkpoint", batches_per_trigger)
-    return latest_bars(sinks.read_table(spark, f"{root}/latest", LATEST_SCHEMA))
+    return latest_bars(_results(spark, root, "latest", LATEST_SCHEMA))
