@@ -1,6 +1,6 @@
 """Sinks for accepted bars, snapshots, reports and history.
 
-Tables that jobs write are Parquet partitioned by landing batch and
+Tables that jobs write are Parquet partitioned by a hash of the landing batch and
 written with dynamic partition overwrite, so writing a batch again replaces it
 instead of duplicating it. Tables that streams write only grow: each write adds
 a folder, and a log names the write that counts for each landing batch. The
@@ -22,6 +22,10 @@ from pyspark.sql.types import StructType
 
 from tickgate.sources import handover
 
+# Partitions that landing batches are spread over, and their column.
+BUCKETS = 32
+BUCKET = "batch_bucket"
+
 
 def run_concurrently(writes: Sequence[Callable[[], None]]) -> None:
     """Run independent writes as concurrent Spark jobs from driver threads; re-raise the first failure."""
@@ -48,9 +52,30 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) ->
     )
 
 
+def _with_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64("landing_batch"), F.lit(BUCKETS)).cast("int"))
+
+
 def write_batches(df: DataFrame, path: str) -> None:
-    """Replace exactly the landing batches present in ``df``; the others stay as they are."""
-    write_partitions(df, path, ("landing_batch",))
+    """Replace exactly the landing batches present in ``df``; the others stay as they are.
+
+    The table is partitioned by a hash of the landing batch, as a folder for
+    each batch would cost more than its rows where batches are small. The other
+    batches of a partition are written again with those that are replaced.
+    """
+    rows = _with_bucket(df)
+    try:
+        table = df.sparkSession.read.parquet(path)
+    except AnalysisException:  # nothing written yet
+        table = None
+    if table is not None:
+        touched = rows.select(F.col(BUCKET).alias("_bucket")).distinct()
+        replaced = df.select(F.col("landing_batch").alias("_batch")).distinct()
+        others = table.join(touched, F.col(BUCKET).eqNullSafe(F.col("_bucket")), "left_semi")
+        others = others.join(replaced, F.col("landing_batch").eqNullSafe(F.col("_batch")), "left_anti")
+        # The write replaces folders that it reads; cut the lineage into the shared checkpoint folder first.
+        rows = rows.unionByName(others).checkpoint(eager=True)
+    write_partitions(rows, path, (BUCKET,))
 
 
 def replace_batch(df: DataFrame | None, path: str, number: int, spark: SparkSession, schema: str) -> None:
@@ -100,8 +125,8 @@ def latest_records(log: DataFrame, key: str, order: str) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table of landing batches back with its batch key as bigint (folder names carry no type)."""
-    return spark.read.parquet(path).withColumn("landing_batch", F.col("landing_batch").cast("long"))
+    """Read a table of landing batches back."""
+    return spark.read.parquet(path).drop(BUCKET)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
@@ -111,7 +136,7 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 def append_batches(df: DataFrame, path: str) -> None:
     """Add rows to a table of landing batches; what it holds stays."""
-    df.hint("rebalance", "landing_batch").write.mode("append").partitionBy("landing_batch").parquet(path)
+    _with_bucket(df).hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
 
 
 @dataclass(frozen=True)
