@@ -185,6 +185,15 @@ def test_recovered_bars_are_appended_once(spark, sf0001, scratch_dir):
     assert gate_jobs.blocked_bar_recovery(spark, sf0001, accepted).count() == 0
 
 
+def test_recovery_decodes_and_judges_the_messages_once(spark, sf0001, monkeypatch):
+    calls = []
+    for name in ("kept", "judge"):
+        step = getattr(gate_jobs, name)
+        monkeypatch.setattr(gate_jobs, name, lambda *args, _name=name, _step=step, **more: calls.append(_name) or _step(*args, **more))
+    gate_jobs.blocked_bar_recovery(spark, sf0001)
+    assert calls == ["kept", "judge"]
+
+
 def test_snapshot_as_of_is_the_version_valid_then(spark, sf0001):
     history = gate_jobs.snapshot_history(spark, sf0001).collect()
     as_of = sorted({row["valid_from_batch"] for row in history})[1] + 1

@@ -207,21 +207,26 @@ def gated_backfill_load(spark: SparkSession, root: str, out_dir: str | None = No
     out = out_dir or new_run_dir(spark, "backfill")
     bars = kept(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     judged = judge(spark, root, bars).persist(StorageLevel.MEMORY_AND_DISK)
-    report = gate.suite_report(judged)
-    loaded = gate.gated_bars(bars, judged).select(*ACCEPTED_COLUMNS)
     try:
-        sinks.run_concurrently(
-            [
-                lambda: sinks.write_batches(report, f"{out}/check_reports"),
-                lambda: sinks.write_batches(loaded, f"{out}/accepted_bars"),
-            ]
-        )
+        _write_load(bars, judged, out)
     finally:
         judged.unpersist()
         bars.unpersist()
     return sinks.read_batches(spark, f"{out}/accepted_bars").select(*ACCEPTED_COLUMNS)
 
 
+def _write_load(bars: DataFrame, judged: DataFrame, out: str) -> None:
+    """Write the check reports and the bars of passing batches, from persisted bars and their judgement."""
+    report = gate.suite_report(judged)
+    loaded = gate.gated_bars(bars, judged).select(*ACCEPTED_COLUMNS)
+    sinks.run_concurrently(
+        [
+            lambda: sinks.write_batches(report, f"{out}/check_reports"),
+            lambda: sinks.write_batches(loaded, f"{out}/accepted_bars"),
+        ]
+    )
+
+
 def accepted_frame(spark: SparkSession, root: str, with_arrival: bool = False) -> DataFrame:
     """Bars of every loaded batch, without writing them."""
     bars = kept(spark, root, with_arrival)
@@ -244,19 +249,22 @@ def blocked_bar_recovery(spark: SparkSession, root: str, accepted_path: str | No
     """Append the good bars of blocked batches that no loaded batch delivered to the accepted-bars table, and return them.
 
     Without ``accepted_path`` the accepted bars are loaded into a new table
-    first. The recovered bars are written on their own before they are
-    appended, so the append does not read the table that it changes.
+    first, from the same decoded messages and judgement. The recovered bars are
+    written on their own before they are appended, so the append does not read
+    the table that it changes.
     """
     out = new_run_dir(spark, "recovery")
-    if accepted_path is None:
-        gated_backfill_load(spark, root, out)
-        accepted_path = f"{out}/accepted_bars"
     bars = kept(spark, root, with_arrival=True).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judge(spark, root, bars).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantined = gate.quarantined_bars(bars, judge(spark, root, bars), allowed_symbols(spark, root))
+        if accepted_path is None:
+            _write_load(bars, judged, out)
+            accepted_path = f"{out}/accepted_bars"
+        quarantined = gate.quarantined_bars(bars, judged, allowed_symbols(spark, root))
         lost = gate.recoverable_bars(quarantined, sinks.read_batches(spark, accepted_path))
         lost.write.parquet(f"{out}/recovered")
     finally:
+        judged.unpersist()
         bars.unpersist()
     recovered = spark.read.parquet(f"{out}/recovered")
     sinks.append_batches(recovered.select(*ACCEPTED_COLUMNS), accepted_path)
